@@ -58,7 +58,7 @@ def whole_number(c, type_name: str = "int") -> Column:
 def text_to_date(c) -> Column:
     """Parse ``yyyy-MM-dd`` text strictly; NULL when it is not a real date."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def text_to_timestamp(c, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
