@@ -225,3 +225,107 @@ def run_card_weekend_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_card_fastest_to_nth(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_fastest_to_nth(transactions(spark, data_dir))
+
+
+# DuckDB statements of what each report returns, over a view per table.
+# They are written the direct way (window over raw rows, lag over months),
+# so they check the scalable plans above rather than repeat them.
+
+TOP_CITIES_SQL = """
+WITH c AS (SELECT city, SUM(amount) AS spends FROM card_transactions GROUP BY city),
+t AS (SELECT SUM(spends) AS total_spends FROM c),
+r AS (SELECT c.city, c.spends, t.total_spends,
+             RANK() OVER (ORDER BY c.spends DESC NULLS LAST) AS rk FROM c CROSS JOIN t)
+SELECT city, spends, total_spends,
+       SIGN(spends) * SIGN(total_spends)
+         * ((ABS(CAST(spends AS HUGEINT)) * 20000 + ABS(total_spends)) // (2 * ABS(total_spends)))
+         / 100.0 AS percentage_contribution
+FROM r WHERE rk <= 5
+"""
+
+PEAK_MONTH_SQL = """
+WITH m AS (SELECT card_type, YEAR(transaction_date) AS yo, MONTH(transaction_date) AS mn,
+                  SUM(amount) AS monthly_expense
+           FROM card_transactions GROUP BY 1, 2, 3),
+r AS (SELECT *, RANK() OVER (PARTITION BY card_type ORDER BY monthly_expense DESC NULLS LAST) AS rn
+      FROM m)
+SELECT card_type, yo, monthname(make_date(yo, mn, 1)) AS mo, monthly_expense, rn FROM r WHERE rn = 1
+"""
+
+THRESHOLD_CROSSING_SQL = """
+WITH r AS (SELECT *, SUM(COALESCE(amount, 0)) OVER (
+             PARTITION BY card_type ORDER BY transaction_date ASC NULLS FIRST, transaction_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total_spends
+           FROM card_transactions),
+k AS (SELECT *, RANK() OVER (PARTITION BY card_type ORDER BY running_total_spends) AS rnk
+      FROM r WHERE running_total_spends >= 1000000)
+SELECT transaction_id, city, transaction_date, card_type, exp_type, gender, amount,
+       running_total_spends, rnk
+FROM k WHERE rnk = 1
+"""
+
+LOWEST_SHARE_CITY_SQL = """
+WITH c AS (SELECT city, SUM(amount) AS total_spend,
+                  COALESCE(SUM(CASE WHEN card_type = 'Gold' THEN amount END), 0) AS gold_spend
+           FROM card_transactions GROUP BY city)
+SELECT city, total_spend, gold_spend,
+       CASE WHEN total_spend = 0 THEN NULL ELSE gold_spend::DOUBLE / total_spend::DOUBLE END
+         AS gold_contribution
+FROM c WHERE gold_spend > 0
+ORDER BY gold_contribution ASC NULLS LAST, city ASC NULLS LAST LIMIT 1
+"""
+
+EXPENSE_EXTREMES_SQL = """
+WITH t AS (SELECT city, exp_type, SUM(amount) AS total FROM card_transactions GROUP BY 1, 2),
+r AS (SELECT *, RANK() OVER (PARTITION BY city ORDER BY total DESC NULLS LAST) AS hi,
+                RANK() OVER (PARTITION BY city ORDER BY total ASC NULLS LAST) AS lo FROM t)
+SELECT a.city, a.exp_type AS highest_expense_type, b.exp_type AS lowest_expense_type
+FROM r a JOIN r b ON a.city IS NOT DISTINCT FROM b.city
+WHERE a.hi = 1 AND b.lo = 1
+"""
+
+GENDER_SHARE_SQL = """
+WITH g AS (SELECT exp_type, SUM(amount) AS total_spend,
+                  COALESCE(SUM(CASE WHEN gender = 'F' THEN amount END), 0) AS female_spend
+           FROM card_transactions GROUP BY exp_type)
+SELECT exp_type, total_spend, female_spend,
+       CASE WHEN total_spend = 0 THEN NULL ELSE female_spend::DOUBLE / total_spend::DOUBLE END
+         AS female_contribution
+FROM g
+"""
+
+MOM_GROWTH_SQL = """
+WITH m AS (SELECT card_type, exp_type, strftime(transaction_date, '%Y%m') AS yr_mth,
+                  SUM(amount) AS spends
+           FROM card_transactions WHERE transaction_date IS NOT NULL GROUP BY 1, 2, 3),
+j AS (SELECT cur.card_type, cur.exp_type, cur.yr_mth, cur.spends, prev.spends AS prev_spend,
+             cur.spends - prev.spends AS mom_growth
+      FROM (SELECT * FROM m WHERE yr_mth = '201401') cur
+      LEFT JOIN (SELECT * FROM m WHERE yr_mth = '201312') prev
+        ON cur.card_type IS NOT DISTINCT FROM prev.card_type
+       AND cur.exp_type IS NOT DISTINCT FROM prev.exp_type),
+r AS (SELECT *, RANK() OVER (ORDER BY mom_growth DESC NULLS LAST) AS rnk FROM j)
+SELECT * FROM r WHERE rnk = 1
+"""
+
+WEEKEND_RATIO_SQL = """
+WITH w AS (SELECT city, SUM(amount) AS total_spend, COUNT(*) AS total_transaction_count
+           FROM card_transactions WHERE dayofweek(transaction_date) IN (0, 6) GROUP BY city),
+r AS (SELECT *, CAST(trunc(total_spend::DOUBLE / total_transaction_count) AS BIGINT) AS ratio FROM w),
+k AS (SELECT *, RANK() OVER (ORDER BY ratio DESC NULLS LAST) AS rnk FROM r)
+SELECT city, total_spend, total_transaction_count, ratio, rnk FROM k WHERE rnk = 1
+"""
+
+FASTEST_TO_NTH_SQL = """
+WITH r AS (SELECT city, transaction_date,
+                  ROW_NUMBER() OVER (PARTITION BY city
+                                     ORDER BY transaction_date ASC NULLS FIRST, transaction_id) AS rn
+           FROM card_transactions),
+f AS (SELECT city, MAX(CASE WHEN rn = 1 THEN transaction_date END) AS d1,
+             MAX(CASE WHEN rn = 500 THEN transaction_date END) AS dn, MAX(rn) AS cnt
+      FROM r GROUP BY city),
+q AS (SELECT city, d1 AS first_transaction_date, dn AS last_transaction_date, 500 AS t_rnk,
+             datediff('day', d1, dn) AS no_of_days FROM f WHERE cnt >= 500),
+k AS (SELECT *, RANK() OVER (ORDER BY no_of_days ASC NULLS LAST) AS l_rnk FROM q)
+SELECT * FROM k WHERE l_rnk = 1
+"""

@@ -171,3 +171,84 @@ def run_medals_third_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_medals_third_gold_consecutive(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals_third_gold_consecutive(medal_rows(spark, data_dir))
 
+
+
+# DuckDB statements of what each report returns, over a view per table.
+_MEDAL_ROWS = """
+WITH m AS (SELECT e.*, a.id, a.name, a.team
+           FROM athlete_events e JOIN athletes a ON e.athlete_id = a.id)
+"""
+
+TOP_GOLD_TEAM_SQL = _MEDAL_ROWS + """
+SELECT team, COUNT(*) AS gold_cnt FROM m WHERE medal = 'Gold' GROUP BY team
+ORDER BY gold_cnt DESC, team ASC NULLS LAST LIMIT 1
+"""
+
+SILVER_SUMMARY_SQL = _MEDAL_ROWS + """
+, s AS (SELECT team, year, COUNT(DISTINCT event) AS n FROM m WHERE medal = 'Silver' GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY team ORDER BY n DESC, year DESC) AS rk FROM s)
+SELECT team, SUM(n) AS total_silver_medals, MAX(CASE WHEN rk = 1 THEN year END) AS year_of_max_silver
+FROM r GROUP BY team
+"""
+
+GOLD_ONLY_LEADER_SQL = _MEDAL_ROWS + """
+, c AS (SELECT id, name, COUNT(*) FILTER (WHERE medal = 'Gold') AS gold_medal_count,
+               COUNT(*) FILTER (WHERE medal = 'Silver') AS silver_medal_count,
+               COUNT(*) FILTER (WHERE medal = 'Bronze') AS bronze_medal_count
+        FROM m GROUP BY id, name),
+r AS (SELECT *, DENSE_RANK() OVER (ORDER BY gold_medal_count DESC) AS max_gold_rnk
+      FROM c WHERE silver_medal_count = 0 AND bronze_medal_count = 0)
+SELECT * FROM r WHERE max_gold_rnk = 1
+"""
+
+YEARLY_LEADERS_SQL = _MEDAL_ROWS + """
+, g AS (SELECT year, id, name, COUNT(*) AS golds FROM m WHERE medal = 'Gold' GROUP BY 1, 2, 3),
+r AS (SELECT *, DENSE_RANK() OVER (PARTITION BY year ORDER BY golds DESC) AS rk FROM g)
+SELECT year AS g_year, MAX(golds) AS no_of_golds, string_agg(name, ',' ORDER BY id) AS player_names
+FROM r WHERE rk = 1 GROUP BY year
+"""
+
+FIRST_BY_TYPE_SQL = _MEDAL_ROWS + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY medal ORDER BY year ASC NULLS LAST,
+                                     sport ASC NULLS LAST, event ASC NULLS LAST, id) AS rn
+        FROM m WHERE team = 'India' AND medal IN ('Gold', 'Silver', 'Bronze'))
+SELECT medal, year AS g_year, sport, event AS g_event, rn AS first_medal_year_rnk FROM r WHERE rn = 1
+"""
+
+BOTH_SEASONS_SQL = _MEDAL_ROWS + """
+, c AS (SELECT id, name,
+               COUNT(*) FILTER (WHERE medal = 'Gold' AND season = 'Summer') AS summer_gold_count,
+               COUNT(*) FILTER (WHERE medal = 'Gold' AND season = 'Winter') AS winter_gold_count
+        FROM m GROUP BY id, name)
+SELECT id AS player_id, name AS player_name, summer_gold_count, winter_gold_count
+FROM c WHERE summer_gold_count >= 1 AND winter_gold_count >= 1
+"""
+
+FULL_SET_SQL = _MEDAL_ROWS + """
+, c AS (SELECT id, name, year, season,
+               COUNT(*) FILTER (WHERE medal = 'Gold') AS gold_medal_count,
+               COUNT(*) FILTER (WHERE medal = 'Silver') AS silver_medal_count,
+               COUNT(*) FILTER (WHERE medal = 'Bronze') AS bronze_medal_count
+        FROM m GROUP BY id, name, year, season)
+SELECT id AS player_id, name AS player_name, year AS g_year, gold_medal_count,
+       silver_medal_count, bronze_medal_count
+FROM c WHERE gold_medal_count >= 1 AND silver_medal_count >= 1 AND bronze_medal_count >= 1
+"""
+
+THIRD_GOLD_SQL = _MEDAL_ROWS + """
+, r AS (SELECT *, DENSE_RANK() OVER (PARTITION BY id, name, event ORDER BY year) AS rk
+        FROM m WHERE medal = 'Gold' AND season = 'Summer' AND year >= 2000)
+SELECT id AS player_id, name AS player_name, season, event AS g_event, medal,
+       rk AS same_event_consecutive_yr_rnk
+FROM r WHERE rk = 3
+"""
+
+THIRD_GOLD_CONSECUTIVE_SQL = _MEDAL_ROWS + """
+, y AS (SELECT DISTINCT id, name, event, year FROM m
+        WHERE medal = 'Gold' AND season = 'Summer' AND year >= 2000)
+SELECT a.id AS player_id, a.name AS player_name, a.event AS g_event, a.year AS g_year FROM y a
+WHERE EXISTS (SELECT 1 FROM y b WHERE b.id = a.id AND b.event IS NOT DISTINCT FROM a.event
+                                  AND b.year = a.year - 4)
+  AND EXISTS (SELECT 1 FROM y c WHERE c.id = a.id AND c.event IS NOT DISTINCT FROM a.event
+                                  AND c.year = a.year - 8)
+"""

@@ -94,3 +94,57 @@ def run_movie_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_movie_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_rows(movies_raw(spark, data_dir), rating_rules())
+
+
+# DuckDB statements of what each query returns, over a view per table.
+_RULE1 = 'IsComplete "imdb_rating"'
+_RULE2 = 'ColumnValues "imdb_rating" between 8.5 and 10.3'
+
+_LOADED = """
+WITH loaded AS (
+  SELECT poster_link, series_title, released_year, certificate, runtime, genre,
+         CAST(imdb_rating AS DECIMAL(10,2)) AS imdb_rating, overview,
+         TRY_CAST(meta_score AS INTEGER) AS meta_score, director, star1, star2, star3, star4,
+         TRY_CAST(no_of_votes AS INTEGER) AS no_of_votes, gross
+  FROM movies WHERE imdb_rating > 8.5 AND imdb_rating < 10.3)
+"""
+
+MOVIE_SCAN_SQL = _LOADED + "SELECT * FROM loaded"
+MOVIE_COUNT_SQL = _LOADED + "SELECT COUNT(*) AS movie_count FROM loaded"
+MOVIE_BY_CERTIFICATE_SQL = _LOADED + "SELECT * FROM loaded WHERE certificate = 'A'"
+MOVIE_AVG_VOTES_SQL = _LOADED + """
+SELECT released_year, AVG(no_of_votes::DOUBLE) AS avg_votes FROM loaded GROUP BY released_year
+"""
+
+
+def _rule_outcomes_sql(lo_op: str, hi_op: str) -> str:
+    fail2 = f"NOT COALESCE(imdb_rating {lo_op} 8.5 AND imdb_rating {hi_op} 10.3, FALSE)"
+    return f"""
+WITH c AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE imdb_rating IS NULL) AS f1,
+                  COUNT(*) FILTER (WHERE {fail2}) AS f2 FROM movies)
+SELECT '{_RULE1}' AS rule, CASE WHEN f1 = 0 THEN 'Passed' ELSE 'Failed' END AS outcome,
+       n AS rows_checked, f1 AS rows_failed FROM c
+UNION ALL
+SELECT '{_RULE2}', CASE WHEN f2 = 0 THEN 'Passed' ELSE 'Failed' END, n, f2 FROM c
+"""
+
+
+RULE_OUTCOMES_SQL = _rule_outcomes_sql(">", "<")
+RATING_CHECK_INCLUSIVE_SQL = _rule_outcomes_sql(">=", "<=")
+
+_OUTCOMES = f"""
+WITH o AS (SELECT *, list_filter([
+             CASE WHEN imdb_rating IS NULL THEN '{_RULE1}' END,
+             CASE WHEN NOT COALESCE(imdb_rating > 8.5 AND imdb_rating < 10.3, FALSE)
+                  THEN '{_RULE2}' END], lambda x: x IS NOT NULL) AS DataQualityRulesFail
+           FROM movies)
+"""
+
+ROW_OUTCOMES_SQL = _OUTCOMES + """
+SELECT *, CASE WHEN len(DataQualityRulesFail) > 0 THEN 'Failed' ELSE 'Passed' END
+            AS DataQualityEvaluationResult FROM o
+"""
+
+FAILED_ROWS_SQL = _OUTCOMES + """
+SELECT *, 'Failed' AS DataQualityEvaluationResult FROM o WHERE len(DataQualityRulesFail) > 0
+"""

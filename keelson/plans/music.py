@@ -94,9 +94,10 @@ def music_genre_listeners_named(customers: DataFrame, invoices: DataFrame, lines
 def music_top_genre_artists(tracks: DataFrame, genre: str = "Rock", k: int = 10) -> DataFrame:
     """The ``k`` artists with the most catalogue tracks in ``genre``."""
     per_artist = (tracks.where(F.col("genre_name") == genre)
-                  .groupBy("artist_id").agg(F.first("artist_name").alias("name"),
+                  .groupBy("artist_id").agg(F.min("artist_name").alias("name"),
                                             F.count(F.lit(1)).alias("number_of_songs")))
-    return per_artist.orderBy(F.col("number_of_songs").desc(), F.col("artist_id")).limit(k)
+    return per_artist.orderBy(F.col("number_of_songs").desc(),
+                              F.col("artist_id").asc_nulls_last()).limit(k)
 
 
 def music_long_tracks(tracks: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def music_top_artist_spend(customers: DataFrame, invoices: DataFrame, lines: Dat
     l = lines.select("invoice_id", "track_id", value.alias("v"))
     by_artist = (l.join(tracks.select("track_id", "artist_id"), "track_id")
                  .groupBy("artist_id").agg(F.sum("v").alias("_s")))
-    best = by_artist.orderBy(F.col("_s").desc_nulls_last(), F.col("artist_id")).limit(1)
+    best = by_artist.orderBy(F.col("_s").desc_nulls_last(),
+                             F.col("artist_id").asc_nulls_last()).limit(1)
     best_tracks = (tracks.select("track_id", "artist_id", "artist_name")
                    .join(F.broadcast(best.select("artist_id")), "artist_id"))
     per_invoice = (l.join(best_tracks, "track_id")
@@ -230,3 +232,115 @@ def run_music_top_customer_by_country(spark: SparkSession, data_dir: str) -> Dat
 def run_music_top_customer_by_country_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Store(spark, data_dir)
     return music_top_customer_by_country(s.customers, s.invoices, ties=True)
+
+
+# DuckDB statements of what each report returns, over a view per table.
+
+SENIOR_EMPLOYEE_SQL = """
+SELECT title, last_name, first_name FROM music_employees
+ORDER BY levels DESC NULLS LAST, employee_id LIMIT 1
+"""
+
+INVOICES_BY_COUNTRY_SQL = """
+SELECT COUNT(*) AS c, billing_country FROM music_invoices GROUP BY billing_country
+"""
+
+TOP_TOTALS_SQL = """
+SELECT DISTINCT total FROM music_invoices ORDER BY total DESC LIMIT 3
+"""
+
+BEST_CITY_SQL = """
+SELECT billing_city, SUM(total) AS InvoiceTotal FROM music_invoices GROUP BY billing_city
+ORDER BY InvoiceTotal DESC, billing_city ASC NULLS LAST LIMIT 1
+"""
+
+BEST_CUSTOMER_SQL = """
+SELECT c.customer_id, c.first_name, c.last_name, SUM(i.total) AS total_spending
+FROM music_customers c JOIN music_invoices i ON c.customer_id = i.customer_id
+GROUP BY 1, 2, 3 ORDER BY total_spending DESC, c.customer_id LIMIT 1
+"""
+
+GENRE_LISTENERS_SQL = """
+SELECT DISTINCT c.email, c.first_name, c.last_name
+FROM music_customers c
+JOIN music_invoices i ON c.customer_id = i.customer_id
+JOIN music_invoice_lines l ON l.invoice_id = i.invoice_id
+WHERE l.track_id IN (SELECT track_id FROM music_tracks WHERE genre_name = 'Rock')
+"""
+
+GENRE_LISTENERS_NAMED_SQL = """
+SELECT DISTINCT c.email AS Email, c.first_name AS FirstName, c.last_name AS LastName,
+       t.genre_name AS Name
+FROM music_customers c
+JOIN music_invoices i ON c.customer_id = i.customer_id
+JOIN music_invoice_lines l ON l.invoice_id = i.invoice_id
+JOIN music_tracks t ON t.track_id = l.track_id
+WHERE t.genre_name = 'Rock'
+"""
+
+TOP_GENRE_ARTISTS_SQL = """
+SELECT artist_id, MIN(artist_name) AS name, COUNT(*) AS number_of_songs
+FROM music_tracks WHERE genre_name = 'Rock' GROUP BY artist_id
+ORDER BY number_of_songs DESC, artist_id LIMIT 10
+"""
+
+LONG_TRACKS_SQL = """
+SELECT name, milliseconds FROM music_tracks
+WHERE milliseconds > (SELECT AVG(milliseconds) FROM music_tracks)
+"""
+
+TOP_ARTIST_SPEND_SQL = """
+WITH best AS (SELECT t.artist_id FROM music_invoice_lines l
+              JOIN music_tracks t ON l.track_id = t.track_id
+              GROUP BY t.artist_id
+              ORDER BY SUM(l.unit_price * l.quantity) DESC, t.artist_id LIMIT 1)
+SELECT c.customer_id, c.first_name, c.last_name, t.artist_name,
+       SUM(l.unit_price * l.quantity) AS amount_spent
+FROM music_invoice_lines l
+JOIN music_tracks t ON l.track_id = t.track_id
+JOIN best b ON t.artist_id = b.artist_id
+JOIN music_invoices i ON i.invoice_id = l.invoice_id
+JOIN music_customers c ON c.customer_id = i.customer_id
+GROUP BY 1, 2, 3, 4
+"""
+
+_GENRE_PURCHASES = """
+WITH p AS (SELECT c.country, t.genre_id, t.genre_name, COUNT(*) AS purchases
+           FROM music_invoice_lines l
+           JOIN music_invoices i ON l.invoice_id = i.invoice_id
+           JOIN music_customers c ON c.customer_id = i.customer_id
+           JOIN music_tracks t ON t.track_id = l.track_id
+           GROUP BY 1, 2, 3)
+"""
+
+TOP_GENRE_BY_COUNTRY_SQL = _GENRE_PURCHASES + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY country ORDER BY purchases DESC, genre_id) AS RowNo
+        FROM p)
+SELECT purchases, country, genre_name AS name, genre_id, RowNo FROM r WHERE RowNo = 1
+"""
+
+TOP_GENRE_BY_COUNTRY_TIES_SQL = _GENRE_PURCHASES + """
+, r AS (SELECT *, RANK() OVER (PARTITION BY country ORDER BY purchases DESC) AS RowNo FROM p)
+SELECT purchases, country, genre_name AS name, genre_id, RowNo FROM r WHERE RowNo = 1
+"""
+
+_CUSTOMER_SPEND = """
+WITH s AS (SELECT i.billing_country, c.customer_id, c.first_name, c.last_name,
+                  SUM(i.total) AS total_spending
+           FROM music_invoices i JOIN music_customers c ON c.customer_id = i.customer_id
+           GROUP BY 1, 2, 3, 4)
+"""
+
+TOP_CUSTOMER_BY_COUNTRY_SQL = _CUSTOMER_SPEND + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY billing_country
+                                     ORDER BY total_spending DESC, customer_id) AS RowNo FROM s)
+SELECT customer_id, first_name, last_name, billing_country, total_spending, RowNo
+FROM r WHERE RowNo = 1
+"""
+
+TOP_CUSTOMER_BY_COUNTRY_TIES_SQL = _CUSTOMER_SPEND + """
+, r AS (SELECT *, RANK() OVER (PARTITION BY billing_country ORDER BY total_spending DESC) AS RowNo
+        FROM s)
+SELECT customer_id, first_name, last_name, billing_country, total_spending, RowNo
+FROM r WHERE RowNo = 1
+"""

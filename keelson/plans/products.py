@@ -77,3 +77,24 @@ def run_product_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_publish_messages(product_extract_since(products(spark, data_dir)))
+
+
+# DuckDB statements of what each query returns, over a view per table.
+
+EXTRACT_SINCE_SQL = """
+SELECT id, name, category, price, last_updated FROM products
+WHERE last_updated > TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+NEXT_MARK_SQL = """
+SELECT COALESCE(MAX(last_updated), TIMESTAMP '1900-01-01 00:00:00') AS next_mark FROM products
+WHERE last_updated > TIMESTAMP '1900-01-01 00:00:00'
+"""
+
+DISCOUNT_SQL = """
+SELECT id, name, lower(category) AS category,
+       CASE WHEN lower(category) = 'category a' THEN round_even(CAST(price AS DOUBLE) * 0.5, 2)
+            ELSE CAST(price AS DOUBLE) END AS price,
+       last_updated
+FROM products
+"""
