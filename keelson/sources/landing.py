@@ -36,21 +36,31 @@ FEEDS = {
 }
 
 
+def text_to_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (``value``, read with ``wholetext``) to numbered lines.
+
+    The file name is kept as ``<feed>/<file>`` and the file's modification
+    time stands for when it landed.
+    """
+    per_file = files.select(F.col("_metadata.file_path").alias("path"), "value",
+                            F.col("_metadata.file_modification_time").alias("landed_at"))
+    exploded = per_file.select(
+        F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")),
+        "landed_at")
+    return exploded.select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"),
+                           F.col("col").alias("line"), "landed_at")
+
+
 def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read real CSV files of a landing folder into the line layout.
+    """Read real CSV files of a landing folder (``<path>/<feed>/<file>``) into
+    the line layout.
 
     Each file is read whole (``wholetext``) so line numbers are exact; drops
     are daily files, so one file per task is the natural unit.
     """
-    files = (spark.read.option("wholetext", True).text(path)
-             .select(F.input_file_name().alias("path"), "value",
-                     F.col("_metadata.file_modification_time").alias("landed_at")))
-    return (files
-            .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("file_name"),
-                    F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")),
-                    "landed_at")
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"),
-                    F.col("col").alias("line"), "landed_at"))
+    return text_to_lines(spark.read.option("wholetext", True)
+                         .option("recursiveFileLookup", True).text(path))
 
 
 def feed_lines(lines: DataFrame, prefix: str) -> DataFrame:
