@@ -70,7 +70,9 @@ def card_threshold_crossing(tx: DataFrame, threshold: int = 1_000_000) -> DataFr
 
     The running total is split into the spend of all earlier days (a running
     sum over per-day totals, which are few) plus a running sum inside the
-    day, so raw rows are only sorted within one card type and day.
+    day, so raw rows are only sorted within one card type and day.  The
+    smallest qualifying total of each day is found in that same partition
+    (no further shuffle); only those few candidates are ranked per card.
     """
     amount = F.coalesce(F.col("amount"), F.lit(0))
     daily = tx.groupBy("card_type", "transaction_date").agg(F.sum(amount).alias("_day"))
@@ -78,16 +80,16 @@ def card_threshold_crossing(tx: DataFrame, threshold: int = 1_000_000) -> DataFr
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = daily.select("card_type", "transaction_date",
                            F.coalesce(F.sum("_day").over(day_w), F.lit(0)).alias("_before"))
-    in_day = (Window.partitionBy("card_type", "transaction_date").orderBy("transaction_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    day = Window.partitionBy("card_type", "transaction_date")
+    in_day = day.orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = tx.withColumn("_in_day", F.sum(amount).over(in_day))
     running = (_ns_join(rows, offsets, ["card_type", "transaction_date"])
                .withColumn("running_total_spends", F.col("_before") + F.col("_in_day"))
                .where(F.col("running_total_spends") >= threshold))
-    smallest = running.groupBy("card_type").agg(F.min("running_total_spends").alias("_min"))
-    hit = _ns_join(running, smallest, ["card_type"]).where(
-        F.col("running_total_spends") == F.col("_min"))
-    return hit.select(*TX_COLUMNS, "running_total_spends", F.lit(1).alias("rnk"))
+    candidates = (running.withColumn("_day_min", F.min("running_total_spends").over(day))
+                  .where(F.col("running_total_spends") == F.col("_day_min")))
+    hit = rank_filter(candidates, [F.col("running_total_spends")], 1, ["card_type"], "rank", "rnk")
+    return hit.select(*TX_COLUMNS, "running_total_spends", "rnk")
 
 
 def card_lowest_share_city(tx: DataFrame, card_type: str = "Gold") -> DataFrame:
