@@ -70,19 +70,28 @@ def ad_window_metrics_watermarked(ads: DataFrame, delay_seconds: int = 600,
     latest event time seen in earlier batches minus ``delay_seconds``; events
     older than their batch's watermark are dropped as late.  This matches
     what the streaming job (``withWatermark`` + update mode) keeps, without
-    holding unbounded state.  Per-batch maxima are one row per batch, so the
-    running maximum over batches is a small window.
+    holding unbounded state.
+
+    The running maximum over batches is split like a running total: the
+    maximum of all earlier days (a window over one row per day) and a
+    running maximum within the day (a window partitioned by day), so no
+    single task orders the whole history.
     """
     batch = F.floor(F.unix_seconds("ts") / F.lit(trigger_seconds))
-    tagged = ads.withColumn("_batch", batch)
-    per_batch = tagged.groupBy("_batch").agg(F.max("event_time").alias("_max"))
-    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "_batch", (F.max("_max").over(earlier) - F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("_wm"))
+    tagged = ads.withColumn("_batch", batch).withColumn("_day", F.to_date("ts"))
+    per_batch = tagged.groupBy("_day", "_batch").agg(F.max("event_time").alias("_max"))
+    per_day = per_batch.groupBy("_day").agg(F.max("_max").alias("_day_max"))
+    before_day = per_day.select("_day", F.max("_day_max").over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    in_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (per_batch.withColumn("_in_day", F.max("_max").over(in_day))
+            .join(before_day, "_day")
+            .select("_batch", F.greatest("_in_day", "_before").alias("_seen")))
+    marks = seen.select("_batch", (F.col("_seen") - F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("_wm"))
     on_time = (tagged.join(marks, "_batch", "left")
                .where(F.col("_wm").isNull() | (F.col("event_time") >= F.col("_wm")))
-               .drop("_batch", "_wm"))
+               .drop("_batch", "_day", "_wm"))
     return ad_window_metrics(on_time, size, slide)
 
 

@@ -74,12 +74,14 @@ def read_messages(spark: SparkSession, fmt: str, options: dict, stream: bool = T
 def topic_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages of one topic (all when ``topic`` is None), each counted once.
 
-    A dump can repeat a message row; ``(topic, partition, offset)`` identifies
-    it, so repeats collapse.  A value re-sent under a new offset is a new
-    message and stays.
+    A dump can repeat a message row; ``(topic, partition, offset)``
+    identifies it and repeats are exact copies, so a ``distinct`` over the
+    columns collapses them (a hash aggregate, partial on each map task).  A
+    value re-sent under a new offset is a new message and stays.  The topic
+    filter is pushed to the scan.
     """
     df = messages if topic is None else messages.where(F.col("topic") == topic)
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.select("topic", "partition", "offset", "ts", "key", "value").distinct()
 
 
 def json_text_fields(value: Column | str, fields: list[str]) -> Column:

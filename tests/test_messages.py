@@ -121,11 +121,29 @@ def test_ad_metrics(spark, data_dir):
             close(got[k], totals(es))
 
 
-def test_watermarked_metrics_only_drop_late_events(spark, data_dir):
-    full = {(r[0], r[1]): r[3] for r in m.run_ad_window_metrics_table(spark, data_dir).collect()}
-    wm = {(r[0], r[1]): r[3] for r in m.run_ad_window_metrics_watermarked(spark, data_dir).collect()}
-    assert wm.keys() <= full.keys()
-    assert all((wm[k] or 0) <= (full[k] or 0) for k in wm)
+def test_watermarked_metrics_replay_micro_batches(spark, data_dir):
+    ev = ad_events(data_dir)
+    batch_max = defaultdict(lambda: None)
+    for e in ev:
+        b = int(e["arrival"].replace(tzinfo=dt.timezone.utc).timestamp() // 3)
+        e["batch"] = b
+        batch_max[b] = e["ts"] if batch_max[b] is None else max(batch_max[b], e["ts"])
+    mark, seen = {}, None
+    for b in sorted(batch_max):
+        mark[b] = None if seen is None else seen - dt.timedelta(minutes=10)
+        seen = batch_max[b] if seen is None else max(seen, batch_max[b])
+    slide = defaultdict(list)
+    for e in ev:
+        if mark[e["batch"]] is not None and e["ts"] < mark[e["batch"]]:
+            continue
+        half = e["ts"].replace(second=30 if e["ts"].second >= 30 else 0, microsecond=0)
+        for start in (half, half - dt.timedelta(seconds=30)):
+            slide[(e["ad"], start)].append(e)
+    rows = m.run_ad_window_metrics_watermarked(spark, data_dir).collect()
+    got = {(r[0], r[1].replace(tzinfo=None)): tuple(r[3:]) for r in rows}
+    assert got.keys() == slide.keys()
+    for k, es in slide.items():
+        close(got[k], totals(es))
 
 
 def calls(data_dir):
