@@ -64,30 +64,45 @@ def card_peak_month(tx: DataFrame) -> DataFrame:
                       "monthly_expense", "rn")
 
 
-def card_threshold_crossing(tx: DataFrame, threshold: int = 1_000_000) -> DataFrame:
+def card_threshold_crossing(tx: DataFrame, threshold: int = 1_000_000,
+                            id_range: int = 1 << 20) -> DataFrame:
     """Per card type, the transaction(s) where running spend (by date, then id)
     first reaches ``threshold``: the smallest running total at or above it.
 
-    The running total is split into the spend of all earlier days (a running
-    sum over per-day totals, which are few) plus a running sum inside the
-    day, so raw rows are only sorted within one card type and day.  The
-    smallest qualifying total of each day is found in that same partition
-    (no further shuffle); only those few candidates are ranked per card.
+    The running total of a row is split into three parts: the spend of all
+    earlier days (a running sum over per-day totals), the spend of earlier
+    id ranges of the same day (a running sum over per-range totals; ranges
+    are ``transaction_id div id_range``, which keeps id order), and a running
+    sum inside the row's own range.  Raw rows are therefore only sorted within
+    one card type, day and id range, so a busy day is spread over many tasks.
+    The smallest qualifying total of each range is found in that same
+    partition (no further shuffle); only those candidates are ranked per card.
     """
     amount = F.coalesce(F.col("amount"), F.lit(0))
-    daily = tx.groupBy("card_type", "transaction_date").agg(F.sum(amount).alias("_day"))
-    day_w = (Window.partitionBy("card_type").orderBy(F.col("transaction_date").asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = daily.select("card_type", "transaction_date",
-                           F.coalesce(F.sum("_day").over(day_w), F.lit(0)).alias("_before"))
-    day = Window.partitionBy("card_type", "transaction_date")
-    in_day = day.orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = tx.withColumn("_in_day", F.sum(amount).over(in_day))
-    running = (_ns_join(rows, offsets, ["card_type", "transaction_date"])
-               .withColumn("running_total_spends", F.col("_before") + F.col("_in_day"))
+    rows = tx.withColumn("_r", F.expr(f"transaction_id div {int(id_range)}"))
+    per_range = rows.groupBy("card_type", "transaction_date", "_r").agg(F.sum(amount).alias("_s"))
+    per_day = per_range.groupBy("card_type", "transaction_date").agg(F.sum("_s").alias("_d"))
+    earlier_days = (Window.partitionBy("card_type")
+                    .orderBy(F.col("transaction_date").asc_nulls_first())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    day_offset = per_day.select("card_type", "transaction_date",
+                                F.coalesce(F.sum("_d").over(earlier_days), F.lit(0)).alias("_od"))
+    earlier_ranges = (Window.partitionBy("card_type", "transaction_date").orderBy("_r")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    range_offset = per_range.select(
+        "card_type", "transaction_date", "_r",
+        F.coalesce(F.sum("_s").over(earlier_ranges), F.lit(0)).alias("_or"))
+    offsets = _ns_join(range_offset, day_offset, ["card_type", "transaction_date"]).select(
+        "card_type", "transaction_date", "_r", (F.col("_od") + F.col("_or")).alias("_before"))
+    part = Window.partitionBy("card_type", "transaction_date", "_r")
+    in_range = part.orderBy("transaction_id").rowsBetween(Window.unboundedPreceding,
+                                                          Window.currentRow)
+    running = (_ns_join(rows.withColumn("_in", F.sum(amount).over(in_range)), offsets,
+                        ["card_type", "transaction_date", "_r"])
+               .withColumn("running_total_spends", F.col("_before") + F.col("_in"))
                .where(F.col("running_total_spends") >= threshold))
-    candidates = (running.withColumn("_day_min", F.min("running_total_spends").over(day))
-                  .where(F.col("running_total_spends") == F.col("_day_min")))
+    candidates = (running.withColumn("_min", F.min("running_total_spends").over(part))
+                  .where(F.col("running_total_spends") == F.col("_min")))
     hit = rank_filter(candidates, [F.col("running_total_spends")], 1, ["card_type"], "rank", "rnk")
     return hit.select(*TX_COLUMNS, "running_total_spends", "rnk")
 

@@ -18,7 +18,7 @@ from keelson.operators.quality import null_profile, type_errors
 from keelson.operators.ranking import top_k
 from keelson.session import prepare
 from keelson.sources.landing import HEALTH_FIELDS, patient_rows
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, spread
 
 DIAGNOSIS = ["diagnosis_code", "diagnosis_description"]
 
@@ -30,7 +30,7 @@ AGE_BANDS = [(30, 40, "30-40"), (40, 50, "41-50"), (50, 60, "51-60"), (60, None,
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return patient_rows(read_table(spark, data_dir, "landing_files"))
+    return patient_rows(spread(read_table(spark, data_dir, "landing_files")))
 
 
 def health_gender_ratio(p: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

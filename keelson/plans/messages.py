@@ -20,12 +20,12 @@ from keelson.sources.messages import (
     CALL_COLUMNS, CALL_FIELDS, PROFILE_COLUMNS, parse_ads, parse_calls, parse_orders,
     parse_payments, parse_profiles, quarantine, topic_messages,
 )
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, spread
 
 
 def broker(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, "broker_messages")
+    return spread(read_table(spark, data_dir, "broker_messages"))
 
 
 # ---------------------------------------------------------------- ad events

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keelson.operators.merge import extract_since, next_mark
 from keelson.session import prepare
+from keelson.sources.messages import publish_messages
 from keelson.sources.tables import read_table
 
 DEFAULT_MARK = dt.datetime(1900, 1, 1)
@@ -40,11 +41,7 @@ def product_publish_messages(extracted: DataFrame) -> DataFrame:
     The price keeps its 32-bit value (JSON renders the float's shortest
     form) and the time is ISO-8601 local time with milliseconds.
     """
-    record = F.struct(
-        F.col("id"), F.col("name"), F.col("category"), F.col("price"),
-        F.date_format("last_updated", "yyyy-MM-dd'T'HH:mm:ss.SSS").alias("last_updated"))
-    return extracted.select(F.col("id").cast("string").alias("key"),
-                            F.to_json(record).alias("value"))
+    return publish_messages(extracted.select(*PRODUCT_COLUMNS), key="id")
 
 
 def product_discount(df: DataFrame, category: str = "category a", factor: float = 0.5) -> DataFrame:

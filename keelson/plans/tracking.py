@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keelson.operators.merge import latest_per_key
 from keelson.session import prepare
 from keelson.sources.landing import tracking_rows
-from keelson.sources.tables import read_table
+from keelson.sources.tables import read_table, spread
 
 TARGET_COLUMNS = ["order_num", "tracking_num", "pck_recieved_date", "package_deliver_date",
                   "status", "address", "last_update_timestamp"]
@@ -31,7 +31,7 @@ NEWER_ORDER = ["last_update_timestamp", "landed_at", "file_name", "line_number"]
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_table(spark, data_dir, "landing_files")
+    return spread(read_table(spark, data_dir, "landing_files"))
 
 
 def valid_tracking(lines: DataFrame) -> DataFrame:
@@ -55,8 +55,10 @@ def tracking_merge_sizes(lines: DataFrame) -> DataFrame:
 
     A key enters the target at the first run that carries it, so the size
     after run r is the number of keys whose first run is at or before r: a
-    count per file of first appearances, then a running sum over files
-    (one row per file, so that window is small).
+    count per file of first appearances, then a running sum over files in
+    landing order.  The running sum is split into the keys of earlier
+    landing days (one row per day) plus a running sum within the day, so no
+    single task orders every file.
     """
     t = lines.where(F.col("file_name").startswith("tracking/"))
     files = t.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
@@ -64,10 +66,16 @@ def tracking_merge_sizes(lines: DataFrame) -> DataFrame:
                  .agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
                  .groupBy(F.col("_first.file_name").alias("file_name"))
                  .agg(F.count(F.lit(1)).alias("_new")))
-    per_file = files.join(first_run, "file_name", "left").fillna(0, ["_new"])
-    w = Window.orderBy("landed_at", "file_name").rowsBetween(Window.unboundedPreceding, 0)
-    return per_file.select("file_name", "landed_at",
-                           F.sum("_new").over(w).cast("bigint").alias("target_rows"))
+    per_file = (files.join(first_run, "file_name", "left").fillna(0, ["_new"])
+                .withColumn("_day", F.to_date("landed_at")))
+    per_day = per_file.groupBy("_day").agg(F.sum("_new").alias("_n"))
+    before = per_day.select("_day", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_b"))
+    in_day = (Window.partitionBy("_day").orderBy("landed_at", "file_name")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (per_file.withColumn("_in", F.sum("_new").over(in_day)).join(before, "_day")
+            .select("file_name", "landed_at",
+                    (F.col("_b") + F.col("_in")).cast("bigint").alias("target_rows")))
 
 
 def run_tracking_daily_merge_table(spark: SparkSession, data_dir: str) -> DataFrame:

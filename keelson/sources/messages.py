@@ -235,3 +235,15 @@ def quarantine(msgs: DataFrame) -> DataFrame:
            .otherwise(F.lit(True)))
     return msgs.where(~F.coalesce(ok, F.lit(False))).select(
         "topic", "partition", "offset", "ts", "value")
+
+
+def publish_messages(df: DataFrame, key: str | None = None,
+                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> DataFrame:
+    """Rows as messages: ``key`` (the column as text, or NULL) and ``value``,
+    the whole row as one JSON object.  Write the result with the ``kafka``
+    sink, or as JSON lines where no broker is available."""
+    k = F.col(key).cast("string") if key else F.lit(None).cast("string")
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+                      {"timestampFormat": timestamp_format,
+                       "timestampNTZFormat": timestamp_format})
+    return df.select(k.alias("key"), value.alias("value"))

@@ -126,9 +126,12 @@ def test_card_reports_on_made_up_rows(spark):
     ]
     tx = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
         cards.TX_COLUMNS, ["bigint", "string", "date", "string", "string", "string", "bigint"])))
-    crossing = cards.card_threshold_crossing(tx).collect()
-    # Running Gold total: 600k, 1.1M, 0.9M, 1.05M -> smallest at or above 1M is 1.05M.
-    assert [(r["transaction_id"], r["running_total_spends"]) for r in crossing] == [(4, 1_050_000)]
+    # Running Gold total: 600k, 1.1M, 0.9M, 1.05M -> smallest at or above 1M is 1.05M,
+    # whatever the width of the id ranges the running sum is split into.
+    for width in (1, 2, 1 << 20):
+        crossing = cards.card_threshold_crossing(tx, id_range=width).collect()
+        assert [(r["transaction_id"], r["running_total_spends"]) for r in crossing] == \
+            [(4, 1_050_000)]
     top = {r["city"]: r["spends"] for r in cards.card_top_cities(tx, k=2).collect()}
     assert top == {"A": 1_050_000, "B": 300_000, None: 300_000}
     nth = cards.card_fastest_to_nth(tx, n=3).collect()
