@@ -67,3 +67,10 @@ def max_equal(df: DataFrame, value: str, keys: Sequence[str] | None = None) -> D
     top = df.groupBy(*keys).agg(F.max(value).alias("_max"))
     cond = [df[k].eqNullSafe(top[k]) for k in keys] + [df[value] == top["_max"]]
     return df.join(top, cond, "inner").select(df["*"])
+
+
+def pivot_counts(df: DataFrame, keys: Sequence[str], column: str, values: Sequence) -> DataFrame:
+    """One count column per listed value of ``column`` (NULL where a group has
+    none).  The values are always passed, so no extra job discovers them and
+    a value missing from the data still gets its column."""
+    return df.groupBy(*keys).pivot(column, list(values)).count()

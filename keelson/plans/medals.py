@@ -111,11 +111,21 @@ def _summer_golds(m: DataFrame, since: int) -> DataFrame:
 
 def medals_third_gold(m: DataFrame, since: int = 2000, n: int = 3) -> DataFrame:
     """Rows of an athlete's ``n``-th distinct gold year in one Summer event
-    (years need not be consecutive)."""
+    (years need not be consecutive).
+
+    The rank is taken over the distinct gold years of each athlete and event
+    (a handful of rows per group, however many event rows an athlete has),
+    and the event rows of the chosen year are joined back.
+    """
     g = _summer_golds(m, since)
-    ranked = g.withColumn("same_event_consecutive_yr_rnk", F.dense_rank().over(
-        Window.partitionBy("id", "name", "event").orderBy("year")))
-    return ranked.where(F.col("same_event_consecutive_yr_rnk") == n).select(
+    keys = ["id", "name", "event"]
+    years = g.select(*keys, "year").distinct()
+    nth = (years.withColumn("same_event_consecutive_yr_rnk", F.row_number().over(
+        Window.partitionBy(*keys).orderBy("year")))
+           .where(F.col("same_event_consecutive_yr_rnk") == n))
+    cond = [g[k].eqNullSafe(nth[k]) for k in [*keys, "year"]]
+    hit = g.join(nth, cond, "inner").select(g["*"], nth["same_event_consecutive_yr_rnk"])
+    return hit.select(
         F.col("id").alias("player_id"), F.col("name").alias("player_name"), "season",
         F.col("event").alias("g_event"), "medal", "same_event_consecutive_yr_rnk")
 

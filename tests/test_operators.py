@@ -148,3 +148,25 @@ def test_age_bands(spark):
     got = [r[0] for r in df.select(health.age_band("age")).collect()]
     assert got == [None, None, None, "30-40", "30-40", "41-50", "41-50", "51-60", "51-60",
                    "61+", "61+"]
+
+
+def test_pivot_counts(spark):
+    from keelson.operators.ranking import pivot_counts
+    df = spark.createDataFrame([("x", "F"), ("x", "F"), ("x", "M"), ("y", "M"), ("y", "f")],
+                               "k string, g string")
+    got = {r["k"]: (r["F"], r["M"], r["U"]) for r in pivot_counts(df, ["k"], "g", ["F", "M", "U"]).collect()}
+    assert got == {"x": (2, 1, None), "y": (None, 1, None)}
+
+
+def test_dedupe_stream_drops_resent_records(spark, tmp_path):
+    from keelson.streaming.common import dedupe_stream
+    # Made-up call records for the test; the second row is a re-send of the first.
+    rows = [("a", dt.datetime(2024, 3, 1, 0, 0, 0)), ("a", dt.datetime(2024, 3, 1, 0, 0, 5)),
+            ("b", dt.datetime(2024, 3, 1, 0, 0, 6))]
+    spark.createDataFrame(rows, "rec string, ts timestamp").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("rec string, ts timestamp").parquet(str(tmp_path / "in"))
+    q = (dedupe_stream(stream, ["rec"], "ts", "1 minute").writeStream.format("parquet")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
+         .start(str(tmp_path / "out")))
+    q.awaitTermination()
+    assert sorted(r["rec"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b"]
