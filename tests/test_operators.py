@@ -170,3 +170,28 @@ def test_dedupe_stream_drops_resent_records(spark, tmp_path):
          .start(str(tmp_path / "out")))
     q.awaitTermination()
     assert sorted(r["rec"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b"]
+
+
+def test_published_product_messages_round_trip(spark):
+    import json
+
+    import numpy as np
+
+    from keelson.plans.products import product_discount, product_publish_messages
+    # Made-up products for the test; 12.99 is the float32 rounding case.
+    rows = [(1, "Lamp, large", "Category A", 12.99, dt.datetime(2024, 1, 1, 10, 0, 0, 123000)),
+            (2, 'Quote "q"', "category a ", 10.99, dt.datetime(2024, 1, 2, 0, 0, 0)),
+            (3, "Ünïcode", "CATEGORY A", 1999.99, dt.datetime(2024, 3, 31, 23, 59, 59, 999000))]
+    df = spark.createDataFrame(rows, "id bigint, name string, category string, price float, "
+                                     "last_updated timestamp")
+    for r, src in zip(product_publish_messages(df).orderBy("key").collect(), rows):
+        value = json.loads(r["value"])
+        assert r["key"] == str(src[0]) and set(value) == {"id", "name", "category", "price",
+                                                          "last_updated"}
+        assert np.float32(value["price"]) == np.float32(src[3])
+        assert dt.datetime.fromisoformat(value["last_updated"]) == src[4]
+        assert len(value["last_updated"].split(".")[1]) == 3
+    prices = {r["id"]: (r["category"], r["price"]) for r in product_discount(df).collect()}
+    assert prices[1] == ("category a", 6.49)
+    assert prices[2] == ("category a ", float(np.float32(10.99)))
+    assert prices[3] == ("category a", 999.99)
