@@ -67,3 +67,18 @@ def payment_dead_letters(orders: DataFrame, payments: DataFrame) -> DataFrame:
     joined = p.join(bounds, "order_id", "left")
     return joined.where(F.col("_first").isNull() | (F.col("_k") < F.col("_first"))).select(
         "partition", "offset", "ts", "value")
+
+
+def dead_letter_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: payments received, matched to an earlier order,
+    dead-lettered because their order came later, and dead-lettered because
+    no order with their id ever came."""
+    bounds = order_bounds(orders).select("order_id", "_first")
+    p = payments.select("order_id", "ts", arrival(PAYMENT_RANK).alias("_k"))
+    joined = p.join(bounds, "order_id", "left")
+    early = F.col("_first").isNotNull() & (F.col("_k") < F.col("_first"))
+    return joined.groupBy(F.to_date("ts").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(F.col("_first").isNotNull() & (F.col("_k") > F.col("_first"))).alias("matched"),
+        F.count_if(early).alias("dead_order_later"),
+        F.count_if(F.col("_first").isNull()).alias("dead_no_order"))

@@ -115,3 +115,24 @@ def run_patient_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_patient_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_type_check(patients(spark, data_dir))
+
+
+def patient_drop_profile(p: DataFrame) -> DataFrame:
+    """Per daily drop: rows, empty values per column and type errors.
+
+    The drop date is the date carried in the file name.  This is the
+    profile the daily patient job writes before it refreshes its reports.
+    """
+    digits = F.regexp_replace(F.regexp_extract("file_name", r"(\d{4}_?\d{2}_?\d{2})", 1), "_", "")
+    dated = p.withColumn("drop_date", F.to_date(digits, "yyyyMMdd"))
+    return dated.groupBy("drop_date").agg(
+        F.count(F.lit(1)).alias("patient_rows"),
+        *[F.count_if(F.col("age_raw" if c == "age" else c).isNull()).alias(f"{c}_null_count")
+          for c in HEALTH_FIELDS],
+        F.count_if(F.col("age_raw").isNotNull() & F.col("age").isNull()).alias("age_type_errors"),
+        F.count_if(F.col("diagnosis_date").isNotNull()
+                   & text_to_date("diagnosis_date").isNull()).alias("diagnosis_date_type_errors"))
+
+
+def run_patient_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_drop_profile(patients(spark, data_dir))

@@ -231,3 +231,8 @@ def message_quarantine(msgs: DataFrame) -> DataFrame:
 
 def run_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_quarantine(broker(spark, data_dir))
+
+
+def run_order_dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = broker(spark, data_dir)
+    return reconcile.dead_letter_counts(orders(m), payments(m))

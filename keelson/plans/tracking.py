@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from keelson.operators.merge import latest_per_key
 from keelson.session import prepare
-from keelson.sources.landing import tracking_rows
+from keelson.functions import text_to_date, text_to_timestamp, whole_number
+from keelson.sources.landing import TRACKING_FIELDS, feed_lines, split_feed, tracking_rows
 from keelson.sources.tables import read_table, spread
 
 TARGET_COLUMNS = ["order_num", "tracking_num", "pck_recieved_date", "package_deliver_date",
@@ -92,3 +93,36 @@ def run_tracking_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_tracking_merge_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking_merge_sizes(landing_lines(spark, data_dir))
+
+
+def tracking_quarantine(lines: DataFrame) -> DataFrame:
+    """The tracking lines the loader sets aside, with every reason that applies.
+
+    Reasons, in this order: ``field_count`` (not 7 fields), ``order_num`` (not
+    a whole number), ``tracking_num`` (empty), ``last_update_timestamp`` (not
+    ``yyyy-MM-dd HH:mm:ss``), ``pck_recieved_date`` / ``package_deliver_date``
+    (given but not a real ``yyyy-MM-dd`` date).  Typed checks only apply to
+    lines of the right width.
+    """
+    raw = split_feed(feed_lines(lines, "tracking/"), TRACKING_FIELDS)
+    width_ok = F.col("field_count") == 7
+
+    def bad_date(c):
+        return width_ok & F.col(c).isNotNull() & text_to_date(c).isNull()
+
+    checks = [
+        ("field_count", ~width_ok),
+        ("order_num", width_ok & whole_number("order_num").isNull()),
+        ("tracking_num", width_ok & F.col("tracking_num").isNull()),
+        ("last_update_timestamp", width_ok & text_to_timestamp("last_update_timestamp").isNull()),
+        ("pck_recieved_date", bad_date("pck_recieved_date")),
+        ("package_deliver_date", bad_date("package_deliver_date")),
+    ]
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+                       lambda x: x.isNotNull())
+    return (raw.select("file_name", "line_number", "line", reasons.alias("reasons"))
+            .where(F.size("reasons") > 0))
+
+
+def run_tracking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking_quarantine(landing_lines(spark, data_dir))

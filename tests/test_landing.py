@@ -227,3 +227,46 @@ def test_subscriptions_and_bad_lines(spark, data_dir):
             bad.add((name, r["line_number"], r["line"]))
     got_bad = {tuple(r) for r in subscriptions.run_landing_bad_lines(spark, data_dir).collect()}
     assert got_bad == bad
+
+
+def test_tracking_quarantine_reasons(spark, data_dir):
+    want = {}
+    for r in lines(data_dir):
+        if not r["file_name"].startswith("tracking/") or r["line_number"] <= 1:
+            continue
+        f = [x if x != "" else None for x in fields(r["line"])]
+        reasons = []
+        if len(f) != 7:
+            reasons.append("field_count")
+        else:
+            o, t, rec, dlv, _, _, ts = f
+            if as_int(o) is None:
+                reasons.append("order_num")
+            if t is None:
+                reasons.append("tracking_num")
+            if as_ts(ts) is None:
+                reasons.append("last_update_timestamp")
+            if rec is not None and as_date(rec) is None:
+                reasons.append("pck_recieved_date")
+            if dlv is not None and as_date(dlv) is None:
+                reasons.append("package_deliver_date")
+        if reasons:
+            want[(r["file_name"], r["line_number"])] = reasons
+    got = {(r[0], r[1]): list(r[3]) for r in tracking.run_tracking_quarantine(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_patient_drop_profile(spark, data_dir):
+    per = defaultdict(list)
+    for p in patients(data_dir):
+        day = re.search(r"(\d{8})", p["row"]["file_name"]).group(1)
+        per[dt.datetime.strptime(day, "%Y%m%d").date()].append(p)
+    got = {r["drop_date"]: r for r in health.run_patient_drop_profile(spark, data_dir).collect()}
+    assert got.keys() == per.keys()
+    for d, ps in per.items():
+        r = got[d]
+        assert r["patient_rows"] == len(ps)
+        assert r["age_null_count"] == sum(p["age_raw"] is None for p in ps)
+        assert r["gender_null_count"] == sum(p["gender"] is None for p in ps)
+        assert r["age_type_errors"] == sum(p["age_raw"] is not None and as_int(p["age_raw"]) is None
+                                           for p in ps)

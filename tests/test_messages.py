@@ -296,3 +296,31 @@ def test_profiles(spark, data_dir):
                      g("registered", "date"), g("phone"), g("picture", "medium"), g("dob", "date"))
     got = {r[0]: tuple(r) for r in m.run_profile_flatten(spark, data_dir).collect()}
     assert got == want
+
+
+def test_dead_letter_counts(spark, data_dir):
+    events = []
+    for topic, rank in (("orders", 0), ("payments", 1)):
+        for r in unique_messages(data_dir, topic):
+            o = obj(r["value"])
+            if o is None or whole(o.get("order_id")) is None:
+                continue
+            events.append(((r["ts"], rank, r["partition"], r["offset"]), topic,
+                           whole(o["order_id"]), r["ts"]))
+    events.sort(key=lambda e: e[0])
+    all_orders = {oid for _, t, oid, _ in events if t == "orders"}
+    seen, counts = set(), defaultdict(lambda: [0, 0, 0, 0])
+    for _, topic, oid, ts in events:
+        if topic == "orders":
+            seen.add(oid)
+            continue
+        c = counts[ts.date()]
+        c[0] += 1
+        if oid in seen:
+            c[1] += 1
+        elif oid in all_orders:
+            c[2] += 1
+        else:
+            c[3] += 1
+    got = {r[0]: list(r[1:]) for r in m.run_order_dead_letter_counts(spark, data_dir).collect()}
+    assert got == {d: c for d, c in counts.items()}
