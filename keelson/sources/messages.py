@@ -162,13 +162,18 @@ PAYMENT_COLUMNS = ["payment_id", "payment_method", "card_last_four", "payment_st
 
 
 def parse_payments(msgs: DataFrame, require: str = "order_id") -> DataFrame:
-    """Payment messages with a non-null integer ``require`` field, typed.
+    """Payment messages, typed.
 
-    Times stay text (some are invalid); a numeric card_last_four keeps its
-    digits.
+    ``require="order_id"`` keeps messages with an integer order_id (the key
+    the order fact matches on); ``require="payment_id"`` keeps messages whose
+    payment_id is present and not NULL (typed as BIGINT, NULL when it is not
+    an integer).  Times stay text (some are invalid); a numeric
+    card_last_four keeps its digits.
     """
     j = json_text_fields("value", PAYMENT_FIELDS)
     parsed = msgs.select("partition", "offset", "ts", "value", j.alias("j"))
+    if require == "payment_id":
+        parsed = parsed.where(F.col("j.payment_id").isNotNull())
     typed = parsed.select(
         "partition", "offset", "ts", "value",
         whole_number("j.payment_id", "bigint").alias("payment_id"),
@@ -177,7 +182,7 @@ def parse_payments(msgs: DataFrame, require: str = "order_id") -> DataFrame:
         F.col("j.card_last_four").alias("card_last_four"),
         F.col("j.payment_status").alias("payment_status"),
         F.col("j.payment_datetime").alias("payment_datetime"))
-    return typed.where(F.col(require).isNotNull())
+    return typed if require == "payment_id" else typed.where(F.col(require).isNotNull())
 
 
 def parse_profiles(msgs: DataFrame) -> DataFrame:

@@ -262,7 +262,7 @@ def test_card_last_four_and_quarantine(spark, data_dir):
             ok = isinstance(res, list) and len(res) > 0 and isinstance(res[0], dict)
         if not ok:
             bad.add((t, r["partition"], r["offset"]))
-        if t == "payments" and o is not None and whole(o.get("payment_id")) is not None:
+        if t == "payments" and o is not None and o.get("payment_id") is not None:
             c = text(o.get("card_last_four"))
             want[(r["partition"], r["offset"])] = (c, None if c is None else ("0000" + c)[-4:])
     got = {(r[0], r[1]): (r[3], r[4]) for r in m.run_payment_card_last_four(spark, data_dir).collect()}
@@ -271,6 +271,24 @@ def test_card_last_four_and_quarantine(spark, data_dir):
     assert got_bad == bad
 
 
+def test_card_last_four_edge_rows(spark):
+    # Made-up payments for the test: numeric, short, long, missing and
+    # non-integer ids.
+    rows = [("payments", 0, i, dt.datetime(2024, 3, 1), None, v) for i, v in enumerate([
+        '{"payment_id": 1, "card_last_four": 42}',
+        '{"payment_id": 2, "card_last_four": "123456"}',
+        '{"payment_id": 3}',
+        '{"payment_id": "x9", "card_last_four": "7"}',
+        '{"payment_id": null, "card_last_four": "1"}',
+        '{"card_last_four": "1"}'])]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, ts timestamp, "
+                                     "key string, value string")
+    got = {r["offset"]: (r["payment_id"], r["card_last_four"], r["card_last_four_norm"])
+           for r in m.payment_card_last_four(df).collect()}
+    assert got == {0: (1, "42", "0042"), 1: (2, "123456", "3456"), 2: (3, None, None),
+                   3: (None, "7", "0007")}
+
+
 def test_profiles(spark, data_dir):
     want = {}
     for r in unique_messages(data_dir, "user_profiles"):
