@@ -65,3 +65,31 @@ def next_mark(extracted: DataFrame, ts: str, mark) -> DataFrame:
     """One row ``next_mark``: the greatest extracted time, or the old mark
     when nothing was extracted."""
     return extracted.agg(F.coalesce(F.max(ts), F.lit(mark).cast("timestamp")).alias("next_mark"))
+
+
+def merge_into_table(source: DataFrame, table: str, keys: Sequence[str],
+                     order: Sequence[str] | None = None) -> None:
+    """Upsert ``source`` into a catalog table that supports ``MERGE``.
+
+    This is the path for keyed tables too large to rewrite per batch: only
+    the files holding matched keys are rewritten by the table format.  The
+    source is first reduced to one row per key; with ``order`` (columns that
+    are stored in the table too), a row replaces the stored one only when it
+    is newer, so replayed or late batches never overwrite newer state.
+    Plain Parquet tables do not support ``MERGE``; use
+    :class:`keelson.streaming.tables.VersionedTable` for those.
+    """
+    src = latest_per_key(source, keys, list(order)) if order else source
+    s = src.alias("s")
+    t = table.split(".")[-1].strip("`")
+    cond = F.expr(" AND ".join(f"`{t}`.`{k}` <=> s.`{k}`" for k in keys))
+    merge = s.mergeInto(table, cond)
+    if order:
+        newer = " OR ".join(
+            "(" + " AND ".join([f"s.`{c}` = `{t}`.`{c}`" for c in order[:i]]
+                               + [f"s.`{o}` > `{t}`.`{o}`"]) + ")"
+            for i, o in enumerate(order))
+        merge = merge.whenMatched(F.expr(newer)).updateAll()
+    else:
+        merge = merge.whenMatched().updateAll()
+    merge.whenNotMatched().insertAll().merge()
