@@ -124,7 +124,7 @@ def patient_drop_profile(p: DataFrame) -> DataFrame:
     profile the daily patient job writes before it refreshes its reports.
     """
     digits = F.regexp_replace(F.regexp_extract("file_name", r"(\d{4}_?\d{2}_?\d{2})", 1), "_", "")
-    dated = p.withColumn("drop_date", F.to_date(digits, "yyyyMMdd"))
+    dated = p.withColumn("drop_date", F.try_to_date(digits, "yyyyMMdd"))
     return dated.groupBy("drop_date").agg(
         F.count(F.lit(1)).alias("patient_rows"),
         *[F.count_if(F.col("age_raw" if c == "age" else c).isNull()).alias(f"{c}_null_count")

@@ -98,7 +98,7 @@ def product_change_feed(spark: SparkSession, source: DataFrame, work: str,
 
     def consume(batch: DataFrame, batch_id: int) -> None:
         rec = batch.select(F.from_json("value", PRODUCT_MESSAGE).alias("r")).select("r.*")
-        rec = rec.withColumn("last_updated", F.to_timestamp("last_updated"))
+        rec = rec.withColumn("last_updated", F.try_to_timestamp("last_updated"))
         out = product_discount(rec, category, factor)
         append_batch(out, f"{work}/out", batch_id, fmt="json")
         written.append(batch_id)
