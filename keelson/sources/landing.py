@@ -59,8 +59,8 @@ def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) so line numbers are exact; drops
     are daily files, so one file per task is the natural unit.
     """
-    return text_to_lines(spark.read.option("wholetext", True)
-                         .option("recursiveFileLookup", True).text(path))
+    return text_to_lines(spark.read.option("recursiveFileLookup", True)
+                         .text(path, wholetext=True))
 
 
 def feed_lines(lines: DataFrame, prefix: str) -> DataFrame:

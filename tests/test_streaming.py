@@ -217,3 +217,19 @@ def test_subscription_runs_read_each_file_once(spark, data_root, which):
     assert read == lines.where("line_number > 1").count()
     loaded = landing_jobs.loaded_subscriptions(spark, work)
     assert loaded.count() == loaded.select("file_name", "line_number").distinct().count()
+
+
+def test_csv_landing_folder(spark):
+    from keelson.sources.landing import read_landing_text
+    work = scratch()
+    os.makedirs(f"{work}/landing/tracking")
+    for d in DROPS:
+        name = d[0][0]
+        with open(f"{work}/landing/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(r[2] for r in d) + "\n")
+    lines = read_landing_text(spark, f"{work}/landing")
+    got = {(r["file_name"], r["line_number"], r["line"]) for r in lines.collect()}
+    assert got == {(r[0], r[1], r[2]) for d in DROPS for r in d}
+    loaded = landing_jobs.tracking_load(spark, f"{work}/landing/*", work, fmt="csv", max_files=2)
+    want = {r["tracking_num"] for r in tracking.tracking_final(lines).collect()}
+    assert {r["tracking_num"] for r in loaded.collect()} == want == {"TRK1", "TRK2", "TRK5"}
