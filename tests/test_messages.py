@@ -342,3 +342,20 @@ def test_dead_letter_counts(spark, data_dir):
             c[3] += 1
     got = {r[0]: list(r[1:]) for r in m.run_order_dead_letter_counts(spark, data_dir).collect()}
     assert got == {d: c for d, c in counts.items()}
+
+
+def test_invariants(spark, data_dir):
+    counts = m.run_order_dead_letter_counts(spark, data_dir).collect()
+    for r in counts:
+        assert r["payments"] == r["matched"] + r["dead_order_later"] + r["dead_no_order"]
+    dead = m.run_payment_dead_letters(spark, data_dir).count()
+    assert dead == sum(r["dead_order_later"] + r["dead_no_order"] for r in counts)
+
+    life = m.run_ad_lifetime_totals(spark, data_dir).agg(
+        F.sum("total_clicks"), F.sum("total_views")).first()
+    sliding = m.run_ad_window_metrics_table(spark, data_dir).agg(
+        F.sum("total_clicks"), F.sum("total_views")).first()
+    tumbling = m.run_ad_tumbling_metrics(spark, data_dir).agg(
+        F.sum("total_clicks"), F.sum("total_views")).first()
+    assert tuple(sliding) == (2 * life[0], 2 * life[1])
+    assert tuple(tumbling) == tuple(life)
