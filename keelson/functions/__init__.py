@@ -3,9 +3,12 @@
 from keelson.functions.scalars import (
     csv_field_count,
     csv_fields,
+    day_name,
     empty_to_null,
     last_four,
+    matches_prefix,
     month_name,
+    period_key,
     ratio_percent_half_up,
     text_to_date,
     text_to_timestamp,
@@ -13,6 +16,7 @@ from keelson.functions.scalars import (
 )
 
 __all__ = [
-    "csv_field_count", "csv_fields", "empty_to_null", "last_four", "month_name",
+    "csv_field_count", "csv_fields", "day_name", "empty_to_null", "last_four",
+    "matches_prefix", "month_name", "period_key",
     "ratio_percent_half_up", "text_to_date", "text_to_timestamp", "whole_number",
 ]

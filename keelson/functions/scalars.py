@@ -95,3 +95,21 @@ def ratio_percent_half_up(num, den, places: int = 2, precision: int = 5) -> Colu
     units = F.floor(q) * F.signum(n) * F.signum(d)
     return F.when(d != 0, (units.cast("decimal(38,0)") / F.lit(scale))
                   .try_cast(f"decimal({precision},{places})"))
+
+
+def day_name(c) -> Column:
+    """Full English weekday name (Monday ... Sunday)."""
+    return F.date_format(_col(c), "EEEE")
+
+
+def period_key(c) -> Column:
+    """Year and month as ``yyyyMM`` text.  Filter on date ranges instead of
+    this key where possible: a range reaches the Parquet scan, a formatted
+    key does not."""
+    return F.date_format(_col(c), "yyyyMM")
+
+
+def matches_prefix(c, pattern: str) -> Column:
+    """True when the text starts with a match of the regular expression
+    ``pattern`` (``rlike`` alone matches anywhere)."""
+    return _col(c).rlike(f"^(?:{pattern})")

@@ -46,6 +46,16 @@ def test_typed_text(spark):
     assert r[0]["t"] is not None and all(x["t"] is None for x in r[1:])
 
 
+def test_date_names_keys_and_prefixes(spark):
+    from keelson.functions import day_name, matches_prefix, period_key
+    d = spark.createDataFrame([(dt.date(2014, 1, 4), "Failed: x"), (dt.date(2013, 12, 29), "xFailed")],
+                              "d date, s string")
+    got = d.select(day_name("d"), period_key("d"), matches_prefix("s", "Fail|Pass"),
+                   ~matches_prefix("s", "Fail|Pass")).collect()
+    assert [tuple(r) for r in got] == [("Saturday", "201401", True, False),
+                                       ("Sunday", "201312", False, True)]
+
+
 def test_last_four_and_month_name(spark):
     df = spark.createDataFrame([("123",), ("98765",), ("0042",), (None,)], "c string")
     assert [r[0] for r in df.select(last_four("c")).collect()] == ["0123", "8765", "0042", None]
