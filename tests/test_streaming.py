@@ -98,7 +98,7 @@ def message_rows():
     add("payments", 0, 1, 6, '{"payment_id": 102, "order_id": 11, "card_last_four": "9"}')
     add("orders", 1, 1, 7, '{"order_id": 10, "item": "Phone", "order_status": "Shipped"}')
     add("payments", 1, 1, 8, '{"payment_id": 103, "order_id": 99}')
-    add("payments", 0, 2, 9, '{"payment_id": 104, "order_id": 12}')
+    add("payments", 0, 2, 9, '{"order_id": 12, "payment_method": "Wallet"}')
     add("payments", 0, 3, 10, '{"payment_id": 105, "order_id": ')
     add("ad_events", 0, 0, 11, '{"ad_id": "ad_1", "timestamp": "2024-03-01T00:00:10", '
                                '"clicks": 1, "views": 10, "cost": 1.5}')
@@ -136,7 +136,9 @@ def test_order_payment_stream_matches_batch(spark):
     assert dead == {(1, 0), (1, 1)}
     fact = {r["order_id"]: r for r in got.collect()}
     assert fact[10]["payment_id"] is None and fact[11]["payment_id"] == 102
-    assert fact[12]["payment_id"] == 104
+    # The matched payment of order 12 has no payment_id; it must survive
+    # later batches all the same.
+    assert fact[12]["payment_id"] is None and fact[12]["payment_method"] == "Wallet"
 
 
 def test_ad_metrics_stream_restart_does_not_double_count(spark):
