@@ -236,3 +236,70 @@ def run_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_order_dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     m = broker(spark, data_dir)
     return reconcile.dead_letter_counts(orders(m), payments(m))
+
+
+# DuckDB statements of what some reports return, over a view per table.
+_AD_EVENTS = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'ad_events'),
+o AS (SELECT "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
+e AS (SELECT json_extract_string(v, '$.ad_id') AS ad_id,
+             TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS event_time,
+             TRY_CAST(json_extract_string(v, '$.clicks') AS BIGINT) AS clicks,
+             TRY_CAST(json_extract_string(v, '$.views') AS BIGINT) AS views,
+             CAST(TRY_CAST(json_extract_string(v, '$.cost') AS FLOAT) AS DOUBLE) AS cost
+      FROM o),
+ads AS (SELECT * FROM e WHERE ad_id IS NOT NULL AND event_time IS NOT NULL)
+"""
+
+_AD_TOTALS = """SUM(clicks) AS total_clicks, SUM(views) AS total_views, SUM(cost) AS total_cost,
+       CASE WHEN SUM(views) = 0 THEN NULL ELSE SUM(cost) / SUM(views) END AS avg_cost_per_view"""
+
+AD_LIFETIME_TOTALS_SQL = _AD_EVENTS + f"""
+SELECT ad_id, {_AD_TOTALS} FROM ads GROUP BY ad_id
+"""
+
+AD_TUMBLING_METRICS_SQL = _AD_EVENTS + f"""
+, w AS (SELECT *, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start FROM ads)
+SELECT ad_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end, {_AD_TOTALS}
+FROM w GROUP BY ad_id, window_start
+"""
+
+AD_WINDOW_METRICS_SQL = _AD_EVENTS + f"""
+, w AS (SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) AS window_start FROM ads
+        UNION ALL
+        SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) - INTERVAL 30 SECOND FROM ads)
+SELECT ad_id, window_start, window_start + INTERVAL 1 MINUTE AS window_end, {_AD_TOTALS}
+FROM w GROUP BY ad_id, window_start
+"""
+
+CARD_LAST_FOUR_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'payments'),
+o AS (SELECT "partition", "offset", "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT')
+SELECT "partition", "offset",
+       TRY_CAST(json_extract_string(v, '$.payment_id') AS BIGINT) AS payment_id,
+       json_extract_string(v, '$.card_last_four') AS card_last_four,
+       right('0000' || json_extract_string(v, '$.card_last_four'), 4) AS card_last_four_norm
+FROM o WHERE json_extract_string(v, '$.payment_id') IS NOT NULL
+"""
+
+ORDER_LATEST_STATE_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'orders'),
+o AS (SELECT "partition", "offset", ts, "value" AS v FROM m
+      WHERE TRY(json_type("value")) = 'OBJECT'),
+t AS (SELECT TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) AS order_id,
+             TRY_CAST(json_extract_string(v, '$.customer_id') AS BIGINT) AS customer_id,
+             json_extract_string(v, '$.item') AS item,
+             TRY_CAST(json_extract_string(v, '$.quantity') AS BIGINT) AS quantity,
+             TRY_CAST(json_extract_string(v, '$.price') AS DOUBLE) AS price,
+             json_extract_string(v, '$.shipping_address') AS shipping_address,
+             json_extract_string(v, '$.order_status') AS order_status,
+             json_extract_string(v, '$.creation_date') AS creation_date,
+             ROW_NUMBER() OVER (PARTITION BY TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT)
+                                ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM o)
+SELECT order_id, customer_id, item, quantity, price, shipping_address, order_status, creation_date
+FROM t WHERE rn = 1 AND order_id IS NOT NULL
+"""
