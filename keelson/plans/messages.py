@@ -303,3 +303,62 @@ t AS (SELECT TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) AS order_i
 SELECT order_id, customer_id, item, quantity, price, shipping_address, order_status, creation_date
 FROM t WHERE rn = 1 AND order_id IS NOT NULL
 """
+
+_ORDERS_AND_PAYMENTS = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic IN ('orders', 'payments')),
+j AS (SELECT topic, "partition", "offset", ts, "value" AS v FROM m
+      WHERE TRY(json_type("value")) = 'OBJECT'),
+orders AS (
+  SELECT "partition", "offset", ts,
+         TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) AS order_id,
+         TRY_CAST(json_extract_string(v, '$.customer_id') AS BIGINT) AS customer_id,
+         json_extract_string(v, '$.item') AS item,
+         TRY_CAST(json_extract_string(v, '$.quantity') AS BIGINT) AS quantity,
+         TRY_CAST(json_extract_string(v, '$.price') AS DOUBLE) AS price,
+         json_extract_string(v, '$.shipping_address') AS shipping_address,
+         json_extract_string(v, '$.order_status') AS order_status,
+         json_extract_string(v, '$.creation_date') AS creation_date
+  FROM j WHERE topic = 'orders'
+    AND TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) IS NOT NULL),
+pays AS (
+  SELECT "partition", "offset", ts, v AS "value",
+         TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) AS order_id,
+         TRY_CAST(json_extract_string(v, '$.payment_id') AS BIGINT) AS payment_id,
+         json_extract_string(v, '$.payment_method') AS payment_method,
+         json_extract_string(v, '$.card_last_four') AS card_last_four,
+         json_extract_string(v, '$.payment_status') AS payment_status,
+         json_extract_string(v, '$.payment_datetime') AS payment_datetime
+  FROM j WHERE topic = 'payments'
+    AND TRY_CAST(json_extract_string(v, '$.order_id') AS BIGINT) IS NOT NULL),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id
+                                        ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS last_rn,
+                     ROW_NUMBER() OVER (PARTITION BY order_id
+                                        ORDER BY ts, "partition", "offset") AS first_rn
+           FROM orders)
+"""
+
+
+def _fact_sql(anchor: str) -> str:
+    # A payment arrives after an order when its ts is later, or equal (orders
+    # come first on a tie).
+    return _ORDERS_AND_PAYMENTS + f"""
+, anchor AS (SELECT order_id, ts AS anchor_ts FROM ranked WHERE {anchor} = 1),
+paid AS (SELECT p.*, ROW_NUMBER() OVER (PARTITION BY p.order_id
+                                         ORDER BY p.ts DESC, p."partition" DESC, p."offset" DESC) AS rn
+         FROM pays p JOIN anchor a ON p.order_id = a.order_id WHERE p.ts >= a.anchor_ts)
+SELECT o.order_id, o.customer_id, o.item, o.quantity, o.price, o.shipping_address,
+       o.order_status, o.creation_date, p.payment_id, p.payment_method, p.card_last_four,
+       p.payment_status, p.payment_datetime
+FROM ranked o LEFT JOIN paid p ON p.order_id = o.order_id AND p.rn = 1
+WHERE o.last_rn = 1
+"""
+
+
+ORDER_PAYMENT_FACT_SQL = _fact_sql("last_rn")
+ORDER_PAYMENT_FACT_KEEP_PAYMENT_SQL = _fact_sql("first_rn")
+
+PAYMENT_DEAD_LETTERS_SQL = _ORDERS_AND_PAYMENTS + """
+SELECT p."partition", p."offset", p.ts, p."value" FROM pays p
+WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_id = p.order_id AND o.ts <= p.ts)
+"""
