@@ -362,3 +362,64 @@ PAYMENT_DEAD_LETTERS_SQL = _ORDERS_AND_PAYMENTS + """
 SELECT p."partition", p."offset", p.ts, p."value" FROM pays p
 WHERE NOT EXISTS (SELECT 1 FROM orders o WHERE o.order_id = p.order_id AND o.ts <= p.ts)
 """
+
+_CALLS = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'call_records'),
+j AS (SELECT "partition", "offset", "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
+raw AS (SELECT "partition", "offset",
+               json_extract_string(v, '$.caller_name') AS caller_name,
+               json_extract_string(v, '$.receiver_name') AS receiver_name,
+               json_extract_string(v, '$.caller_id') AS caller_id,
+               json_extract_string(v, '$.receiver_id') AS receiver_id,
+               json_extract_string(v, '$.start_datetime') AS s,
+               json_extract_string(v, '$.end_datetime') AS e,
+               json_extract_string(v, '$.call_duration') AS d,
+               json_extract_string(v, '$.network_provider') AS network_provider,
+               json_extract_string(v, '$.total_amount') AS a
+        FROM j),
+calls AS (
+  SELECT "partition", "offset", caller_name, receiver_name, caller_id, receiver_id,
+         CASE WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN TRY_STRPTIME(s, '%Y-%m-%d %H:%M:%S') END AS start_datetime,
+         CASE WHEN regexp_full_match(e, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN TRY_STRPTIME(e, '%Y-%m-%d %H:%M:%S') END AS end_datetime,
+         CASE WHEN regexp_full_match(d, '[+-]?[0-9]+') THEN TRY_CAST(d AS INTEGER) END
+           AS call_duration,
+         network_provider, TRY_CAST(a AS DECIMAL(5,2)) AS total_amount
+  FROM raw)
+"""
+
+CALL_RECORD_LOAD_SQL = _CALLS + """
+SELECT caller_name, receiver_name, caller_id, receiver_id, start_datetime, end_datetime,
+       call_duration, network_provider, total_amount
+FROM calls WHERE call_duration > 0
+"""
+
+# At 0.05 a minute a call costs duration / 12 cents; ties go to the even cent.
+CALL_CHARGE_SQL = _CALLS + """
+SELECT "partition", "offset", caller_id, receiver_id, start_datetime, call_duration,
+       start_datetime + to_seconds(call_duration) AS end_time,
+       CAST(round_even(call_duration / 12.0, 0) AS DECIMAL(18, 0)) * 0.01 AS charge
+FROM calls WHERE call_duration IS NOT NULL AND start_datetime IS NOT NULL
+"""
+
+MESSAGE_QUARANTINE_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value" FROM broker_messages),
+c AS (SELECT *, COALESCE(TRY(json_type("value")) = 'OBJECT', FALSE) AS is_object FROM m),
+k AS (SELECT *,
+             CASE WHEN is_object THEN json_extract_string("value", '$.ad_id') END AS ad_id,
+             CASE WHEN is_object THEN json_extract_string("value", '$.timestamp') END AS t,
+             CASE WHEN is_object THEN json_extract_string("value", '$.order_id') END AS oid,
+             CASE WHEN is_object THEN TRY(json_type("value", '$.results[0]')) END AS first_type
+      FROM c),
+ok AS (SELECT *, is_object AND CASE
+         WHEN topic = 'ad_events' THEN ad_id IS NOT NULL AND TRY_CAST(t AS TIMESTAMP) IS NOT NULL
+         WHEN topic IN ('orders', 'payments')
+           THEN COALESCE(regexp_full_match(oid, '[+-]?[0-9]+')
+                         AND TRY_CAST(oid AS BIGINT) IS NOT NULL, FALSE)
+         WHEN topic = 'user_profiles' THEN COALESCE(first_type = 'OBJECT', FALSE)
+         ELSE TRUE END AS passes
+       FROM k)
+SELECT topic, "partition", "offset", ts, "value" FROM ok WHERE NOT COALESCE(passes, FALSE)
+"""
