@@ -423,3 +423,34 @@ ok AS (SELECT *, is_object AND CASE
        FROM k)
 SELECT topic, "partition", "offset", ts, "value" FROM ok WHERE NOT COALESCE(passes, FALSE)
 """
+
+_PROFILES = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'user_profiles'),
+j AS (SELECT "value" AS v FROM m
+      WHERE TRY(json_type("value")) = 'OBJECT'
+        AND TRY(json_type("value", '$.results[0]')) = 'OBJECT'),
+p AS (SELECT sha256(v) AS id,
+             json_extract_string(v, '$.results[0].name.first') AS first_name,
+             json_extract_string(v, '$.results[0].name.last') AS last_name,
+             json_extract_string(v, '$.results[0].gender') AS gender,
+             json_extract_string(v, '$.results[0].location.street.number') || ' '
+               || json_extract_string(v, '$.results[0].location.street.name') || ', '
+               || json_extract_string(v, '$.results[0].location.city') || ', '
+               || json_extract_string(v, '$.results[0].location.state') || ', '
+               || json_extract_string(v, '$.results[0].location.country') AS address,
+             json_extract_string(v, '$.results[0].location.postcode') AS post_code,
+             json_extract_string(v, '$.results[0].email') AS email,
+             json_extract_string(v, '$.results[0].login.username') AS username,
+             json_extract_string(v, '$.results[0].registered.date') AS registered_date,
+             json_extract_string(v, '$.results[0].phone') AS phone,
+             json_extract_string(v, '$.results[0].picture.medium') AS picture,
+             json_extract_string(v, '$.results[0].dob.date') AS dob
+      FROM j)
+"""
+
+PROFILE_FLATTEN_SQL = _PROFILES + "SELECT DISTINCT * FROM p"
+USER_PROFILE_TABLE_SQL = _PROFILES + """
+SELECT DISTINCT id, first_name, last_name, gender, address, post_code, email, username,
+       registered_date, phone, picture FROM p
+"""
