@@ -136,3 +136,97 @@ def patient_drop_profile(p: DataFrame) -> DataFrame:
 
 def run_patient_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_drop_profile(patients(spark, data_dir))
+
+
+# DuckDB statements of what the patient reports return, over a view per
+# table.  Lines are split with a regular expression: every field follows a
+# comma (one is put in front of the line), a field is either double-quoted
+# (doubled quotes inside) or runs to the next comma.
+PATIENT_ROWS_SQL = r"""
+WITH l AS (SELECT file_name, line_number, line FROM landing_files
+           WHERE starts_with(file_name, 'health/') AND line_number > 1),
+s AS (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM l),
+u AS (SELECT *, list_transform(f, lambda x: CASE
+                  WHEN x = '' THEN NULL
+                  WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN NULLIF(replace(substring(x, 2, length(x) - 2), '""', '"'), '')
+                  ELSE x END) AS g
+      FROM s WHERE len(f) = 6),
+p AS (SELECT file_name, g[1] AS patient_id, g[2] AS age_raw,
+             CASE WHEN regexp_full_match(g[2], '[+-]?[0-9]+') THEN TRY_CAST(g[2] AS INTEGER) END
+               AS age,
+             g[3] AS gender, g[4] AS diagnosis_code, g[5] AS diagnosis_description,
+             g[6] AS diagnosis_date,
+             CASE WHEN regexp_full_match(g[6], '\d{4}-\d{2}-\d{2}')
+                  THEN CAST(TRY_STRPTIME(g[6], '%Y-%m-%d') AS DATE) END AS diagnosis_day,
+             CAST(TRY_STRPTIME(regexp_extract(file_name, '(\d{8})', 1), '%Y%m%d') AS DATE)
+               AS drop_date
+      FROM u)
+"""
+
+_RATIO = """NULLIF(COUNT(*) FILTER (WHERE gender = 'F'), 0) AS F_Females,
+       NULLIF(COUNT(*) FILTER (WHERE gender = 'M'), 0) AS M_Males,
+       NULLIF(COUNT(*) FILTER (WHERE gender = 'M'), 0)::DOUBLE
+         / NULLIF(COUNT(*) FILTER (WHERE gender = 'F'), 0) AS Gender_Ratio"""
+
+GENDER_RATIO_SQL = PATIENT_ROWS_SQL + f"""
+SELECT diagnosis_code, diagnosis_description, {_RATIO}
+FROM p GROUP BY diagnosis_code, diagnosis_description
+"""
+
+DAILY_GENDER_RATIO_SQL = PATIENT_ROWS_SQL + f"""
+SELECT drop_date, diagnosis_code, diagnosis_description, {_RATIO}
+FROM p GROUP BY drop_date, diagnosis_code, diagnosis_description
+"""
+
+TOP_DIAGNOSES_SQL = PATIENT_ROWS_SQL + """
+, c AS (SELECT diagnosis_code, diagnosis_description, COUNT(*) AS n FROM p GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY n DESC, diagnosis_code ASC NULLS LAST,
+                                   diagnosis_description ASC NULLS LAST) AS Rank FROM c)
+SELECT Rank, diagnosis_code, diagnosis_description FROM r WHERE Rank <= 3
+"""
+
+AGE_DISTRIBUTION_SQL = PATIENT_ROWS_SQL + """
+, b AS (SELECT *, CASE WHEN age >= 30 AND age < 40 THEN '30-40'
+                       WHEN age >= 40 AND age < 50 THEN '41-50'
+                       WHEN age >= 50 AND age < 60 THEN '51-60'
+                       WHEN age >= 60 THEN '61+' END AS age_category FROM p)
+SELECT diagnosis_code, diagnosis_description, age_category, COUNT(*) AS patient_count,
+       diagnosis_code || '_' || age_category AS code_age_category
+FROM b GROUP BY diagnosis_code, diagnosis_description, age_category
+"""
+
+SENIOR_FLAG_SQL = PATIENT_ROWS_SQL + """
+SELECT patient_id, age, CASE WHEN age >= 60 THEN 'Y' ELSE 'N' END AS senior_citizen_flag FROM p
+"""
+
+NULL_PROFILE_SQL = PATIENT_ROWS_SQL + """
+SELECT COUNT(*) FILTER (WHERE patient_id IS NULL) AS patient_id_null_count,
+       COUNT(*) FILTER (WHERE age_raw IS NULL) AS age_null_count,
+       COUNT(*) FILTER (WHERE gender IS NULL) AS gender_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_code IS NULL) AS diagnosis_code_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_description IS NULL) AS diagnosis_description_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_date IS NULL) AS diagnosis_date_null_count
+FROM p
+"""
+
+TYPE_CHECK_SQL = PATIENT_ROWS_SQL + """
+SELECT COUNT(*) FILTER (WHERE age_raw IS NOT NULL AND age IS NULL) AS age_type_errors,
+       COUNT(*) FILTER (WHERE diagnosis_date IS NOT NULL AND diagnosis_day IS NULL)
+         AS diagnosis_date_type_errors
+FROM p
+"""
+
+DROP_PROFILE_SQL = PATIENT_ROWS_SQL + """
+SELECT drop_date, COUNT(*) AS patient_rows,
+       COUNT(*) FILTER (WHERE patient_id IS NULL) AS patient_id_null_count,
+       COUNT(*) FILTER (WHERE age_raw IS NULL) AS age_null_count,
+       COUNT(*) FILTER (WHERE gender IS NULL) AS gender_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_code IS NULL) AS diagnosis_code_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_description IS NULL) AS diagnosis_description_null_count,
+       COUNT(*) FILTER (WHERE diagnosis_date IS NULL) AS diagnosis_date_null_count,
+       COUNT(*) FILTER (WHERE age_raw IS NOT NULL AND age IS NULL) AS age_type_errors,
+       COUNT(*) FILTER (WHERE diagnosis_date IS NOT NULL AND diagnosis_day IS NULL)
+         AS diagnosis_date_type_errors
+FROM p GROUP BY drop_date
+"""

@@ -126,3 +126,67 @@ def tracking_quarantine(lines: DataFrame) -> DataFrame:
 
 def run_tracking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking_quarantine(landing_lines(spark, data_dir))
+
+
+# DuckDB statements of what the tracking reports return, over a view per
+# table (lines split as in the patient statements).
+_VALID_TRACKING = r"""
+WITH l AS (SELECT file_name, line_number, line, landed_at FROM landing_files
+           WHERE starts_with(file_name, 'tracking/') AND line_number > 1),
+s AS (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM l),
+u AS (SELECT *, list_transform(f, lambda x: CASE
+                  WHEN x = '' THEN NULL
+                  WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN NULLIF(replace(substring(x, 2, length(x) - 2), '""', '"'), '')
+                  ELSE x END) AS g
+      FROM s WHERE len(f) = 7),
+t AS (SELECT file_name, line_number, landed_at,
+             CASE WHEN regexp_full_match(g[1], '[+-]?[0-9]+') THEN TRY_CAST(g[1] AS INTEGER) END
+               AS order_num,
+             g[2] AS tracking_num,
+             CASE WHEN regexp_full_match(g[3], '\d{4}-\d{2}-\d{2}')
+                  THEN CAST(TRY_STRPTIME(g[3], '%Y-%m-%d') AS DATE) END AS pck_recieved_date,
+             CASE WHEN regexp_full_match(g[4], '\d{4}-\d{2}-\d{2}')
+                  THEN CAST(TRY_STRPTIME(g[4], '%Y-%m-%d') AS DATE) END AS package_deliver_date,
+             g[5] AS status, g[6] AS address,
+             CASE WHEN regexp_full_match(g[7], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                  THEN TRY_STRPTIME(g[7], '%Y-%m-%d %H:%M:%S') END AS last_update_timestamp,
+             g[3] AS raw_received, g[4] AS raw_delivered
+      FROM u),
+v AS (SELECT * FROM t
+      WHERE order_num IS NOT NULL AND tracking_num IS NOT NULL
+        AND last_update_timestamp IS NOT NULL
+        AND (raw_received IS NULL OR pck_recieved_date IS NOT NULL)
+        AND (raw_delivered IS NULL OR package_deliver_date IS NOT NULL))
+"""
+
+_TARGET = """order_num, tracking_num, pck_recieved_date, package_deliver_date, status, address,
+       last_update_timestamp"""
+
+DAILY_MERGE_SQL = _VALID_TRACKING + f"""
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY tracking_num ORDER BY landed_at DESC,
+                  file_name DESC, last_update_timestamp DESC, line_number DESC) AS rn FROM v)
+SELECT {_TARGET} FROM r WHERE rn = 1
+"""
+
+NEWER_ONLY_SQL = _VALID_TRACKING + f"""
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY tracking_num ORDER BY last_update_timestamp DESC,
+                  landed_at DESC, file_name DESC, line_number DESC) AS rn FROM v)
+SELECT {_TARGET} FROM r WHERE rn = 1
+"""
+
+STATUS_COUNTS_SQL = _VALID_TRACKING + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY tracking_num ORDER BY landed_at DESC,
+                  file_name DESC, last_update_timestamp DESC, line_number DESC) AS rn FROM v)
+SELECT status, COUNT(*) AS packages FROM r WHERE rn = 1 GROUP BY status
+"""
+
+MERGE_SIZES_SQL = _VALID_TRACKING + """
+, files AS (SELECT file_name, MIN(landed_at) AS landed_at FROM landing_files
+            WHERE starts_with(file_name, 'tracking/') GROUP BY file_name)
+SELECT f.file_name, f.landed_at,
+       (SELECT COUNT(DISTINCT v.tracking_num) FROM v
+        WHERE v.landed_at < f.landed_at
+           OR (v.landed_at = f.landed_at AND v.file_name <= f.file_name)) AS target_rows
+FROM files f
+"""
