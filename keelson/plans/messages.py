@@ -454,3 +454,13 @@ USER_PROFILE_TABLE_SQL = _PROFILES + """
 SELECT DISTINCT id, first_name, last_name, gender, address, post_code, email, username,
        registered_date, phone, picture FROM p
 """
+
+DEAD_LETTER_COUNTS_SQL = _ORDERS_AND_PAYMENTS + """
+, firsts AS (SELECT order_id, MIN(ts) AS first_ts FROM orders GROUP BY order_id)
+SELECT CAST(p.ts AS DATE) AS arrival_date, COUNT(*) AS payments,
+       COUNT(*) FILTER (WHERE f.first_ts <= p.ts) AS matched,
+       COUNT(*) FILTER (WHERE f.first_ts > p.ts) AS dead_order_later,
+       COUNT(*) FILTER (WHERE f.first_ts IS NULL) AS dead_no_order
+FROM pays p LEFT JOIN firsts f ON p.order_id = f.order_id
+GROUP BY 1
+"""
