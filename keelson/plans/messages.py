@@ -60,17 +60,13 @@ def ad_lifetime_totals(ads: DataFrame) -> DataFrame:
     return ads.groupBy("ad_id").agg(*_ad_totals())
 
 
-def ad_window_metrics_watermarked(ads: DataFrame, delay_seconds: int = 600,
-                                  trigger_seconds: int = 3, size: str = "1 minute",
-                                  slide: str = "30 seconds") -> DataFrame:
-    """Sliding-window metrics of a stream with an event-time watermark.
+def mark_late(ads: DataFrame, delay_seconds: int = 600, trigger_seconds: int = 3) -> DataFrame:
+    """Flag (``late``) the events a streaming watermark would drop.
 
     Replays the stream as it arrived: messages fall into micro-batches of
     ``trigger_seconds`` by broker time; the watermark of a batch is the
-    latest event time seen in earlier batches minus ``delay_seconds``; events
-    older than their batch's watermark are dropped as late.  This matches
-    what the streaming job (``withWatermark`` + update mode) keeps, without
-    holding unbounded state.
+    latest event time seen in earlier batches minus ``delay_seconds``; an
+    event older than its batch's watermark is late.
 
     The running maximum over batches is split like a running total: the
     maximum of all earlier days (a window over one row per day) and a
@@ -89,12 +85,34 @@ def ad_window_metrics_watermarked(ads: DataFrame, delay_seconds: int = 600,
             .select("_batch", F.greatest("_in_day", "_before").alias("_seen")))
     marks = seen.select("_batch", (F.col("_seen") - F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("_wm"))
-    on_time = (tagged.join(marks, "_batch", "left")
-               .where(F.col("_wm").isNull() | (F.col("event_time") >= F.col("_wm")))
-               .drop("_batch", "_day", "_wm"))
+    return (tagged.join(marks, "_batch", "left")
+            .withColumn("late", F.coalesce(F.col("event_time") < F.col("_wm"), F.lit(False)))
+            .drop("_batch", "_day", "_wm"))
+
+
+def ad_window_metrics_watermarked(ads: DataFrame, delay_seconds: int = 600,
+                                  trigger_seconds: int = 3, size: str = "1 minute",
+                                  slide: str = "30 seconds") -> DataFrame:
+    """Sliding-window metrics of a stream with an event-time watermark: the
+    windows that the streaming job (``withWatermark`` + update mode) keeps
+    when events older than the watermark are dropped (see :func:`mark_late`).
+    """
+    on_time = mark_late(ads, delay_seconds, trigger_seconds).where(~F.col("late")).drop("late")
     return ad_window_metrics(on_time, size, slide)
 
 
+def ad_late_events(ads: DataFrame, delay_seconds: int = 600, trigger_seconds: int = 3) -> DataFrame:
+    """Per ad and hour of event time: events, how many a watermark of
+    ``delay_seconds`` would drop as late, and the longest arrival delay
+    (broker time minus event time, in seconds) among those late events."""
+    flagged = mark_late(ads, delay_seconds, trigger_seconds)
+    return flagged.groupBy("ad_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("late").alias("late_events"),
+        F.max(F.when(F.col("late"), F.unix_seconds("ts") - F.unix_seconds("event_time")))
+         .alias("max_late_seconds"))
+
+
 def run_ad_window_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_window_metrics(ad_events(broker(spark, data_dir)))
 
@@ -111,6 +129,10 @@ def run_ad_window_metrics_watermarked(spark: SparkSession, data_dir: str) -> Dat
     return ad_window_metrics_watermarked(ad_events(broker(spark, data_dir)))
 
 
+def run_ad_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ad_late_events(ad_events(broker(spark, data_dir)))
+
+
 # ------------------------------------------------------------- call records
 
 def call_records(msgs: DataFrame) -> DataFrame:
