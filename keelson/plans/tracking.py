@@ -190,3 +190,34 @@ SELECT f.file_name, f.landed_at,
            OR (v.landed_at = f.landed_at AND v.file_name <= f.file_name)) AS target_rows
 FROM files f
 """
+
+QUARANTINE_SQL = r"""
+WITH l AS (SELECT file_name, line_number, line FROM landing_files
+           WHERE starts_with(file_name, 'tracking/') AND line_number > 1),
+s AS (SELECT *, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM l),
+u AS (SELECT *, len(f) AS n, list_transform(f, lambda x: CASE
+                  WHEN x = '' THEN NULL
+                  WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                    THEN NULLIF(replace(substring(x, 2, length(x) - 2), '""', '"'), '')
+                  ELSE x END) AS g
+      FROM s),
+r AS (SELECT file_name, line_number, line, list_filter([
+        CASE WHEN n <> 7 THEN 'field_count' END,
+        CASE WHEN n = 7 AND NOT COALESCE(regexp_full_match(g[1], '[+-]?[0-9]+')
+                                         AND TRY_CAST(g[1] AS INTEGER) IS NOT NULL, FALSE)
+             THEN 'order_num' END,
+        CASE WHEN n = 7 AND g[2] IS NULL THEN 'tracking_num' END,
+        CASE WHEN n = 7 AND NOT COALESCE(regexp_full_match(g[7], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                                         AND TRY_STRPTIME(g[7], '%Y-%m-%d %H:%M:%S') IS NOT NULL, FALSE)
+             THEN 'last_update_timestamp' END,
+        CASE WHEN n = 7 AND g[3] IS NOT NULL
+                  AND NOT COALESCE(regexp_full_match(g[3], '\d{4}-\d{2}-\d{2}')
+                                   AND TRY_STRPTIME(g[3], '%Y-%m-%d') IS NOT NULL, FALSE)
+             THEN 'pck_recieved_date' END,
+        CASE WHEN n = 7 AND g[4] IS NOT NULL
+                  AND NOT COALESCE(regexp_full_match(g[4], '\d{4}-\d{2}-\d{2}')
+                                   AND TRY_STRPTIME(g[4], '%Y-%m-%d') IS NOT NULL, FALSE)
+             THEN 'package_deliver_date' END], lambda x: x IS NOT NULL) AS reasons
+      FROM u)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
