@@ -114,7 +114,7 @@ def patient_reports(spark: SparkSession, landing: str, work: str, fmt: str = "li
     def process(batch: DataFrame, batch_id: int) -> None:
         p = patient_rows(batch).withColumn("drop_date", batch_date()).persist()
         for name, df in _per_drop_reports(p).items():
-            (df.repartition("drop_date").write.mode("overwrite")
+            (df.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("drop_date").parquet(f"{reports}/{name}"))
         p.unpersist()
