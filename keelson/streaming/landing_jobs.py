@@ -102,17 +102,30 @@ def patient_reports(spark: SparkSession, landing: str, work: str, fmt: str = "li
                     trigger: str | None = None) -> DataFrame:
     """Profile each patient drop and fully refresh its reports.
 
-    A drop is every file carrying the same date in its name.  Each report is
-    a table partitioned by ``drop_date``; a batch overwrites exactly the
-    partitions of the drops it read (dynamic partition overwrite), so each
-    drop is reported on its own rows and a replay replaces, never adds.
-    Returns the gender-ratio report of all drops.
+    A drop is every file carrying the same date in its name, and its files
+    may arrive in different micro-batches.  Each batch stores its parsed rows
+    under ``<work>/patients/drop_date=<d>/batch=<id>`` (overwritten on retry),
+    then recomputes the reports of the drops it touched from all stored rows
+    of those drops (only their partitions are read).  Each report is a table
+    partitioned by ``drop_date``; a batch overwrites exactly the partitions
+    of the drops it touched (dynamic partition overwrite), so each drop is
+    reported on its own rows and a replay replaces, never adds.  Returns the
+    gender-ratio report of all drops.
     """
     prepare(spark)
     reports = f"{work}/reports"
+    stored = f"{work}/patients"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        p = patient_rows(batch).withColumn("drop_date", batch_date()).persist()
+        rows = (patient_rows(batch).withColumn("drop_date", batch_date())
+                .withColumn("batch", F.lit(batch_id)))
+        (rows.drop("line").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("drop_date", "batch").parquet(stored))
+        touched = [r[0] for r in spark.read.parquet(stored).where(F.col("batch") == batch_id)
+                   .select("drop_date").distinct().collect()]
+        if not touched:
+            return
+        p = spark.read.parquet(stored).where(F.col("drop_date").isin(touched)).persist()
         for name, df in _per_drop_reports(p).items():
             (df.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")

@@ -235,3 +235,37 @@ def test_csv_landing_folder(spark):
     loaded = landing_jobs.tracking_load(spark, f"{work}/landing/*", work, fmt="csv", max_files=2)
     want = {r["tracking_num"] for r in tracking.tracking_final(lines).collect()}
     assert {r["tracking_num"] for r in loaded.collect()} == want == {"TRK1", "TRK2", "TRK5"}
+
+
+def test_patient_reports_cover_late_files_of_a_drop(spark):
+    from keelson.plans import health
+    work = scratch()
+    header = "patient_id,age,gender,diagnosis_code,diagnosis_description,diagnosis_date"
+
+    def drop_file(day, sender, lines, hour):
+        name = f"health/health_data_202308{day:02d}_{sender}.csv"
+        landed = dt.datetime(2023, 8, day, hour, 0, 0)
+        return [(name, i + 1, line, landed) for i, line in enumerate([header, *lines])]
+
+    # Made-up patient drops for the test; the second sender of day 1 lands late.
+    first = [drop_file(1, "s000", ["P1,40,F,K567,\"Kidney Disease, Chronic\",2023-08-01",
+                                   "P2,,M,K567,\"Kidney Disease, Chronic\",2023-08-01"], 20),
+             drop_file(2, "s000", ["P3,61,f,D123,Diabetes,2023-08-02"], 20)]
+    late = [drop_file(1, "s001", ["P4,70,M,K567,\"Kidney Disease, Chronic\",2023-08-01",
+                                  "P5,forty,F,D123,Diabetes,2023-13-01"], 23)]
+    write_drops(spark, f"{work}/landing", first)
+    landing_jobs.patient_reports(spark, f"{work}/landing", work, max_files=1)
+    write_drops(spark, f"{work}/landing", late)
+    got = landing_jobs.patient_reports(spark, f"{work}/landing", work, max_files=1)
+    again = landing_jobs.patient_reports(spark, f"{work}/landing", work, max_files=1)
+
+    lines = spark.createDataFrame([r for d in first + late for r in d], LINE_SCHEMA)
+    p = health.patient_rows(lines).withColumn(
+        "drop_date", F.try_to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd"))
+    want = {tuple(r) for r in health.health_gender_ratio(p, ["drop_date"]).collect()}
+    assert {tuple(r) for r in got.collect()} == want == {tuple(r) for r in again.collect()}
+    day1 = {r["diagnosis_code"]: (r["F_Females"], r["M_Males"]) for r in got.collect()
+            if r["drop_date"] == dt.date(2023, 8, 1)}
+    assert day1 == {"K567": (1, 2), "D123": (1, None)}
+    flags = spark.read.parquet(f"{work}/reports/senior_flag")
+    assert flags.count() == 5
