@@ -486,3 +486,23 @@ SELECT CAST(p.ts AS DATE) AS arrival_date, COUNT(*) AS payments,
 FROM pays p LEFT JOIN firsts f ON p.order_id = f.order_id
 GROUP BY 1
 """
+
+AD_LATE_EVENTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'ad_events'),
+o AS (SELECT ts, "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
+e AS (SELECT ts, json_extract_string(v, '$.ad_id') AS ad_id,
+             TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS event_time
+      FROM o),
+b AS (SELECT *, floor(floor(epoch(ts)) / 3) AS batch FROM e
+      WHERE ad_id IS NOT NULL AND event_time IS NOT NULL),
+pb AS (SELECT batch, MAX(event_time) AS mx FROM b GROUP BY batch),
+wm AS (SELECT batch, MAX(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING
+                                   AND 1 PRECEDING) - INTERVAL 600 SECOND AS mark FROM pb),
+f AS (SELECT b.*, COALESCE(b.event_time < wm.mark, FALSE) AS late
+      FROM b JOIN wm ON b.batch = wm.batch)
+SELECT ad_id, date_trunc('hour', event_time) AS event_hour, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE late) AS late_events,
+       MAX(CASE WHEN late THEN floor(epoch(ts)) - floor(epoch(event_time)) END) AS max_late_seconds
+FROM f GROUP BY 1, 2
+"""
