@@ -63,7 +63,7 @@ def _word_ids(path: str, word: str) -> list[int]:
 
 @lru_cache(maxsize=2)
 def _cache(path: str) -> WordCache:
-    return WordCache(spaced_words, lambda words: [_word_ids(path, w) for w in words])
+    return WordCache(spaced_words, lambda words: [_word_ids(path, w) for w in words], limit=250_000)
 
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
