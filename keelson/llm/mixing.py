@@ -32,7 +32,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 LONG_DOCUMENT = 1000  # words at which the pull is half-way from 1 to 2
-GROUP_ROWS = 200_000
+GROUP_ROWS = 4_000
 TOLERANCE = 1e-7
 
 
