@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field, with embedded quotes doubled ("").
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A double-quoted CSV field; one with doubled quotes inside is several in a row.
+# A character class repeats without recursion, so fields of any length match.
+_QUOTED_FIELD = r'"[^"]*"'
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -91,8 +92,8 @@ def ratio_percent_half_up(num, den, places: int = 2, precision: int = 5) -> Colu
     scale = 10 ** places
     n = _col(num).cast("decimal(38,0)") * F.lit(100 * scale)
     d = _col(den).cast("decimal(38,0)")
-    q = F.try_divide(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
-    units = F.floor(q) * F.signum(n) * F.signum(d)
+    whole = F.call_function("div", F.abs(n) * 2 + F.abs(d), F.nullif(F.abs(d) * 2, F.lit(0)))
+    units = whole * F.signum(n) * F.signum(d)
     return F.when(d != 0, (units.cast("decimal(38,0)") / F.lit(scale))
                   .try_cast(f"decimal({precision},{places})"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,7 +69,9 @@ PRODUCT_MESSAGE = T.StructType([
 def read_mark(spark: SparkSession, work: str):
     try:
         row = spark.read.schema(MARK_SCHEMA).json(f"{work}/mark").first()
-    except Exception:
+    except AnalysisException as error:  # no mark yet; any other failure stops the run
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         row = None
     return DEFAULT_MARK if row is None or row["mark"] is None else row["mark"]
 

@@ -86,9 +86,9 @@ def medals_first_by_type(m: DataFrame, team: str = "India") -> DataFrame:
 
 def medals_both_seasons(m: DataFrame) -> DataFrame:
     """Athletes with at least one Summer and one Winter gold row."""
-    c = m.groupBy("id", "name").agg(
-        F.count_if((F.col("medal") == GOLD) & (F.col("season") == "Summer")).alias("summer_gold_count"),
-        F.count_if((F.col("medal") == GOLD) & (F.col("season") == "Winter")).alias("winter_gold_count"))
+    c = m.where(F.col("medal") == GOLD).groupBy("id", "name").agg(
+        F.count_if(F.col("season") == "Summer").alias("summer_gold_count"),
+        F.count_if(F.col("season") == "Winter").alias("winter_gold_count"))
     return c.where((F.col("summer_gold_count") >= 1) & (F.col("winter_gold_count") >= 1)).select(
         F.col("id").alias("player_id"), F.col("name").alias("player_name"),
         "summer_gold_count", "winter_gold_count")
@@ -96,7 +96,8 @@ def medals_both_seasons(m: DataFrame) -> DataFrame:
 
 def medals_full_set(m: DataFrame) -> DataFrame:
     """Athletes with gold, silver and bronze in one games year and season."""
-    c = _medal_counts(m, ["id", "name", "year", "season"])
+    won = m.where(F.col("medal").isin("Gold", "Silver", "Bronze"))
+    c = _medal_counts(won, ["id", "name", "year", "season"])
     return c.where((F.col("gold_medal_count") >= 1) & (F.col("silver_medal_count") >= 1)
                    & (F.col("bronze_medal_count") >= 1)).select(
         F.col("id").alias("player_id"), F.col("name").alias("player_name"),

@@ -119,10 +119,13 @@ def music_top_artist_spend(customers: DataFrame, invoices: DataFrame, lines: Dat
                              F.col("artist_id").asc_nulls_last()).limit(1)
     best_tracks = (tracks.select("track_id", "artist_id", "artist_name")
                    .join(F.broadcast(best.select("artist_id")), "artist_id"))
-    per_invoice = (l.join(best_tracks, "track_id")
-                   .groupBy("invoice_id", "artist_name").agg(F.sum("v").alias("v")))
+    # Some tracks spell the artist differently or leave the name out.
+    name = best_tracks.agg(F.min("artist_name").alias("artist_name"))
+    per_invoice = (l.join(best_tracks.select("track_id"), "track_id")
+                   .groupBy("invoice_id").agg(F.sum("v").alias("v")))
     per_customer = (per_invoice.join(invoices.select("invoice_id", "customer_id"), "invoice_id")
-                    .groupBy("customer_id", "artist_name").agg(F.sum("v").alias("amount_spent")))
+                    .groupBy("customer_id").agg(F.sum("v").alias("amount_spent"))
+                    .crossJoin(F.broadcast(name)))
     return per_customer.join(customers.select("customer_id", "first_name", "last_name"),
                              "customer_id").select(
         "customer_id", "first_name", "last_name", "artist_name",
@@ -294,14 +297,15 @@ WITH best AS (SELECT t.artist_id FROM music_invoice_lines l
               JOIN music_tracks t ON l.track_id = t.track_id
               GROUP BY t.artist_id
               ORDER BY SUM(l.unit_price * l.quantity) DESC, t.artist_id LIMIT 1)
-SELECT c.customer_id, c.first_name, c.last_name, t.artist_name,
+SELECT c.customer_id, c.first_name, c.last_name,
+       (SELECT MIN(n.artist_name) FROM music_tracks n JOIN best ON n.artist_id = best.artist_id) AS artist_name,
        SUM(l.unit_price * l.quantity) AS amount_spent
 FROM music_invoice_lines l
 JOIN music_tracks t ON l.track_id = t.track_id
 JOIN best b ON t.artist_id = b.artist_id
 JOIN music_invoices i ON i.invoice_id = l.invoice_id
 JOIN music_customers c ON c.customer_id = i.customer_id
-GROUP BY 1, 2, 3, 4
+GROUP BY 1, 2, 3
 """
 
 _GENRE_PURCHASES = """

@@ -7,7 +7,7 @@ deleted.  Because a later run always replaces a key, the table after all
 runs is simply, per key, the greatest row by
 ``(landed_at, file_name, last_update_timestamp, line_number)``; that is one
 partial aggregate (``max_by``), with no sequential replay and no per-key sort.
-The streaming loader in :mod:`keelson.streaming.tracking` maintains the same
+The streaming loader in :mod:`keelson.streaming.landing_jobs` maintains the same
 table file by file.
 """
 

@@ -88,13 +88,19 @@ def json_text_fields(value: Column | str, fields: list[str]) -> Column:
     """Parse a JSON object into a struct with every field as text."""
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, schema, {"mode": "PERMISSIVE"})
+    return F.when(_is_one_value(v), F.from_json(v, schema, {"mode": "PERMISSIVE"}))
+
+
+def _is_one_value(value: Column) -> Column:
+    """True when the text is one JSON value with nothing after it, which Spark's
+    parsers would ignore."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
 
 
 def is_json_object(value: Column | str) -> Column:
     """True when the text is one valid JSON object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
+    return _is_one_value(v) & F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False))
 
 
 def parse_ads(msgs: DataFrame) -> DataFrame:
