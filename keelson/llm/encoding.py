@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.llm.staging import prepare
 from keelson.llm.word_cache import WordCache, in_slices, spaced_words
-from keelson.session import prepare
 from keelson.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"

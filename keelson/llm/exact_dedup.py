@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.rows import keep_rows
-from keelson.llm.staging import staged
-from keelson.session import prepare
+from keelson.llm.staging import prepare, staged
 from keelson.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"

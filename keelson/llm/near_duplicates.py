@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 
 from keelson.llm.components import components
 from keelson.llm.rows import keep_rows
-from keelson.llm.staging import staged
+from keelson.llm.staging import prepare, staged
 from keelson.llm.words import hashed_words, mix, shingles
-from keelson.session import prepare
 from keelson.sources.tables import read_table
 
 BAND = 1.4  # sizes up to this factor apart are dealt into equally many parts

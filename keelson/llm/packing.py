@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from tokenizers import Tokenizer
 
+from keelson.llm.staging import prepare
 from keelson.llm.word_cache import WordCache, bare_words, in_slices
-from keelson.session import new_work_dir, prepare
+from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"

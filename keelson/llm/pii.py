@@ -22,8 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.staging import staged
-from keelson.session import prepare
+from keelson.llm.staging import prepare, staged
 from keelson.sources.tables import read_table
 
 LOCAL = "[A-Za-z0-9._%+-]"

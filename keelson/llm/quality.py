@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.labelled import held_out, logistic_fit, with_label
-from keelson.llm.staging import staged
+from keelson.llm.staging import prepare, staged
 from keelson.llm.words import hashed_words
-from keelson.session import prepare
 from keelson.sources.tables import read_table
 
 TRAINING_ROWS = 20_000

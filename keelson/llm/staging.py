@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared folder.
+"""Session settings for corpora, and intermediate tables in the shared folder.
 
 A staged table is computed once, survives the loss of an executor and cuts the
 plan of whatever reads it.
@@ -6,13 +6,22 @@ plan of whatever reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from keelson.session import new_work_dir
+from keelson import session
+
+BATCH_ROWS = 1000
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back."""
-    path = f"{new_work_dir(df.sparkSession, name)}/rows"
+    path = f"{session.new_work_dir(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """The package's session settings, and smaller batches for Python: texts are
+    long, and a worker holds a few batches at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return session.prepare(spark)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from keelson.session import prepare
+from keelson.llm.staging import prepare
 from keelson.sources.tables import read_table
 
 SCALE = 64

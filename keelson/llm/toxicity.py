@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.labelled import held_out, logistic_fit, with_label
 from keelson.llm.words import byte_classes, hashed_words
-from keelson.session import prepare
+from keelson.llm.staging import prepare
 from keelson.sources.tables import read_table
 
 SLOTS = 1 << 20
