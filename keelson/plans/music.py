@@ -120,12 +120,12 @@ def music_top_artist_spend(customers: DataFrame, invoices: DataFrame, lines: Dat
     best_tracks = (tracks.select("track_id", "artist_id", "artist_name")
                    .join(F.broadcast(best.select("artist_id")), "artist_id"))
     # Some tracks spell the artist differently or leave the name out.
-    name = best_tracks.agg(F.min("artist_name").alias("artist_name"))
-    per_invoice = (l.join(best_tracks.select("track_id"), "track_id")
-                   .groupBy("invoice_id").agg(F.sum("v").alias("v")))
+    names = best_tracks.groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"))
+    per_invoice = (l.join(best_tracks.select("track_id", "artist_id"), "track_id")
+                   .groupBy("invoice_id", "artist_id").agg(F.sum("v").alias("v")))
     per_customer = (per_invoice.join(invoices.select("invoice_id", "customer_id"), "invoice_id")
-                    .groupBy("customer_id").agg(F.sum("v").alias("amount_spent"))
-                    .crossJoin(F.broadcast(name)))
+                    .groupBy("customer_id", "artist_id").agg(F.sum("v").alias("amount_spent"))
+                    .join(names, "artist_id"))
     return per_customer.join(customers.select("customer_id", "first_name", "last_name"),
                              "customer_id").select(
         "customer_id", "first_name", "last_name", "artist_name",
