@@ -11,8 +11,8 @@ happen to be batched:
 * a payment with no order of its id arriving before it is dead-lettered,
   unchanged.
 
-Everything is an aggregate per ``order_id`` plus one equi-join on it; arrival
-keys are compared as structs ``(ts, topic rank, partition, offset)`` with
+The fact is one aggregate per ``order_id``; dead letters take an equi-join on
+it.  Arrival keys are compared as structs ``(ts, topic rank, partition, offset)`` with
 orders ranked before payments on equal ``ts``.
 """
 
@@ -45,28 +45,54 @@ def order_bounds(orders: DataFrame) -> DataFrame:
     return o.groupBy("order_id").agg(F.min("_k").alias("_first"), F.max("_k").alias("_last"))
 
 
+def order_states(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order id that has a message: its last order with the arrival
+    of its first and last order, and its last payment with that arrival.
+
+    States of several sets of messages merge with :func:`merge_states`.
+    """
+    order = F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"])
+    o = orders.select("order_id", order.alias("order"), arrival(ORDER_RANK).alias("first"),
+                      arrival(ORDER_RANK).alias("last"))
+    p = payments.select("order_id", F.struct(*PAYMENT_COLUMNS).alias("payment"),
+                        arrival(PAYMENT_RANK).alias("paid"))
+    return merge_states(o.unionByName(p, allowMissingColumns=True))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """States of the same order id as one, whatever order they came in."""
+    return states.groupBy("order_id").agg(
+        F.max_by("order", "last").alias("order"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.max_by("payment", "paid").alias("payment"),
+        F.max("paid").alias("paid"))
+
+
+def fact_of_states(states: DataFrame, keep_payment: bool = False) -> DataFrame:
+    """The 13-column order fact.  If any payment qualifies, the last one does."""
+    qualifies = F.col("paid") > F.col("first" if keep_payment else "last")
+    return states.where(F.col("last").isNotNull()).select(
+        "order_id", *[F.col(f"order.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"],
+        *[F.when(qualifies, F.col(f"payment.{c}")).alias(c) for c in PAYMENT_COLUMNS])
+
+
 def order_payment_fact(orders: DataFrame, payments: DataFrame, keep_payment: bool = False) -> DataFrame:
     """The 13-column order fact: last order plus its qualifying payment."""
-    state = order_latest_state(orders)
-    bounds = order_bounds(orders)
-    after = "_first" if keep_payment else "_last"
-    p = payments.select("order_id", *PAYMENT_COLUMNS, arrival(PAYMENT_RANK).alias("_k"))
-    paid = (p.join(bounds.select("order_id", F.col(after).alias("_after")), "order_id")
-            .where(F.col("_k") > F.col("_after"))
-            .groupBy("order_id")
-            .agg(F.max_by(F.struct(*PAYMENT_COLUMNS), "_k").alias("_p")))
-    return state.join(paid, "order_id", "left").select(
-        *ORDER_COLUMNS, *[F.col(f"_p.{c}").alias(c) for c in PAYMENT_COLUMNS])
+    return fact_of_states(order_states(orders, payments), keep_payment)
+
+
+def without_earlier_order(payments: DataFrame, states: DataFrame) -> DataFrame:
+    """Payments that came before the first order of their id in ``states``, or
+    whose id has none."""
+    first = states.select("order_id", "first")
+    early = F.col("first").isNull() | (arrival(PAYMENT_RANK) < F.col("first"))
+    return payments.join(first, "order_id", "left").where(early).select(
+        "order_id", "partition", "offset", "ts", "value")
 
 
 def payment_dead_letters(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments with no order of the same id arriving before them, unchanged."""
-    bounds = order_bounds(orders).select("order_id", "_first")
-    p = payments.select("order_id", "partition", "offset", "ts", "value",
-                        arrival(PAYMENT_RANK).alias("_k"))
-    joined = p.join(bounds, "order_id", "left")
-    return joined.where(F.col("_first").isNull() | (F.col("_k") < F.col("_first"))).select(
-        "partition", "offset", "ts", "value")
+    firsts = order_bounds(orders).select("order_id", F.col("_first").alias("first"))
+    return without_earlier_order(payments, firsts).drop("order_id")
 
 
 def dead_letter_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ PRODUCT_MESSAGE = T.StructType([
 
 def read_mark(spark: SparkSession, work: str):
     try:
-        row = spark.read.schema(MARK_SCHEMA).json(f"{work}/mark").first()
+        row = spark.read.schema(MARK_SCHEMA).json(f"{work}/mark").agg(F.max("mark").alias("mark")).first()
     except AnalysisException as error:  # no mark yet; any other failure stops the run
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -112,7 +112,7 @@ def product_change_feed(spark: SparkSession, source: DataFrame, work: str,
     nxt = extracted.agg(F.max("last_updated").alias("m")).first()["m"]
     extracted.unpersist()
     if nxt is not None:
-        spark.createDataFrame([(nxt,)], MARK_SCHEMA).write.mode("overwrite").json(f"{work}/mark")
+        spark.createDataFrame([(nxt,)], MARK_SCHEMA).write.mode("append").json(f"{work}/mark")
     schema = "id BIGINT, name STRING, category STRING, price DOUBLE, last_updated TIMESTAMP"
     if not written:
         return spark.createDataFrame([], schema)

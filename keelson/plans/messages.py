@@ -10,7 +10,7 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import last_four
@@ -20,12 +20,12 @@ from keelson.sources.messages import (
     CALL_COLUMNS, CALL_FIELDS, PROFILE_COLUMNS, parse_ads, parse_calls, parse_orders,
     parse_payments, parse_profiles, quarantine, topic_messages,
 )
-from keelson.sources.tables import read_table, spread
+from keelson.sources.tables import read_table
 
 
 def broker(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return spread(read_table(spark, data_dir, "broker_messages"))
+    return read_table(spark, data_dir, "broker_messages")
 
 
 # ---------------------------------------------------------------- ad events
@@ -60,57 +60,15 @@ def ad_lifetime_totals(ads: DataFrame) -> DataFrame:
     return ads.groupBy("ad_id").agg(*_ad_totals())
 
 
-def mark_late(ads: DataFrame, delay_seconds: int = 600, trigger_seconds: int = 3) -> DataFrame:
-    """Flag (``late``) the events a streaming watermark would drop.
-
-    Replays the stream as it arrived: messages fall into micro-batches of
-    ``trigger_seconds`` by broker time; the watermark of a batch is the
-    latest event time seen in earlier batches minus ``delay_seconds``; an
-    event older than its batch's watermark is late.
-
-    The running maximum over batches is split like a running total: the
-    maximum of all earlier days (a window over one row per day) and a
-    running maximum within the day (a window partitioned by day), so no
-    single task orders the whole history.
-    """
-    batch = F.floor(F.unix_seconds("ts") / F.lit(trigger_seconds))
-    tagged = ads.withColumn("_batch", batch).withColumn("_day", F.to_date("ts"))
-    per_batch = tagged.groupBy("_day", "_batch").agg(F.max("event_time").alias("_max"))
-    per_day = per_batch.groupBy("_day").agg(F.max("_max").alias("_day_max"))
-    before_day = per_day.select("_day", F.max("_day_max").over(
-        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    in_day = Window.partitionBy("_day").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
-    seen = (per_batch.withColumn("_in_day", F.max("_max").over(in_day))
-            .join(before_day, "_day")
-            .select("_batch", F.greatest("_in_day", "_before").alias("_seen")))
-    marks = seen.select("_batch", (F.col("_seen") - F.make_dt_interval(
-        F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))).alias("_wm"))
-    return (tagged.join(marks, "_batch", "left")
-            .withColumn("late", F.coalesce(F.col("event_time") < F.col("_wm"), F.lit(False)))
-            .drop("_batch", "_day", "_wm"))
-
-
-def ad_window_metrics_watermarked(ads: DataFrame, delay_seconds: int = 600,
-                                  trigger_seconds: int = 3, size: str = "1 minute",
-                                  slide: str = "30 seconds") -> DataFrame:
-    """Sliding-window metrics of a stream with an event-time watermark: the
-    windows that the streaming job (``withWatermark`` + update mode) keeps
-    when events older than the watermark are dropped (see :func:`mark_late`).
-    """
-    on_time = mark_late(ads, delay_seconds, trigger_seconds).where(~F.col("late")).drop("late")
-    return ad_window_metrics(on_time, size, slide)
-
-
-def ad_late_events(ads: DataFrame, delay_seconds: int = 600, trigger_seconds: int = 3) -> DataFrame:
-    """Per ad and hour of event time: events, how many a watermark of
-    ``delay_seconds`` would drop as late, and the longest arrival delay
-    (broker time minus event time, in seconds) among those late events."""
-    flagged = mark_late(ads, delay_seconds, trigger_seconds)
-    return flagged.groupBy("ad_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("late").alias("late_events"),
-        F.max(F.when(F.col("late"), F.unix_seconds("ts") - F.unix_seconds("event_time")))
-         .alias("max_late_seconds"))
+def ad_late_events(ads: DataFrame, late_seconds: int = 600) -> DataFrame:
+    """Per ad and hour of event time: events, those that arrived more than
+    ``late_seconds`` after they happened, and the longest delay in seconds among
+    these.  It tells how long a watermark has to wait."""
+    delay = F.unix_seconds("ts") - F.unix_seconds("event_time")
+    late = delay > late_seconds
+    return ads.groupBy("ad_id", F.date_trunc("hour", "event_time").alias("event_hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late_events"),
+        F.max(F.when(late, delay)).alias("max_late_seconds"))
 
 
 def run_ad_window_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +83,6 @@ def run_ad_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_lifetime_totals(ad_events(broker(spark, data_dir)))
 
 
-def run_ad_window_metrics_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_window_metrics_watermarked(ad_events(broker(spark, data_dir)))
-
-
 def run_ad_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_late_events(ad_events(broker(spark, data_dir)))
 
@@ -494,15 +448,10 @@ o AS (SELECT ts, "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
 e AS (SELECT ts, json_extract_string(v, '$.ad_id') AS ad_id,
              TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AS event_time
       FROM o),
-b AS (SELECT *, floor(floor(epoch(ts)) / 3) AS batch FROM e
-      WHERE ad_id IS NOT NULL AND event_time IS NOT NULL),
-pb AS (SELECT batch, MAX(event_time) AS mx FROM b GROUP BY batch),
-wm AS (SELECT batch, MAX(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING
-                                   AND 1 PRECEDING) - INTERVAL 600 SECOND AS mark FROM pb),
-f AS (SELECT b.*, COALESCE(b.event_time < wm.mark, FALSE) AS late
-      FROM b JOIN wm ON b.batch = wm.batch)
+d AS (SELECT *, floor(epoch(ts)) - floor(epoch(event_time)) AS delay FROM e
+      WHERE ad_id IS NOT NULL AND event_time IS NOT NULL)
 SELECT ad_id, date_trunc('hour', event_time) AS event_hour, COUNT(*) AS events,
-       COUNT(*) FILTER (WHERE late) AS late_events,
-       MAX(CASE WHEN late THEN floor(epoch(ts)) - floor(epoch(event_time)) END) AS max_late_seconds
-FROM f GROUP BY 1, 2
+       COUNT(*) FILTER (WHERE delay > 600) AS late_events,
+       MAX(delay) FILTER (WHERE delay > 600) AS max_late_seconds
+FROM d GROUP BY 1, 2
 """

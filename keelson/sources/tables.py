@@ -30,24 +30,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return utc_timestamps(spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give per-row parsing work at least one task per core.
-
-    A small table stored as one Parquet row group scans as a single task;
-    CSV and JSON parsing of its rows is CPU-bound, so it is redistributed
-    round-robin when there are fewer scan partitions than cores.  Large
-    inputs already split into many partitions and are left untouched (no
-    shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() >= cores:
-            return df
-    except Exception:
-        return df
-    return df.repartition(cores)
-
-
 def read_path(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a catalog table by name, or a table stored at a path."""
     if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):

@@ -26,7 +26,7 @@ from keelson.functions import text_to_date
 from keelson.session import prepare
 from keelson.sources.landing import HEALTH_FIELDS, patient_rows, subscription_rows, tracking_rows
 from keelson.streaming.common import batch_date, line_stream, register, run_stream
-from keelson.streaming.tables import VersionedTable, append_batch, read_appended
+from keelson.streaming.tables import KeyedTable, append_batch, key_part, read_appended
 
 RUN_COLUMNS = ["landed_at", "file_name", "line_number"]
 
@@ -45,7 +45,7 @@ def tracking_load(spark: SparkSession, landing: str, work: str, fmt: str = "line
     """
     prepare(spark)
     stage_path = f"{work}/stage"
-    target = VersionedTable(spark, f"{work}/target")
+    target = KeyedTable(spark, f"{work}/target", key_part("tracking_num"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = tracking_rows(batch.where(F.col("file_name").startswith("tracking/"))).persist()
@@ -55,12 +55,9 @@ def tracking_load(spark: SparkSession, landing: str, work: str, fmt: str = "line
             .write.mode("overwrite").parquet(stage_path)
         rows.unpersist()
         stage = spark.read.parquet(stage_path)
-        previous = target.previous(batch_id)
-        combined = stage if previous is None else previous.unionByName(stage)
-        target.commit(latest_per_key(combined, ["tracking_num"], [*RUN_ORDER]), batch_id)
+        target.merge(stage, batch_id, lambda rows: latest_per_key(rows, ["tracking_num"], RUN_ORDER))
         register(spark, db, "tracking_stage", stage_path, f"{work}/warehouse")
-        register(spark, db, "tracking_target", f"{target.path}/data/v={batch_id}",
-                 f"{work}/warehouse")
+        target.register(db, "tracking_target", f"{work}/warehouse")
 
     stream = line_stream(spark, landing, fmt, max_files, archive_dir)
     run_stream(stream, process, f"{work}/checkpoint", trigger, "tracking_load")

@@ -121,31 +121,6 @@ def test_ad_metrics(spark, data_dir):
             close(got[k], totals(es))
 
 
-def test_watermarked_metrics_replay_micro_batches(spark, data_dir):
-    ev = ad_events(data_dir)
-    batch_max = defaultdict(lambda: None)
-    for e in ev:
-        b = int(e["arrival"].replace(tzinfo=dt.timezone.utc).timestamp() // 3)
-        e["batch"] = b
-        batch_max[b] = e["ts"] if batch_max[b] is None else max(batch_max[b], e["ts"])
-    mark, seen = {}, None
-    for b in sorted(batch_max):
-        mark[b] = None if seen is None else seen - dt.timedelta(minutes=10)
-        seen = batch_max[b] if seen is None else max(seen, batch_max[b])
-    slide = defaultdict(list)
-    for e in ev:
-        if mark[e["batch"]] is not None and e["ts"] < mark[e["batch"]]:
-            continue
-        half = e["ts"].replace(second=30 if e["ts"].second >= 30 else 0, microsecond=0)
-        for start in (half, half - dt.timedelta(seconds=30)):
-            slide[(e["ad"], start)].append(e)
-    rows = m.run_ad_window_metrics_watermarked(spark, data_dir).collect()
-    got = {(r[0], r[1].replace(tzinfo=None)): tuple(r[3:]) for r in rows}
-    assert got.keys() == slide.keys()
-    for k, es in slide.items():
-        close(got[k], totals(es))
-
-
 def calls(data_dir):
     out = []
     for r in unique_messages(data_dir, "call_records"):
@@ -359,28 +334,3 @@ def test_invariants(spark, data_dir):
         F.sum("total_clicks"), F.sum("total_views")).first()
     assert tuple(sliding) == (2 * life[0], 2 * life[1])
     assert tuple(tumbling) == tuple(life)
-
-
-def test_late_events_per_ad_and_hour(spark, data_dir):
-    ev = ad_events(data_dir)
-    batch_max = defaultdict(lambda: None)
-    for e in ev:
-        e["arr"] = e["arrival"].replace(tzinfo=dt.timezone.utc)
-        b = int(e["arr"].timestamp() // 3)
-        e["batch"] = b
-        batch_max[b] = e["ts"] if batch_max[b] is None else max(batch_max[b], e["ts"])
-    mark, seen = {}, None
-    for b in sorted(batch_max):
-        mark[b] = None if seen is None else seen - dt.timedelta(minutes=10)
-        seen = batch_max[b] if seen is None else max(seen, batch_max[b])
-    want = defaultdict(lambda: [0, 0, None])
-    for e in ev:
-        k = (e["ad"], e["ts"].replace(minute=0, second=0, microsecond=0))
-        want[k][0] += 1
-        if mark[e["batch"]] is not None and e["ts"] < mark[e["batch"]]:
-            want[k][1] += 1
-            delay = int(e["arr"].timestamp()) - int(e["ts"].replace(tzinfo=dt.timezone.utc).timestamp())
-            want[k][2] = delay if want[k][2] is None else max(want[k][2], delay)
-    got = {(r[0], r[1].replace(tzinfo=None)): list(r[2:])
-           for r in m.run_ad_late_events(spark, data_dir).collect()}
-    assert got == dict(want)

@@ -17,7 +17,7 @@ from keelson.plans.products import product_extract_since
 from keelson.sources.messages import MESSAGE_SCHEMA
 from keelson.streaming import landing_jobs, message_jobs
 from keelson.streaming.common import LINE_SCHEMA, message_stream
-from keelson.streaming.tables import VersionedTable, append_batch, read_appended
+from keelson.streaming.tables import KeyedTable, append_batch, read_appended
 
 HEADER = ("order_num,tracking_num,pck_recieved_date,package_deliver_date,status,address,"
           "last_update_timestamp")
@@ -158,16 +158,76 @@ def test_ad_metrics_stream_restart_does_not_double_count(spark):
     assert want[("ad_1", dt.datetime(2024, 3, 1, 0, 0, 30))] == (2, 0, None, None)
 
 
-def test_versioned_table_and_batch_append_are_idempotent(spark):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_streams_count_repeats_once_in_any_batch_order(spark, backwards):
     work = scratch()
-    t = VersionedTable(spark, f"{work}/t")
-    df = spark.range(5)
-    t.commit(df, 0)
-    t.commit(spark.range(7), 1)
-    t.commit(spark.range(7), 1)
-    assert t.read().count() == 7 and t.previous(1).count() == 5 and t.latest_version() == 1
-    append_batch(df, f"{work}/a", 3)
-    append_batch(df, f"{work}/a", 3)
+    rows = message_rows()
+    # Every message comes a second time, in a later micro-batch.
+    for row in (rows[::-1] if backwards else rows) + rows[:3] + rows[10:12]:
+        write_message_files(spark, f"{work}/in", [row], 1)
+
+    def stream():
+        return message_stream(spark, f"{work}/in", max_files=5)
+
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    o, p = messages.orders(batch), messages.payments(batch)
+    fact = message_jobs.order_payment_fact(spark, stream(), f"{work}/orders")
+    assert sorted(map(str, fact.collect())) == \
+        sorted(map(str, reconcile.order_payment_fact(o, p).collect()))
+    dead = message_jobs.dead_letters(spark, f"{work}/orders")
+    assert sorted(map(str, dead.collect())) == \
+        sorted(map(str, reconcile.payment_dead_letters(o, p).select(dead.columns).collect()))
+    totals = message_jobs.ad_lifetime_totals(spark, stream(), f"{work}/ads")
+    want = messages.ad_lifetime_totals(messages.ad_events(batch))
+    assert sorted(map(str, totals.collect())) == sorted(map(str, want.collect()))
+
+
+def test_ad_stream_runs_on_a_trigger(spark):
+    work = scratch()
+    write_message_files(spark, f"{work}/in", message_rows(), 2)
+    got = message_jobs.ad_window_metrics(spark, message_stream(spark, f"{work}/in", max_files=1),
+                                         work, trigger="1 second", drain=True)
+    want = messages.ad_window_metrics(messages.ad_events(
+        spark.createDataFrame(message_rows(), MESSAGE_SCHEMA)))
+    assert sorted(map(str, got.select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_watermark_closes_old_windows(spark):
+    work = scratch()
+    start = dt.datetime(2024, 3, 1, 12)
+    # Made-up events for the test: the fourth is an hour old when it arrives.
+    for offset, minute in enumerate([0, 60, 61, 1, 59]):
+        seen = (start + dt.timedelta(minutes=minute)).isoformat()
+        write_message_files(spark, f"{work}/in", [
+            ("ad_events", 0, offset, start + dt.timedelta(hours=2, seconds=offset), None,
+             f'{{"ad_id": "a", "timestamp": "{seen}", "clicks": 1, "views": 1, "cost": 1}}')], 1)
+    got = message_jobs.ad_window_metrics_watermarked(
+        spark, message_stream(spark, f"{work}/in", max_files=1), work, slide="1 minute")
+    assert {(r["window_start"].hour * 60 + r["window_start"].minute - 720, r["total_clicks"])
+            for r in got.collect()} == {(0, 1), (60, 1), (61, 1), (59, 1)}
+
+
+def test_keyed_table_rewrites_only_touched_parts(spark):
+    work = scratch()
+    table = KeyedTable(spark, f"{work}/t", F.col("id") % 4)
+
+    def add(both):
+        return both.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table.merge(spark.range(8).withColumn("n", F.lit(1)), 0, add)
+    one = spark.range(1, 2).withColumn("n", F.lit(5))
+    for _ in range(2):  # the second time stands for a retry
+        table.merge(one, 1, add)
+        assert {r["id"]: r["n"] for r in table.read().collect()} == {i: 6 if i == 1 else 1 for i in range(8)}
+    assert [d for d in os.listdir(f"{work}/t/data/v=1") if d.startswith("part")] == ["part=1"]
+    table.merge(one.limit(0), 2, add)
+    assert table.read().count() == 8
+
+
+def test_batch_append_is_idempotent(spark):
+    work = scratch()
+    append_batch(spark.range(5), f"{work}/a", 3)
+    append_batch(spark.range(5), f"{work}/a", 3)
     assert read_appended(spark, f"{work}/a").count() == 5
 
 
