@@ -208,6 +208,41 @@ def card_fastest_to_nth(tx: DataFrame, n: int = 500) -> DataFrame:
         "city", "first_transaction_date", "last_transaction_date", "t_rnk", "no_of_days", "l_rnk")
 
 
+def card_unusual_transactions(tx: DataFrame, factor: int = 3) -> DataFrame:
+    """Transactions far above what is usual for their city and expense type.
+
+    The limit of a group is its third quartile plus ``factor`` times the
+    distance between its quartiles; quartiles are amounts that occur.  Equal
+    amounts are counted first.  Each quartile is then looked for only in the
+    range of amounts that must hold it, so no task sorts a whole busy group.
+    """
+    group = ["city", "exp_type"]
+    spend = tx.where(F.col("amount") > 0)
+    counts = (spend.groupBy(*group, "amount").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("range", F.expr("amount div 1000")))
+    whole = Window.partitionBy(*group)
+    ranges = (counts.groupBy(*group, "range").agg(F.sum("n").alias("n"))
+              .withColumn("upto", F.sum("n").over(whole.orderBy("range")))
+              .withColumn("total", F.sum("n").over(whole)))
+    # A range may hold both quartiles.
+    holding = (ranges.withColumn("quarters", F.explode(F.array(F.lit(1), F.lit(3))))
+               .withColumn("before", F.col("upto") - F.col("n")).drop("n")
+               .where((4 * F.col("before") < F.col("quarters") * F.col("total"))
+                      & (4 * F.col("upto") >= F.col("quarters") * F.col("total"))))
+    inside = _ns_join(holding, counts, [*group, "range"])
+    upto = F.col("before") + F.sum("n").over(
+        Window.partitionBy(*group, "quarters").orderBy("amount"))
+    reached = inside.withColumn("reached", 4 * upto >= F.col("quarters") * F.col("total"))
+    q1, q3 = [F.min(F.when(F.col("reached") & (F.col("quarters") == q), F.col("amount"))) for q in (1, 3)]
+    limits = reached.groupBy(*group).agg((q3 + factor * (q3 - q1)).alias("upper_limit"))
+    return (_ns_join(spend, limits, group).where(F.col("amount") > F.col("upper_limit"))
+            .select(*TX_COLUMNS, "upper_limit"))
+
+
+def run_card_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_unusual_transactions(transactions(spark, data_dir))
+
+
 def run_card_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_top_cities(transactions(spark, data_dir))
 
@@ -346,3 +381,16 @@ q AS (SELECT city, d1 AS first_transaction_date, dn AS last_transaction_date, 50
 k AS (SELECT *, RANK() OVER (ORDER BY no_of_days ASC NULLS LAST) AS l_rnk FROM q)
 SELECT * FROM k WHERE l_rnk = 1
 """
+
+UNUSUAL_TRANSACTIONS_SQL = """
+WITH r AS (SELECT *, COUNT(*) OVER (PARTITION BY city, exp_type ORDER BY amount) AS upto,
+                  COUNT(*) OVER (PARTITION BY city, exp_type) AS total
+           FROM card_transactions WHERE amount > 0),
+q AS (SELECT city, exp_type, MIN(amount) FILTER (WHERE 4 * upto >= total) AS q1,
+             MIN(amount) FILTER (WHERE 4 * upto >= 3 * total) AS q3
+      FROM r GROUP BY city, exp_type)
+SELECT r.transaction_id, r.city, r.transaction_date, r.card_type, r.exp_type, r.gender, r.amount,
+       q3 + 3 * (q3 - q1) AS upper_limit
+FROM r JOIN q ON r.city IS NOT DISTINCT FROM q.city AND r.exp_type IS NOT DISTINCT FROM q.exp_type
+WHERE r.amount > q3 + 3 * (q3 - q1)
+"""

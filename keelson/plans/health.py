@@ -138,6 +138,26 @@ def run_patient_drop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_drop_profile(patients(spark, data_dir))
 
 
+def patient_readmissions(p: DataFrame, days: int = 30) -> DataFrame:
+    """Per diagnosis, visits and those followed within ``days`` days by another
+    visit of the same patient, for whatever diagnosis.
+
+    A patient's rows of one date are one visit.
+    """
+    diagnosed = (p.withColumn("visit", F.unix_date(text_to_date("diagnosis_date")))
+                 .where(F.col("patient_id").isNotNull() & F.col("visit").isNotNull())
+                 .select("patient_id", "visit", *DIAGNOSIS).distinct())
+    later = Window.partitionBy("patient_id").orderBy("visit").rangeBetween(1, days)
+    followed = diagnosed.withColumn("followed", F.count(F.lit(1)).over(later) > 0)
+    return followed.groupBy(*DIAGNOSIS).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("followed").alias("readmitted"),
+        (F.count_if("followed") / F.count(F.lit(1))).alias("readmission_rate"))
+
+
+def run_patient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patient_readmissions(patients(spark, data_dir))
+
+
 # DuckDB statements of what the patient reports return, over a view per
 # table.  Lines are split with a regular expression: every field follows a
 # comma (one is put in front of the line), a field is either double-quoted
@@ -230,3 +250,15 @@ SELECT drop_date, COUNT(*) AS patient_rows,
          AS diagnosis_date_type_errors
 FROM p GROUP BY drop_date
 """
+
+READMISSIONS_SQL = PATIENT_ROWS_SQL + """
+, v AS (SELECT DISTINCT patient_id, diagnosis_day, diagnosis_code, diagnosis_description FROM p
+        WHERE patient_id IS NOT NULL AND diagnosis_day IS NOT NULL),
+f AS (SELECT *, EXISTS (SELECT 1 FROM v w WHERE w.patient_id = v.patient_id
+                        AND w.diagnosis_day > v.diagnosis_day
+                        AND w.diagnosis_day <= v.diagnosis_day + 30) AS followed FROM v)
+SELECT diagnosis_code, diagnosis_description, COUNT(*) AS visits,
+       COUNT(*) FILTER (WHERE followed) AS readmitted,
+       COUNT(*) FILTER (WHERE followed) / COUNT(*)::DOUBLE AS readmission_rate
+FROM f GROUP BY diagnosis_code, diagnosis_description
+"""

@@ -147,6 +147,26 @@ def medals_third_gold_consecutive(m: DataFrame, since: int = 2000, n: int = 3) -
         F.col("event").alias("g_event"), F.col("year").alias("g_year"))
 
 
+def medals_games_table(m: DataFrame) -> DataFrame:
+    """Each team's medals and place in every games.
+
+    A team event counts as one medal, however many members won it.  Teams equal
+    in gold, silver and bronze share a place, and the next places are skipped.
+    """
+    games = ["year", "season"]
+    won = (m.where(F.col("medal").isin(GOLD, SILVER, BRONZE))
+           .select(*games, "team", "medal", "event").distinct())
+    table = won.groupBy(*games, "team").agg(*[
+        F.count_if(F.col("medal") == medal).alias(medal.lower()) for medal in (GOLD, SILVER, BRONZE)])
+    best = [F.col(medal.lower()).desc() for medal in (GOLD, SILVER, BRONZE)]
+    place = F.rank().over(Window.partitionBy(*games).orderBy(*best))
+    return table.select(*games, "team", place.alias("place"), "gold", "silver", "bronze")
+
+
+def run_medals_games_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return medals_games_table(medal_rows(spark, data_dir))
+
+
 def run_medals_top_gold_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals_top_gold_team(medal_rows(spark, data_dir))
 
@@ -263,3 +283,17 @@ WHERE EXISTS (SELECT 1 FROM y b WHERE b.id = a.id AND b.event IS NOT DISTINCT FR
   AND EXISTS (SELECT 1 FROM y c WHERE c.id = a.id AND c.event IS NOT DISTINCT FROM a.event
                                   AND c.year = a.year - 8)
 """
+
+GAMES_TABLE_SQL = """
+WITH won AS (SELECT DISTINCT e.year, e.season, a.team, e.medal, e.event
+             FROM athlete_events e JOIN athletes a ON e.athlete_id = a.id
+             WHERE e.medal IN ('Gold', 'Silver', 'Bronze')),
+t AS (SELECT year, season, team, COUNT(*) FILTER (WHERE medal = 'Gold') AS gold,
+             COUNT(*) FILTER (WHERE medal = 'Silver') AS silver,
+             COUNT(*) FILTER (WHERE medal = 'Bronze') AS bronze
+      FROM won GROUP BY year, season, team)
+SELECT year, season, team, RANK() OVER (PARTITION BY year, season
+                                        ORDER BY gold DESC, silver DESC, bronze DESC) AS place,
+       gold, silver, bronze
+FROM t
+"""

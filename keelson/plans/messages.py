@@ -10,7 +10,7 @@ map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import last_four
@@ -123,6 +123,39 @@ def call_charge(calls: DataFrame, rate_per_minute: str = "0.05") -> DataFrame:
         charge.cast("decimal(10,2)").alias("charge"))
 
 
+def call_peak_concurrency(calls: DataFrame) -> DataFrame:
+    """The most calls each network provider carried at one moment, per day, and
+    the first moment of that day when it did.
+
+    Calls are cut at midnight and their starts and ends summed per second, so a
+    provider's day has at most 86,400 rows to run through, however many calls.
+    """
+    raw = [f"raw_{f}" for f in CALL_FIELDS]
+    spans = (keep_valid_calls(calls).where(F.col("start_datetime").isNotNull()).dropDuplicates(raw)
+             .select("network_provider", F.unix_seconds("start_datetime").alias("start"),
+                     (F.unix_seconds("start_datetime") + F.col("call_duration")).alias("end")))
+    day = 86400
+    daily = spans.select("*", F.explode(F.sequence(
+        F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))).alias("day"))
+    begins = F.struct(F.greatest("start", F.col("day") * day).alias("at"), F.lit(1).alias("change"))
+    # An end at midnight or later falls outside the day.
+    ends = F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+    changes = (daily.select("network_provider", "day", F.explode(F.array(begins, ends)).alias("c"))
+               .where(F.col("c.at") < (F.col("day") + 1) * day)
+               .groupBy("network_provider", "day", "c.at").agg(F.sum("c.change").alias("change")))
+    running = Window.partitionBy("network_provider", "day").orderBy("at")
+    busy = changes.withColumn("calls", F.sum("change").over(running))
+    return (busy.groupBy("network_provider", "day")
+            .agg(F.max(F.struct("calls", (-F.col("at")).alias("back"))).alias("peak"))
+            .select("network_provider", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+                    F.col("peak.calls").alias("peak_calls"),
+                    F.timestamp_seconds(-F.col("peak.back")).alias("peak_at")))
+
+
+def run_call_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return call_peak_concurrency(call_records(broker(spark, data_dir)))
+
+
 def run_call_record_load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_record_load(call_records(broker(spark, data_dir)))
 
@@ -455,3 +488,21 @@ SELECT ad_id, date_trunc('hour', event_time) AS event_hour, COUNT(*) AS events,
        MAX(delay) FILTER (WHERE delay > 600) AS max_late_seconds
 FROM d GROUP BY 1, 2
 """
+
+# Concurrency only rises when a call starts, or at midnight for calls that go on.
+PEAK_CONCURRENCY_SQL = _CALLS + r"""
+, k AS (SELECT DISTINCT caller_name, receiver_name, caller_id, receiver_id, s, e, d,
+                        network_provider, a FROM raw),
+c AS (SELECT network_provider AS np, TRY_STRPTIME(s, '%Y-%m-%d %H:%M:%S') AS s,
+             TRY_STRPTIME(s, '%Y-%m-%d %H:%M:%S') + to_seconds(TRY_CAST(d AS INTEGER)) AS e
+      FROM k WHERE regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+               AND regexp_full_match(d, '[+-]?[0-9]+') AND TRY_CAST(d AS INTEGER) > 0),
+moments AS (SELECT np, s AS t FROM c WHERE s IS NOT NULL UNION
+            SELECT np, unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY,
+                                              e - INTERVAL 1 SECOND, INTERVAL 1 DAY)) FROM c),
+n AS (SELECT m.np, m.t, COUNT(*) AS calls FROM moments m
+      JOIN c ON c.np IS NOT DISTINCT FROM m.np AND c.s <= m.t AND m.t < c.e GROUP BY m.np, m.t),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY np, CAST(t AS DATE) ORDER BY calls DESC, t) AS rn FROM n)
+SELECT np AS network_provider, CAST(t AS DATE) AS day, calls AS peak_calls, t AS peak_at
+FROM r WHERE rn = 1
+"""

@@ -128,6 +128,32 @@ def run_tracking_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking_quarantine(landing_lines(spark, data_dir))
 
 
+def tracking_delivery_times(lines: DataFrame) -> DataFrame:
+    """Days from receipt to delivery in the merged table, per path of statuses that
+    packages took and week of receipt.
+
+    A path holds a package's statuses by update time, each change once.
+    """
+    rows = valid_tracking(lines)
+    changed = Window.partitionBy("tracking_num").orderBy(*NEWER_ORDER)
+    steps = (rows.where(F.col("status").isNotNull())
+             .withColumn("_before", F.lag("status").over(changed))
+             .where(~F.col("status").eqNullSafe(F.col("_before"))))
+    in_order = F.array_sort(F.collect_list(F.struct(*NEWER_ORDER, "status")))
+    paths = steps.groupBy("tracking_num").agg(
+        F.array_join(in_order.getField("status"), " > ").alias("status_path"))
+    days = F.datediff("package_deliver_date", "pck_recieved_date")
+    return (tracking_final(lines).join(paths, "tracking_num", "left")
+            .groupBy(F.coalesce("status_path", F.lit("")).alias("status_path"),
+                     F.date_trunc("week", "pck_recieved_date").cast("date").alias("received_week"))
+            .agg(F.count(F.lit(1)).alias("packages"), F.avg(days).alias("avg_days"),
+                 F.min(days).alias("min_days"), F.max(days).alias("max_days")))
+
+
+def run_tracking_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking_delivery_times(landing_lines(spark, data_dir))
+
+
 # DuckDB statements of what the tracking reports return, over a view per
 # table (lines split as in the patient statements).
 _VALID_TRACKING = r"""
@@ -221,3 +247,19 @@ r AS (SELECT file_name, line_number, line, list_filter([
       FROM u)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+DELIVERY_TIMES_SQL = _VALID_TRACKING + """
+, r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY tracking_num ORDER BY landed_at DESC,
+                  file_name DESC, last_update_timestamp DESC, line_number DESC) AS rn FROM v),
+steps AS (SELECT *, LAG(status) OVER (PARTITION BY tracking_num ORDER BY last_update_timestamp,
+                  landed_at, file_name, line_number) AS earlier FROM v WHERE status IS NOT NULL),
+paths AS (SELECT tracking_num, string_agg(status, ' > ' ORDER BY last_update_timestamp, landed_at,
+                                      file_name, line_number) AS path
+      FROM steps WHERE status IS DISTINCT FROM earlier GROUP BY tracking_num)
+SELECT COALESCE(path, '') AS status_path,
+       CAST(date_trunc('week', pck_recieved_date) AS DATE) AS received_week, COUNT(*) AS packages,
+       AVG(package_deliver_date - pck_recieved_date) AS avg_days,
+       MIN(package_deliver_date - pck_recieved_date) AS min_days,
+       MAX(package_deliver_date - pck_recieved_date) AS max_days
+FROM r LEFT JOIN paths USING (tracking_num) WHERE rn = 1 GROUP BY 1, 2
+"""
