@@ -28,6 +28,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that belongs to the rank file.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
+ONE_PIECE = r"(?s:.+)"  # takes a text as a single piece
 # A longer run of white space is encoded by itself: the split pattern's
 # look-ahead would overflow the regex engine's stack on it.
 LONGEST_SPLIT_RUN = 1_000
@@ -38,27 +39,26 @@ def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
-@lru_cache(maxsize=2)
-def _encodings(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """One encoding that splits texts, and one that takes a text as one piece."""
+@lru_cache(maxsize=4)
+def _encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-                 for name, pattern in (("split", SPLIT_PATTERN), ("whole", r"(?s:.+)")))
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def _word_ids(path: str, word: str) -> list[int]:
-    split, whole = _encodings(path)
+    encode = _encoding(path).encode_ordinary
     if len(word) <= LONGEST_SPLIT_RUN:
-        return split.encode_ordinary(word)
+        return encode(word)
     rest = word.lstrip()
     run = word[:len(word) - len(rest)]
     if len(run) <= LONGEST_SPLIT_RUN:
-        return split.encode_ordinary(word)
+        return encode(word)
+    whole = _encoding(path, ONE_PIECE).encode_ordinary
     if not rest:
-        return whole.encode_ordinary(run)
+        return whole(run)
     # The last white space of a run goes with what follows it.
-    return whole.encode_ordinary(run[:-1]) + split.encode_ordinary(run[-1] + rest)
+    return whole(run[:-1]) + encode(run[-1] + rest)
 
 
 @lru_cache(maxsize=2)
@@ -94,12 +94,12 @@ def decode(tokens: DataFrame, path: str, ids: str = "ids", decoded: str = "decod
 
     # Not a column function: Spark would run the encoder a second time for it.
     def add_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, _ = _encodings(path)
+        decode_bytes = _encoding(path).decode_bytes
         for batch in batches:
             lists = batch.column(place)
             ends = np.asarray(lists.offsets)
             values = lists.values.to_numpy(zero_copy_only=False)
-            texts = [split.decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+            texts = [decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=[*batch.schema.names, decoded])
 

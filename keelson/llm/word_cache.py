@@ -65,7 +65,7 @@ class WordCache:
         return [b"".join(map(found.__getitem__, words)) for words in split]
 
 
-def in_slices(texts: list, size: int = 256) -> Iterator[list]:
+def in_slices(texts: list, size: int = 64) -> Iterator[list]:
     """The texts in runs of ``size``, which bounds what is held split at once."""
     for first in range(0, len(texts), size):
         yield texts[first:first + size]

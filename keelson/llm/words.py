@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 _SEPARATOR = 255  # never a byte of UTF-8 text
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64)
