@@ -34,7 +34,7 @@ from keelson.llm.words import hashed_words, mix, shingles
 from keelson.sources.tables import read_table
 
 BAND = 1.4  # sizes up to this factor apart are dealt into equally many parts
-TILE_SETS = 3000
+TILE_SHINGLES = 2_000_000  # of one side of a tile, 16 MB
 
 
 @lru_cache(maxsize=64)
@@ -160,16 +160,18 @@ def tiles(members: DataFrame, percent: int) -> DataFrame:
     """Deal each member (doc_id, n_shingles, component) into its tiles.
 
     A tile holds one size band of a family with the next one; beyond
-    ``TILE_SETS`` sets it is cut into squares of that size by hash.
+    ``TILE_SHINGLES`` it is cut into squares of that size by hash.  A set is
+    copied to each square of its row and column, so squares are as large as
+    memory allows.
     """
     band = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
-    banded = members.select("doc_id", "component", F.explode(F.array(
+    banded = members.select("doc_id", "n_shingles", "component", F.explode(F.array(
         F.struct(band.alias("band"), F.lit(1).alias("low")),
         F.struct((band - 1).alias("band"), F.lit(0).alias("low")))).alias("at")).select(
-        "doc_id", "component", "at.*")
+        "doc_id", "n_shingles", "component", "at.*")
     counts = banded.groupBy("component", "band").agg(
-        F.count(F.lit(1)).alias("sets"), F.max("low").alias("lows")).where("sets > 1 and lows = 1")
-    cut = banded.join(counts, ["component", "band"]).withColumn("cuts", F.ceil(F.col("sets") / TILE_SETS))
+        F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("shingles"), F.max("low").alias("lows")).where("sets > 1 and lows = 1")
+    cut = banded.join(counts, ["component", "band"]).withColumn("cuts", F.ceil(F.col("shingles") / TILE_SHINGLES))
     # Row `own` and column `own` of the upper triangle of squares.
     own = F.pmod(F.xxhash64("doc_id"), F.col("cuts"))
     squares = F.transform(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1), lambda other: F.struct(

@@ -55,7 +55,7 @@ def test_every_operator_takes_an_empty_table(spark, docs, labels, tmp_path):
 def test_byte_bpe(docs):
     path = encoding.rank_path()
     whole = tiktoken.Encoding("t", pat_str=encoding.SPLIT_PATTERN, special_tokens={},
-                              mergeable_ranks=encoding._encodings(path)[0]._mergeable_ranks)
+                              mergeable_ranks=encoding._encoding(path)._mergeable_ranks)
     for row in encoding.round_trip(docs, path).collect():
         text = TEXTS[row.doc_id] or ""
         ids = whole.encode_ordinary(text) if len(text) < 1000 or "end" not in text else None
