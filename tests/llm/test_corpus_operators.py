@@ -185,6 +185,27 @@ def test_toxicity_of_held_out_texts(spark):
         i for i in range(900) if zlib.crc32(str(i).encode()) % 3 == 1}
 
 
+def test_toxicity_counts_every_word_by_itself(spark, monkeypatch):
+    """Made-up texts, whose bad word and one ordinary word have equal last 20 bits
+    in their hashes.  Words that are looked up give the same scores as those sent."""
+    (hashes, _), = hashed_words(pa.array([" ".join(f"v{i}" for i in range(9000))]), toxicity.LETTERS)
+    last: dict[int, int] = {}
+    pair = next((last[h], i) for i, h in enumerate(map(int, hashes % np.uint64(1 << 20))) if last.setdefault(h, i) != i)
+    random, rows = np.random.default_rng(6), []
+    for i in range(900):
+        words = [f"w{x}" for x in random.integers(0, 400, 60)]
+        if i % 5 < 2:  # toxic ones, and as many ordinary ones without a label
+            words[3] = words[40] = f"v{pair[i % 5]}"
+        rows.append((i, " ".join(words), int(i % 5 == 0) if i % 5 != 1 else None))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = data.drop("toxic"), data.select("doc_id", "toxic").dropna()
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(docs, labels).collect()}
+    assert [i for i, score in scores.items() if (score >= toxicity.TOXIC_FROM) != (i % 5 == 0)] == []
+    monkeypatch.setattr(toxicity, "SENT_WORDS", 100)
+    assert {r.doc_id: r.score for r in toxicity.score_documents(docs, labels).collect()} == pytest.approx(scores)
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()} == {i for i in range(900) if i % 5}
+
+
 def test_quality_follows_form_and_site(spark, docs, labels):
     rows = [(i, ("good words in a row " if i % 2 else "@@## %% $$ !! ") * 9, "s", "l", i % 2) for i in range(300)]
     data = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
