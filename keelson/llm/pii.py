@@ -128,32 +128,32 @@ def train_chooser(docs: DataFrame) -> Callable[[Column], Column] | None:
     """A test for proposals, learned from ``docs``; None if there is nothing to
     learn from.
 
-    The trees see at most ``TRAINING_SPANS`` proposals from all texts, chosen by
-    hash.  A fifth of them is kept back to find the lowest score from which on
-    ``PRECISION`` of the proposals are confirmed by a base span.
+    A fifth of all proposals, chosen by hash, is kept back.  The trees see at most
+    ``TRAINING_SPANS`` different ones of the others.  All that were kept back then
+    give the lowest score from which on ``PRECISION`` of the proposals are confirmed
+    by a base span.
     """
     spans = docs.select(proposed_spans(F.col("text")).alias("proposed"), base_spans(F.col("text")).alias("base"))
-    marked = spans.where(F.size("proposed") > 0).select(F.explode(F.transform("proposed", lambda s: F.struct(
+    marked = staged(spans.where(F.size("proposed") > 0).select(F.explode(F.transform("proposed", lambda s: F.struct(
         span_features(s).alias("measures"), _overlaps(s, F.col("base")).cast("double").alias("label"),
-        F.xxhash64(s["found"], s["before"], s["after"]).alias("order")))).alias("s")).select("s.*")
-    sample = staged(marked.orderBy("order").limit(TRAINING_SPANS), "spans").withColumn(
-        "features", array_to_vector("measures"))
+        F.xxhash64(s["found"], s["before"], s["after"]).alias("order")))).alias("s")).select("s.*"), "proposals")
     kept_back = F.pmod(F.col("order"), F.lit(5)) == 0
-    if sample.where(~kept_back).select("label").distinct().count() < 2:
+    sample = staged(marked.where(~kept_back).distinct().orderBy("order", "label").limit(TRAINING_SPANS),
+                    "spans").withColumn("features", array_to_vector("measures"))
+    if sample.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(sample.where(~kept_back).coalesce(1))
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(sample.coalesce(1))
     trees = [(t._call_java("rootNode"), w) for t, w in zip(model.trees, model.treeWeights)]
 
     def score(features: Column) -> Column:
         return sum((_tree(root, features) * float(weight) for root, weight in trees), F.lit(0.0))
 
-    rows = sample.where(kept_back).select(F.round(score(F.col("measures")), 4).alias("score"), "label").orderBy(
-        F.desc("score")).collect()
-    threshold, right = None, 0
-    for place, row in enumerate(rows, 1):
-        right += row.label
-        last_of_score = place == len(rows) or rows[place].score < row.score
-        if last_of_score and right >= PRECISION * place:
+    rows = marked.where(kept_back).groupBy(F.round(score(F.col("measures")), 4).alias("score")).agg(
+        F.sum("label").alias("right"), F.count(F.lit(1)).alias("size")).orderBy(F.desc("score")).collect()
+    threshold, right, size = None, 0, 0
+    for row in rows:  # as many as the trees have different scores
+        right, size = right + row.right, size + row["size"]
+        if right >= PRECISION * size:
             threshold = row.score
     if threshold is None:
         return None

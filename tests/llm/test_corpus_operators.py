@@ -227,6 +227,14 @@ def test_personal_data(spark):
     assert report.count() == len(texts) and report.agg(F.sum("n_email")).first()[0] == 4
 
 
+def test_repeated_spans_leave_room_for_others(spark, monkeypatch):
+    """Made-up addresses and numbers, each in 50 copies of a text."""
+    monkeypatch.setattr(pii, "TRAINING_SPANS", 50)
+    texts = [f"Write to u{i}@site.example today." if i % 2 else f"Order 55501{i:02} has left." for i in range(80)]
+    docs = spark.createDataFrame([(t,) for t in texts for _ in range(50)], "text string")
+    assert pii.train_chooser(docs) is not None
+
+
 def test_url_lists_judge_by_the_time_of_the_fetch(spark):
     day = [datetime(2024, 1, d) for d in range(1, 10)]
     changes = spark.createDataFrame([
