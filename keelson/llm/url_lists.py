@@ -29,15 +29,16 @@ def listed_intervals(changes: DataFrame) -> DataFrame:
 
 
 def entries_for(url: Column) -> Column:
-    """Every entry that would cover a URL: its host, each parent domain, and the
-    host with each folder of the path (``example.com/a/b``).  None for text that
-    is no URL with a host."""
+    """Every entry that would cover a URL: its host and each parent domain, alone
+    and with each folder of the path (``example.com/a/b``).  None for text that is
+    no URL with a host."""
     host = F.rtrim(F.lower(F.regexp_extract(url, ADDRESS, 1)), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     folders = F.filter(F.split(F.lower(F.regexp_extract(url, ADDRESS, 2)), "/"), lambda x: x != "")
-    paths = F.transform(folders, lambda _, i: F.concat_ws("/", host, F.slice(folders, F.lit(1), i + 1)))
-    return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
+    paths = F.transform(folders, lambda _, i: F.concat(F.lit("/"), F.array_join(F.slice(folders, F.lit(1), i + 1), "/")))
+    entries = F.transform(domains, lambda d: F.transform(F.concat(F.array(F.lit("")), paths), lambda p: F.concat(d, p)))
+    return F.when(host != "", F.array_distinct(F.flatten(entries)))
 
 
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:

@@ -244,7 +244,8 @@ def test_url_lists_judge_by_the_time_of_the_fetch(spark):
     asked = [(0, "http://www.BAD.example/p", day[0], False), (1, "http://www.BAD.example/p", day[1], True),
              (2, "//bad.example", day[3], False), (3, "https://u@bad.example:80/?q", day[6], True),
              (4, "http://ok.example/x/y?z", day[2], True), (5, "http://ok.example/xy", day[2], False),
-             (6, None, day[2], False), (7, "no url", None, False), (8, "http://notbad.example", day[2], False)]
+             (6, None, day[2], False), (7, "no url", None, False), (8, "http://notbad.example", day[2], False),
+             (9, "http://www.ok.example/x/y", day[2], True), (10, "http://notok.example/x/y", day[2], False)]
     captures = spark.createDataFrame([a[:3] for a in asked], "page_id long, url string, fetched_at timestamp")
     found = url_lists.judge_captures(captures, changes).collect()
     assert {r.page_id: r.blocked for r in found} == {a[0]: a[3] for a in asked}
