@@ -29,7 +29,8 @@ from keelson.sources.tables import read_table
 
 DEPTH = 5
 PART_KEYS = 200_000
-SENT_KEYS = 1 << 21
+SENT_WORDS = 1 << 18
+SENT_BYTES = 1 << 21
 BLOCK_BYTES = 1 << 20
 END = b"\n"
 WORD, BYTE = 0, 1
@@ -161,8 +162,8 @@ def score_texts(docs: DataFrame, learn: Column, depth: int = DEPTH) -> DataFrame
     tables = {WORD: words.select("key", "seen", F.log10(F.col("learned") + 1).alias("value")),
               BYTE: staged(weigh_tree(counts.where(F.col("kind") == BYTE), depth), "byte-scores")}
     sent, others = {}, None
-    for kind, table in tables.items():
-        common, rest = most_used(table, "seen", SENT_KEYS)
+    for (kind, table), most in zip(tables.items(), (SENT_WORDS, SENT_BYTES)):
+        common, rest = most_used(table, "seen", most)
         rows = common.select("key", "value").toArrow()
         sent[kind] = Lookup(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
         rest = rest.select(F.lit(kind).alias("kind"), "key", "value")

@@ -34,24 +34,30 @@ BREAK = "."
 LONGEST = 5
 SUMMARY_KEYS = 1 << 20
 MOST_BITS = 28  # of a bitmap, 32 MB
-NAMED_PHRASES = 200_000
+OTHER_BITS = 30  # a hash's second bit is told by what follows so many bits
+NAMED_PHRASES = 500_000
 
 
 class Survivors:
-    """A bitmap of hashes, on every executor.  It may say yes to others as well."""
+    """A bitmap of hashes, on every executor, with two bits for each.  It says yes to a
+    few others as well."""
 
     def __init__(self, keys: DataFrame):
-        shift = 64 - min(MOST_BITS, max(10, (16 * keys.count()).bit_length()))
-        place = F.shiftrightunsigned("key", shift)
-        words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {shift}) & 63 as int))")).alias("bits")).toArrow()
+        shift = 64 - min(MOST_BITS, max(10, (32 * keys.count()).bit_length()))
+        both = keys.select(F.explode(F.array("key", F.shiftleft("key", OTHER_BITS))).alias("key"))
+        places = both.select(F.shiftrightunsigned("key", shift).alias("place"))
+        words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
         bitmap = np.zeros(max(1, 1 << (58 - shift)), np.uint64)
         bitmap[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
         self.shift, self.bitmap = shift, keys.sparkSession.sparkContext.broadcast(bitmap)
 
     def hold(self, keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(self.shift)
-        return (self.bitmap.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)) > 0
+        def bit(at: np.ndarray) -> np.ndarray:
+            place = at >> np.uint64(self.shift)
+            return self.bitmap.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)
+
+        return (bit(keys) & bit(keys << np.uint64(OTHER_BITS))) > 0
 
 
 def phrases_of(words: np.ndarray, breaks: np.ndarray,

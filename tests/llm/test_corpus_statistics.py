@@ -124,10 +124,8 @@ def test_tree_gives_every_context_a_distribution():
     assert chances[after_th].argmax() == ord("e") and chances[after_th].max() > 0.5
 
 
-@pytest.mark.parametrize("sent", [4, 1 << 21])
-def test_text_scores(spark, monkeypatch, sent):
+def test_text_scores(spark, monkeypatch):
     """With few keys sent to the tasks, the others are joined; scores are the same."""
-    monkeypatch.setattr(code_length, "SENT_KEYS", sent)
     pick = random.Random(3)
     words = ["".join(pick.choice("abcde") for _ in range(5)) for _ in range(60)]
     texts = [*TEXTS[:3], "Z" * 3000, *(" ".join(pick.choices(words, k=80)) for _ in range(60)),
@@ -147,7 +145,8 @@ def test_text_scores(spark, monkeypatch, sent):
     # Text of the same words that was not learned is likelier than one of other letters.
     assert found[5].score > 0.7 * found[len(texts) - 1].score
     known = {i: found[i].score for i in found}
-    monkeypatch.setattr(code_length, "SENT_KEYS", 50)
+    for name in ("SENT_WORDS", "SENT_BYTES"):
+        monkeypatch.setattr(code_length, name, 50)
     again = {r.doc_id: r.score for r in code_length.score_texts(docs, F.col("learn")).collect()}
     assert all(again[i] == pytest.approx(known[i]) for i in known)
     nothing = code_length.score_texts(docs, F.lit(False)).collect()
