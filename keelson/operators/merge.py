@@ -77,7 +77,7 @@ def merge_into_table(source: DataFrame, table: str, keys: Sequence[str],
     are stored in the table too), a row replaces the stored one only when it
     is newer, so replayed or late batches never overwrite newer state.
     Plain Parquet tables do not support ``MERGE``; use
-    :class:`keelson.streaming.tables.KeyedTable` for those.
+    :class:`keelson.streaming.tables.StateTable` for those.
     """
     src = latest_per_key(source, keys, list(order)) if order else source
     s = src.alias("s")

@@ -89,10 +89,14 @@ def without_earlier_order(payments: DataFrame, states: DataFrame) -> DataFrame:
         "order_id", "partition", "offset", "ts", "value")
 
 
+def order_starts(orders: DataFrame) -> DataFrame:
+    """The arrival of each order id's first order, as ``first``."""
+    return order_bounds(orders).select("order_id", F.col("_first").alias("first"))
+
+
 def payment_dead_letters(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments with no order of the same id arriving before them, unchanged."""
-    firsts = order_bounds(orders).select("order_id", F.col("_first").alias("first"))
-    return without_earlier_order(payments, firsts).drop("order_id")
+    return without_earlier_order(payments, order_starts(orders)).drop("order_id")
 
 
 def dead_letter_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from keelson.plans.products import (
     DEFAULT_MARK, product_discount, product_extract_since, product_publish_messages, products,
 )
 from keelson.session import new_work_dir, prepare
-from keelson.sources.tables import write_json_lines
+from keelson.sources.tables import JSON_TIMES, write_json_lines
 from keelson.streaming.common import run_stream
 from keelson.streaming.tables import append_batch
 
@@ -112,7 +112,8 @@ def product_change_feed(spark: SparkSession, source: DataFrame, work: str,
     nxt = extracted.agg(F.max("last_updated").alias("m")).first()["m"]
     extracted.unpersist()
     if nxt is not None:
-        spark.createDataFrame([(nxt,)], MARK_SCHEMA).write.mode("append").json(f"{work}/mark")
+        spark.createDataFrame([(nxt,)], MARK_SCHEMA).write.mode("append").options(**JSON_TIMES).json(
+            f"{work}/mark")
     schema = "id BIGINT, name STRING, category STRING, price DOUBLE, last_updated TIMESTAMP"
     if not written:
         return spark.createDataFrame([], schema)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from keelson.functions import last_four
 from keelson.operators import reconcile
+from keelson.operators.history import first_crossing, slice_sums, version_history
 from keelson.session import prepare
 from keelson.sources.messages import (
-    CALL_COLUMNS, CALL_FIELDS, PROFILE_COLUMNS, parse_ads, parse_calls, parse_orders,
+    CALL_COLUMNS, CALL_FIELDS, ORDER_COLUMNS, PROFILE_COLUMNS, parse_ad_costs, parse_ads, parse_calls, parse_orders,
     parse_payments, parse_profiles, quarantine, topic_messages,
 )
 from keelson.sources.tables import read_table
@@ -71,6 +72,19 @@ def ad_late_events(ads: DataFrame, late_seconds: int = 600) -> DataFrame:
         F.max(F.when(late, delay)).alias("max_late_seconds"))
 
 
+def budget_report(costs: DataFrame, minutes: DataFrame, budget: int = 1000) -> DataFrame:
+    """Per ad whose cost reached ``budget``: when, what it had cost then, and the number
+    and cost of its later events.  ``minutes`` has the sums of ``costs`` by minute."""
+    return first_crossing(costs, minutes, "ad_id", "cost", ["ts", "partition", "offset"], budget).select(
+        "ad_id", F.col("ts").alias("exhausted_at"), F.col("reached").alias("cost_then"), "events_after",
+        F.col("sum_after").alias("cost_after"))
+
+
+def run_ad_budget_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    costs = parse_ad_costs(topic_messages(broker(spark, data_dir), "ad_events"))
+    return budget_report(costs, slice_sums(costs, "ad_id", "cost", "ts"))
+
+
 def run_ad_window_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_window_metrics(ad_events(broker(spark, data_dir)))
 
@@ -185,6 +199,16 @@ def payment_card_last_four(msgs: DataFrame) -> DataFrame:
                     last_four("card_last_four").alias("card_last_four_norm"))
 
 
+def order_history(changes: DataFrame) -> DataFrame:
+    """Every version of each order with the time it was valid, by order of arrival."""
+    fields = [c for c in ORDER_COLUMNS if c != "order_id"]
+    return version_history(changes, ["order_id"], ["ts", "partition", "offset"], fields, "ts")
+
+
+def run_order_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_history(orders(broker(spark, data_dir)))
+
+
 def run_order_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.order_latest_state(orders(broker(spark, data_dir)))
 
@@ -506,3 +530,31 @@ r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY np, CAST(t AS DATE) ORDER BY cal
 SELECT np AS network_provider, CAST(t AS DATE) AS day, calls AS peak_calls, t AS peak_at
 FROM r WHERE rn = 1
 """
+
+AD_BUDGET_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'ad_events'),
+o AS (SELECT "partition" AS p, "offset" AS o, ts, "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
+e AS (SELECT json_extract_string(v, '$.ad_id') AS ad_id, ts, p, o,
+             CASE WHEN json_type(v, '$.cost') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract_string(v, '$.cost') AS DECIMAL(38, 2)) ELSE 0 END AS cost
+      FROM o WHERE json_extract_string(v, '$.ad_id') IS NOT NULL
+               AND TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) IS NOT NULL),
+r AS (SELECT *, SUM(cost) OVER w AS spent, ROW_NUMBER() OVER w AS n,
+             SUM(cost) OVER (PARTITION BY ad_id) AS total, COUNT(*) OVER (PARTITION BY ad_id) AS events
+      FROM e WINDOW w AS (PARTITION BY ad_id ORDER BY ts, p, o ROWS UNBOUNDED PRECEDING))
+SELECT ad_id, ts AS exhausted_at, spent AS cost_then, events - n AS events_after, total - spent AS cost_after
+FROM r WHERE spent >= 1000 QUALIFY ROW_NUMBER() OVER (PARTITION BY ad_id ORDER BY n) = 1
+"""
+
+ORDER_HISTORY_SQL = _ORDERS_AND_PAYMENTS + """
+, s AS (SELECT order_id, customer_id, item, quantity, price, shipping_address, order_status, creation_date,
+               ts, "partition" AS p, "offset" AS o,
+               row(customer_id, item, quantity, price, shipping_address, order_status, creation_date) AS state
+        FROM orders WHERE order_id IS NOT NULL),
+c AS (SELECT * FROM s WINDOW w AS (PARTITION BY order_id ORDER BY ts, p, o)
+      QUALIFY ROW_NUMBER() OVER w = 1 OR state IS DISTINCT FROM LAG(state) OVER w)
+SELECT order_id, ROW_NUMBER() OVER w AS version, customer_id, item, quantity, price, shipping_address, order_status,
+       creation_date, ts AS valid_from, LEAD(ts) OVER w AS valid_to
+FROM c WINDOW w AS (PARTITION BY order_id ORDER BY ts, p, o)
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.operators.overlap import most_alike
 from keelson.operators.ranking import first_per_group, rank_filter
 from keelson.session import prepare
 from keelson.sources.tables import read_table
@@ -237,6 +238,23 @@ def run_music_top_customer_by_country_ties(spark: SparkSession, data_dir: str) -
     return music_top_customer_by_country(s.customers, s.invoices, ties=True)
 
 
+def music_albums_bought_together(invoices: DataFrame, lines: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
+    """For each album, the ``k`` other albums whose buyers overlap most with its own."""
+    albums = tracks.where(F.col("album_id").isNotNull())
+    bought = (lines.select("invoice_id", "track_id").join(albums.select("track_id", "album_id"), "track_id")
+              .join(invoices.where(F.col("customer_id").isNotNull()).select("invoice_id", "customer_id"), "invoice_id")
+              .select("customer_id", "album_id").distinct())
+    titles = albums.groupBy(F.col("album_id").alias("other")).agg(F.min("album_title").alias("companion_title"))
+    return most_alike(bought, "customer_id", "album_id", k).join(titles, "other").select(
+        "album_id", F.col("other").alias("companion_id"), "companion_title", F.col("shared").alias("shared_buyers"),
+        "similarity", "place")
+
+
+def run_music_albums_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = Store(spark, data_dir)
+    return music_albums_bought_together(s.invoices, s.lines, s.tracks)
+
+
 # DuckDB statements of what each report returns, over a view per table.
 
 SENIOR_EMPLOYEE_SQL = """
@@ -348,3 +366,18 @@ TOP_CUSTOMER_BY_COUNTRY_TIES_SQL = _CUSTOMER_SPEND + """
 SELECT customer_id, first_name, last_name, billing_country, total_spending, RowNo
 FROM r WHERE RowNo = 1
 """
+
+ALBUMS_BOUGHT_TOGETHER_SQL = """
+WITH o AS (SELECT DISTINCT i.customer_id, t.album_id
+           FROM music_invoice_lines l JOIN music_invoices i USING (invoice_id) JOIN music_tracks t USING (track_id)
+           WHERE t.album_id IS NOT NULL AND i.customer_id IS NOT NULL),
+n AS (SELECT album_id, COUNT(*) AS n FROM o GROUP BY album_id),
+p AS (SELECT a.album_id, b.album_id AS companion_id, COUNT(*) AS shared
+      FROM o a JOIN o b ON a.customer_id = b.customer_id AND a.album_id <> b.album_id GROUP BY ALL),
+s AS (SELECT p.*, shared / (x.n + y.n - shared) AS similarity
+      FROM p JOIN n x ON x.album_id = p.album_id JOIN n y ON y.album_id = p.companion_id),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY album_id ORDER BY similarity DESC, companion_id) AS place FROM s)
+SELECT album_id, companion_id, (SELECT MIN(album_title) FROM music_tracks t WHERE t.album_id = companion_id),
+       shared, similarity, place
+FROM r WHERE place <= 10
+"""

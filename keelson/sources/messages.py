@@ -117,6 +117,19 @@ def parse_ads(msgs: DataFrame) -> DataFrame:
     return typed.where(F.col("ad_id").isNotNull() & F.col("event_time").isNotNull())
 
 
+def parse_ad_costs(msgs: DataFrame) -> DataFrame:
+    """The events of :func:`parse_ads` with their exact ``cost``: the JSON number
+    rounded to cents, 0 where there is none."""
+    cost = F.try_variant_get(F.try_parse_json("value"), "$.cost", "variant")
+    number = F.schema_of_variant(cost).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    exact = F.when(number, F.try_variant_get(cost, "$", "decimal(38,2)"))
+    event = json_text_fields("value", ["ad_id", "timestamp"])
+    return msgs.select(event.alias("event"), "ts", "partition", "offset",
+                       F.coalesce(exact, F.lit(0)).cast("decimal(38,2)").alias("cost")).where(
+        F.col("event.ad_id").isNotNull() & F.col("event.timestamp").try_cast("timestamp").isNotNull()).select(
+        F.col("event.ad_id").alias("ad_id"), "ts", "partition", "offset", "cost")
+
+
 def parse_calls(msgs: DataFrame) -> DataFrame:
     """Call records: raw text fields plus the nine typed columns.
 
@@ -197,7 +210,7 @@ def parse_profiles(msgs: DataFrame) -> DataFrame:
     ``id`` is the SHA-256 of the payload, so a replayed payload maps to the
     same row.  ``address`` is NULL when any of its parts is missing.
     """
-    p = F.from_json("value", PROFILE_SCHEMA, {"mode": "PERMISSIVE"})
+    p = F.when(_is_one_value(F.col("value")), F.from_json("value", PROFILE_SCHEMA, {"mode": "PERMISSIVE"}))
     parsed = msgs.select("partition", "offset", "ts", "value",
                          F.get(p.getField("results"), 0).alias("r"))
     parsed = parsed.where(F.col("r").isNotNull()
@@ -248,13 +261,18 @@ def quarantine(msgs: DataFrame) -> DataFrame:
         "topic", "partition", "offset", "ts", "value")
 
 
-def publish_messages(df: DataFrame, key: str | None = None,
-                     timestamp_format: str = "yyyy-MM-dd'T'HH:mm:ss.SSS") -> DataFrame:
+def publish_messages(df: DataFrame, key: str | None = None) -> DataFrame:
     """Rows as messages: ``key`` (the column as text, or NULL) and ``value``,
     the whole row as one JSON object.  Write the result with the ``kafka``
-    sink, or as JSON lines where no broker is available."""
+    sink, or as JSON lines where no broker is available.
+
+    Times are ISO-8601 local time, with milliseconds or, where they have more
+    digits, microseconds."""
+    def as_sent(name: str, kind: str) -> Column:
+        if not kind.startswith("timestamp"):
+            return F.col(name)
+        text = F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return F.regexp_replace(text, r"(\.\d{3})000$", "$1").alias(name)
+
     k = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                      {"timestampFormat": timestamp_format,
-                       "timestampNTZFormat": timestamp_format})
-    return df.select(k.alias("key"), value.alias("value"))
+    return df.select(k.alias("key"), F.to_json(F.struct(*[as_sent(*c) for c in df.dtypes])).alias("value"))

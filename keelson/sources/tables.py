@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# JSON writers keep milliseconds only, unless told otherwise.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def utc_timestamps(df: DataFrame) -> DataFrame:
     """Turn zone-less timestamps into session-zone (UTC) timestamps.
 
@@ -76,9 +81,7 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append one JSON object per row, timestamps in ISO-8601, NULLs kept."""
-    (df.write.mode(mode)
-       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-       .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    (df.write.mode(mode).options(**JSON_TIMES)
        .option("ignoreNullFields", "false")
        .json(path))
 

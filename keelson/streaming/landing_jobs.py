@@ -26,7 +26,7 @@ from keelson.functions import text_to_date
 from keelson.session import prepare
 from keelson.sources.landing import HEALTH_FIELDS, patient_rows, subscription_rows, tracking_rows
 from keelson.streaming.common import batch_date, line_stream, register, run_stream
-from keelson.streaming.tables import KeyedTable, append_batch, key_part, read_appended
+from keelson.streaming.tables import StateTable, append_batch, read_appended, register_states
 
 RUN_COLUMNS = ["landed_at", "file_name", "line_number"]
 
@@ -38,14 +38,15 @@ def tracking_load(spark: SparkSession, landing: str, work: str, fmt: str = "line
 
     Per micro-batch: invalid lines go to ``<work>/quarantine``; the valid
     rows replace the stage table ``<work>/stage``; the stage is merged into
-    the keyed target on ``tracking_num`` (first batch seeds it).  The merge
+    the keyed target on ``tracking_num`` (first batch seeds it), which a run that
+    ends registers.  The merge
     keeps, per key, the greatest row by (landing time, file, update time,
     line), which is what applying the drops one by one in landing order
     gives, so the result does not depend on how files were batched.
     """
     prepare(spark)
     stage_path = f"{work}/stage"
-    target = KeyedTable(spark, f"{work}/target", key_part("tracking_num"))
+    target = StateTable(spark, f"{work}/target", lambda rows: latest_per_key(rows, ["tracking_num"], RUN_ORDER))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = tracking_rows(batch.where(F.col("file_name").startswith("tracking/"))).persist()
@@ -55,12 +56,13 @@ def tracking_load(spark: SparkSession, landing: str, work: str, fmt: str = "line
             .write.mode("overwrite").parquet(stage_path)
         rows.unpersist()
         stage = spark.read.parquet(stage_path)
-        target.merge(stage, batch_id, lambda rows: latest_per_key(rows, ["tracking_num"], RUN_ORDER))
+        target.add(stage, batch_id)
         register(spark, db, "tracking_stage", stage_path, f"{work}/warehouse")
-        target.register(db, "tracking_target", f"{work}/warehouse")
 
     stream = line_stream(spark, landing, fmt, max_files, archive_dir)
     run_stream(stream, process, f"{work}/checkpoint", trigger, "tracking_load")
+    if trigger is None:
+        register_states(target, db, "tracking_target", f"{work}/warehouse")
     current = target.read()
     if current is None:
         return spark.createDataFrame([], tracking_rows(stream).select(*TARGET_COLUMNS).schema)

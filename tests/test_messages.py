@@ -20,6 +20,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.sources.messages import MESSAGE_SCHEMA, parse_profiles, quarantine
 from keelson.operators import reconcile
 from keelson.plans import messages as m
 
@@ -334,3 +335,12 @@ def test_invariants(spark, data_dir):
         F.sum("total_clicks"), F.sum("total_views")).first()
     assert tuple(sliding) == (2 * life[0], 2 * life[1])
     assert tuple(tumbling) == tuple(life)
+
+
+def test_profile_with_text_after_it_is_set_aside(spark):
+    # A made-up payload, once whole and once with text after the JSON object.
+    payload = '{"results": [{"gender": "female", "name": {"first": "A"}}]}'
+    rows = spark.createDataFrame([("user_profiles", 0, i, None, None, v) for i, v in enumerate([payload, payload + " trailing"])],
+                                 MESSAGE_SCHEMA)
+    assert [r["offset"] for r in parse_profiles(rows).collect()] == [0]
+    assert [r["offset"] for r in quarantine(rows).collect()] == [1]

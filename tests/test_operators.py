@@ -13,6 +13,7 @@ from keelson.functions import (
     text_to_timestamp, whole_number,
 )
 from keelson.operators.merge import latest_per_key, merge_upsert, next_mark, update_matched
+from keelson.operators.overlap import shared_owners
 from keelson.operators.quality import (
     between, failed_rows, is_complete, null_profile, route_rows, row_outcomes, rule_outcomes,
 )
@@ -205,3 +206,12 @@ def test_published_product_messages_round_trip(spark):
     assert prices[1] == ("category a", 6.49)
     assert prices[2] == ("category a ", float(np.float32(10.99)))
     assert prices[3] == ("category a", 999.99)
+
+
+def test_shared_owners_of_a_large_owner(spark):
+    """Pairs are counted once, also where an owner's items are cut into parts."""
+    owned = spark.createDataFrame([(0, i) for i in range(40)] + [(1, i) for i in range(0, 40, 7)] + [(2, 3)],
+                                  "owner int, item int")
+    for most in (5, 500):
+        pairs = {(r["a"], r["b"]): r["both"] for r in shared_owners(owned, "owner", "item", most).collect()}
+        assert pairs == {(a, b): 1 + (a % 7 == b % 7 == 0) for b in range(40) for a in range(b)}

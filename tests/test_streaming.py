@@ -5,6 +5,7 @@ and re-running must not add anything."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -15,9 +16,10 @@ from keelson.operators import reconcile
 from keelson.plans import loads, messages, tracking
 from keelson.plans.products import product_extract_since
 from keelson.sources.messages import MESSAGE_SCHEMA
-from keelson.streaming import landing_jobs, message_jobs
+from keelson.streaming import landing_jobs, message_jobs, tables
 from keelson.streaming.common import LINE_SCHEMA, message_stream
-from keelson.streaming.tables import KeyedTable, append_batch, read_appended
+from keelson.streaming.offsets import as_ranges, merge_ranges, unseen
+from keelson.streaming.tables import StateTable, append_batch, read_appended
 
 HEADER = ("order_num,tracking_num,pck_recieved_date,package_deliver_date,status,address,"
           "last_update_timestamp")
@@ -207,21 +209,76 @@ def test_watermark_closes_old_windows(spark):
             for r in got.collect()} == {(0, 1), (60, 1), (61, 1), (59, 1)}
 
 
-def test_keyed_table_rewrites_only_touched_parts(spark):
+def test_state_table_merges_on_reading(spark, monkeypatch):
     work = scratch()
-    table = KeyedTable(spark, f"{work}/t", F.col("id") % 4)
-
-    def add(both):
-        return both.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table.merge(spark.range(8).withColumn("n", F.lit(1)), 0, add)
-    one = spark.range(1, 2).withColumn("n", F.lit(5))
-    for _ in range(2):  # the second time stands for a retry
-        table.merge(one, 1, add)
-        assert {r["id"]: r["n"] for r in table.read().collect()} == {i: 6 if i == 1 else 1 for i in range(8)}
-    assert [d for d in os.listdir(f"{work}/t/data/v=1") if d.startswith("part")] == ["part=1"]
-    table.merge(one.limit(0), 2, add)
-    assert table.read().count() == 8
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
+    table = StateTable(spark, f"{work}/t", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    assert table.read() is None and table.compact() is None
+    expected = {i: 0 for i in range(8)}
+    for batch in range(8):
+        rows = spark.range(batch, 8).withColumn("n", F.lit(batch + 1))
+        for _ in range(2):  # the second time stands for a retry
+            table.add(rows, batch)
+        expected |= {i: expected[i] + batch + 1 for i in range(batch, 8)}
+        assert {r["id"]: r["n"] for r in table.read().collect()} == expected
+    before = table.read(below=7)
+    assert {r["id"]: r["n"] for r in before.collect()} == expected | {7: expected[7] - 8}
+    merged = spark.read.parquet(table.compact())
+    assert {r["id"]: r["n"] for r in merged.collect()} == expected
+    assert table.compact().endswith("batch=7") and table.read().count() == 8
+
+
+def test_seen_offsets_are_ranges(spark):
+    def message(offsets, partition=0):
+        return spark.createDataFrame([("t", partition, o, "x") for o in offsets],
+                                     "topic string, partition int, offset long, value string")
+
+    first = message([0, 1, 2, 5, 6, 99_999, 100_000, 2])
+    ranges = merge_ranges(as_ranges(first).union(as_ranges(message([4], 1))))
+    assert ranges.count() == 5
+    new = unseen(message([1, 2, 3, 3, 4, 5, 100_000, 100_001]), ranges)
+    assert sorted(r["offset"] for r in new.collect()) == [3, 4, 100_001]
+    again = merge_ranges(ranges.union(as_ranges(new)))
+    assert {(r["first"], r["last"]) for r in again.where("partition = 0").collect()} == {
+        (0, 6), (99_999, 99_999), (100_000, 100_001)}
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_budget_and_history_in_any_batches(spark, order):
+    """Made-up messages in many batches, also latest first: each batch corrects what came of
+    those before."""
+    work, start, rows = scratch(), dt.datetime(2024, 3, 1), []
+    costs = [400, 300.005, "99", -50, 400, None, 12.5, 700]
+    for i, cost in enumerate(costs):
+        value = {"ad_id": "a", "timestamp": "2024-03-01T00:00:00", "cost": cost}
+        rows.append(("ad_events", i % 2, i, start + dt.timedelta(seconds=25 * i), None, json.dumps(value)))
+    for i, status in enumerate(["new", "paid", "paid", "new", None, None]):
+        value = {"order_id": 7, "quantity": i // 3, "order_status": status}
+        rows.append(("orders", 0, i, start + dt.timedelta(hours=i), None, json.dumps(value)))
+    rows.append(("orders", 0, 9, start, None, '{"order_id": 7} and more'))
+    for at in range(0, len(rows), 3):
+        write_message_files(spark, f"{work}/in", rows[::order][at:at + 3], 1)
+
+    def stream():
+        return message_stream(spark, f"{work}/in", max_files=1)
+
+    got = message_jobs.ad_budget_exhaustion(spark, stream(), f"{work}/ads", trigger="1 second", drain=True).collect()
+    assert [(r.exhausted_at, str(r.cost_then), r.events_after, str(r.cost_after)) for r in got] == [
+        (start + dt.timedelta(seconds=100), "1050.01", 3, "712.50")]
+    history = message_jobs.order_change_history(spark, stream(), f"{work}/orders").orderBy("version").collect()
+    hours = [start + dt.timedelta(hours=h) for h in (0, 1, 3, 4)]
+    assert [(r.version, r.order_status, r.valid_from, r.valid_to) for r in history] == list(zip(
+        range(1, 5), ["new", "paid", "new", None], hours, [*hours[1:], None]))
+    assert read_appended(spark, f"{work}/orders/quarantine").count() == 1
+
+
+def test_product_feed_keeps_microseconds(spark):
+    work = scratch()
+    at = dt.datetime(2024, 3, 1, 12, 0, 0, 123456)
+    source = spark.createDataFrame([(1, "a", "b", 2.0, at)],
+                                   "id long, name string, category string, price float, last_updated timestamp")
+    assert loads.product_change_feed(spark, source, work).first()["last_updated"] == at
+    assert loads.product_change_feed(spark, source, work).count() == 0
 
 
 def test_batch_append_is_idempotent(spark):
