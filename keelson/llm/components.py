@@ -17,7 +17,8 @@ def _towards_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     if both_ways:
         pairs = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    # Stored, so that Spark sees two plain sides and can split a hub's edges among tasks.
+    lowest = staged(pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "lowest")
     moved = pairs.join(lowest, "a")
     if both_ways:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

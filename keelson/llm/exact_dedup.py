@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.rows import keep_rows
+from keelson.llm.rows import as_documents, keep_rows, with_row_keys
 from keelson.llm.staging import prepare, staged
 from keelson.sources.tables import read_table
 
@@ -169,9 +169,13 @@ def in_two_loads(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each text is kept once."""
-    found = exact_duplicates(*in_two_loads(docs))
-    return keep_rows(docs, found.where("kept").select("doc_id"))
+    """The rows of ``docs`` that stay when each text is kept once.
+
+    Rows without an id stay; rows that repeat an id are judged each by its text.
+    """
+    keyed = with_row_keys(docs)
+    found = exact_duplicates(*in_two_loads(as_documents(keyed)))
+    return keep_rows(keyed, found.where("kept").select("doc_id")).select(docs.columns)
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold, and a component is what links reach.  No link is lost:
 
 1. Equal sets are reduced to one.
-2. Sets that differ in at most d shingles, dealt by hash into more than d parts,
-   have a part in common.  Each set names its parts by fingerprints.  Sets that
-   share one, and whose sizes allow a link, fall into one family.
+2. Shingles have a fixed order, the rarest first.  Of two linked sets, the first
+   shingles have one in common: as many of each set as a linked one may lack, and one
+   more.  Sets that share such a shingle, and whose sizes allow a link, fall into one
+   family.  Passages that many documents hold come late in the order, and so bring
+   only those together that have little else.
 3. A family is cut into tiles by size, since linked sets are nearly as large as
    each other, and a large tile into squares.  Inside a tile each set has a
    hashed bitmap; the bits only one of two sets has bound their overlap from
@@ -20,7 +22,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,54 +29,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
-from keelson.llm.rows import keep_rows
+from keelson.llm.rows import as_documents, keep_rows, with_row_keys
 from keelson.llm.staging import prepare, staged
 from keelson.llm.words import hashed_words, mix, shingles
 from keelson.sources.tables import read_table
 
-BAND = 1.4  # sizes up to this factor apart are dealt into equally many parts
 TILE_SHINGLES = 2_000_000  # of one side of a tile, 16 MB
+COUNT_BITS = 22  # shingles are counted in so many slots, 4 MB
+OFTEN = 4
 
 
-@lru_cache(maxsize=64)
-def parts_of_band(low: int, high: int, percent: int) -> tuple[int, int]:
-    """Parts for sets of ``low`` to ``high`` shingles, and how many of them at
-    least agree beyond one if the smaller of two linked sets is that large."""
-    differ = high * (100 - percent) // percent
-    if not differ:
-        return 0, 0
-    spare = 3
-    while True:  # a few parts get no shingle; that many must be spare
-        parts = differ + spare + 1
-        empty = parts * math.exp(-low / parts)
-        if spare >= 3 + 1.5 * empty or spare > 2 * differ:
-            return parts, spare
-        spare += 1 + spare // 8
-
-
-@lru_cache(maxsize=4096)
-def bands(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
-    """(first size, parts, spare) of the bands in which a set can have partners:
-    its own, and the one below if a smaller partner may be there."""
-    low, found = 1, []
-    while low <= size:
-        high = max(low, int(low * BAND))
-        if 100 * high >= percent * size:
-            found.append((low, *parts_of_band(low, high, percent)))
-        low = high + 1
-    return tuple(x for x in found if x[1])
-
-
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Fingerprints of a shingle set's parts."""
-    keys = []
-    for low, parts, spare in bands(len(found), percent):
-        part = ((found >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        prints, filled = np.zeros(parts, np.uint64), np.bincount(part, minlength=parts) > 0
-        np.add.at(prints, part, mix(found))
-        chosen = filled if parts - filled.sum() <= spare else np.ones(parts, bool)
-        keys.append(mix(prints + np.uint64(low << 32) + np.arange(parts, dtype=np.uint64))[chosen])
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (mix(found) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def first_keys(found: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, one of which each linked set has among its own."""
+    count = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+    weight = often[_slots(found)]
+    least = np.partition(weight, count - 1)[count - 1] if count else 0
+    before = found[weight < least]
+    return np.append(before, found[weight == least][:count - len(before)])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -93,15 +67,37 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
                                     pa.array(np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)))
 
 
+def rough_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """About how often the shingles of each slot occur, as powers of two.
+
+    Tasks only tell of slots they met ``OFTEN``.  The counts order shingles and decide
+    nothing else, so they may be rough, also where many shingles share a slot.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        for _, found in _sets(batches, width):
+            np.add.at(counts, _slots(np.concatenate(found)), 1)
+        slots = np.flatnonzero(counts >= OFTEN)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    sums = docs.select("doc_id", "text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << COUNT_BITS, np.uint8)
+    often[sums["slot"].to_numpy()] = np.log2(sums["n"].to_numpy())
+    return often
+
+
 def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: its number of shingles, two fingerprints of the whole set
-    and the fingerprints of its parts."""
+    and its first shingles."""
+    often = docs.sparkSession.sparkContext.broadcast(rough_counts(docs, width))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _sets(batches, width):
             whole = np.array([[mix(x).sum(), np.bitwise_xor.reduce(x)] for x in found], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 ids, pa.array([len(x) for x in found], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]),
-                _lists([part_keys(x, percent) for x in found])], names=["doc_id", "n_shingles", "f1", "f2", "keys"])
+                _lists([first_keys(x, often.value, percent) for x in found])],
+                names=["doc_id", "n_shingles", "f1", "f2", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
         describe, "doc_id long, n_shingles long, f1 long, f2 long, keys array<long>")
@@ -199,7 +195,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     chosen = found.join(first, [found[c] == first[c] for c in same] + [found["doc_id"] == first["first_id"]],
                         "left_semi")
 
-    # Neighbours by size among the sets that share a part.
+    # Neighbours by size among the sets that share a first shingle.
     by_size = Window.partitionBy("key").orderBy("n_shingles", "doc_id")
     near = chosen.select("doc_id", "n_shingles", F.explode("keys").alias("key")).select(
         "doc_id", "n_shingles", F.lag("doc_id").over(by_size).alias("other"),
@@ -234,9 +230,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, the one that names it."""
-    found = near_duplicates(docs, width, percent)
-    return keep_rows(docs, found.where(F.col("doc_id") == F.col("component_id")).select("doc_id"))
+    """``docs`` with one document of each component, the one that names it.
+
+    Rows without an id stay; rows that repeat an id are judged each by its text.
+    """
+    keyed = with_row_keys(docs)
+    found = near_duplicates(as_documents(keyed), width, percent)
+    return keep_rows(keyed, found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")).select(docs.columns)
 
 
 def run_shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,45 @@
-"""Keeping chosen rows of a table of documents."""
+"""Keeping chosen rows of a table of documents.
+
+Operators tell documents apart by ``doc_id``.  Where an id is repeated, its rows are
+told apart by id and text instead, so that no text is lost with another one's row.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.staging import staged
+
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row: its ``doc_id``, or a hash of id and text if
+    others have the same id.  Rows that are equal in both share a key, and rows without
+    an id have none."""
+    repeated = staged(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id"), "repeated-ids")
+    own = F.col("doc_id").cast("long")
+    if repeated.isEmpty():
+        return docs.withColumn(ROW_KEY, own)
+    several = docs.join(repeated, "doc_id", "left_semi").withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    return several.unionByName(docs.join(repeated, "doc_id", "left_anti").withColumn(ROW_KEY, own))
+
+
+def as_documents(keyed: DataFrame) -> DataFrame:
+    """The rows' keys as ``doc_id``, and their texts."""
+    return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
 
-def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, one for each id.
+def keep_rows(keyed: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose key is a ``doc_id`` of ``ids``, one for each, without the keys.
 
-    Rows without an id stay, since nothing was decided about them.  Only ids
-    listed more than once, which a sound corpus lacks, need their rows compared.
+    Rows without a key stay, since nothing was decided about them.  Only keys listed
+    more than once, which a sound corpus lacks, need their rows compared.
     """
-    counted = ids.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    once, often = (counted.where(x).select("doc_id") for x in ("rows = 1", "rows > 1"))
-    return (docs.join(once, "doc_id", "left_semi")
-            .union(docs.join(often, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-            .union(docs.where(F.col("doc_id").isNull())).select(docs.columns))
+    counted = ids.groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.count(F.lit(1)).alias("rows"))
+    once, often = (counted.where(x).select(ROW_KEY) for x in ("rows = 1", "rows > 1"))
+    return (keyed.join(once, ROW_KEY, "left_semi")
+            .unionByName(keyed.join(often, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]))
+            .unionByName(keyed.where(F.col(ROW_KEY).isNull())).drop(ROW_KEY))

@@ -98,9 +98,24 @@ def test_exact_duplicates(docs):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
+    long = " ".join(WORDS)
+    rows = [(1, "one"), (1, "two"), (2, "one"), (3, long), (3, "three"), (3, "three"), (4, long + " more"), (None, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = sorted(r.text for r in exact_dedup.drop_duplicates(docs.where("doc_id is not null")).collect())
+    assert texts == sorted({text for _, text in rows})
+    near = sorted(r.text for r in near_duplicates.drop_near_duplicates(docs).where("doc_id is not null").collect())
+    assert near in (sorted(["one", "two", "three", x]) for x in (long, long + " more"))
+    assert near_duplicates.drop_near_duplicates(docs).where("doc_id is null").count() == 1
+
+
+@pytest.mark.parametrize("tile", [200, 2_000_000])
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicates_against_all_pairs(spark, width, percent):
-    """Families of edited copies, some just below and some just above the threshold."""
+def test_near_duplicates_against_all_pairs(spark, monkeypatch, width, percent, tile):
+    """Families of edited copies, some just below and some just above the threshold,
+    compared whole and in many small tiles."""
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile)
+    monkeypatch.setattr(near_duplicates, "OFTEN", 2)
     random, texts = np.random.default_rng(3), [None, "", "a b", "A  B", "a"]
     for family in range(4):
         base = [f"f{family}x{i}" for i in range(20 + 60 * family)]
