@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from keelson.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
+# Marks that never join the letters before them in one token.
+MARKS = ".,;:!?()[]{}<>\"#$%&*+-/=@\\^_`|~"
+HELD_PIECES = 500_000
+SLICE_TEXTS = 500
 BLOCK_IDS = 1 << 18
 BLOCKS = ("part int, first_id long, width int, doc_ids array<long>, doc_ends array<long>, "
           "payload binary")
@@ -39,15 +44,39 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def _head_and_tail(word: str) -> tuple[str, str]:
+    """Letters and the marks after them, which the tokenizer encodes one by one; any
+    other word whole.  ASCII letters are lower-cased, as the tokenizer would."""
+    if word.isascii():
+        word = word.lower()
+    head = word.rstrip(MARKS)
+    return (head, word[len(head):]) if head.isalpha() else (word, "")
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> tuple[WordCache, int]:
     """The word cache of a tokenizer, and the bits its largest id needs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    pieces: dict[str, tuple[int, ...]] = {}
+
+    def encode_pieces(new: list[str]) -> Iterator[tuple[int, ...]]:
+        """One call for all of them: a space between pieces keeps them apart."""
+        coded = tokenizer.encode(" ".join(new), add_special_tokens=False)
+        ids, places = coded.ids, [start for start, _ in coded.offsets]
+        ends = np.searchsorted(places, np.cumsum([len(piece) + 1 for piece in new])).tolist()
+        return (tuple(ids[a:b]) for a, b in zip([0, *ends], ends))
+
+    def encode_words(words: list[str]) -> list[tuple[int, ...]]:
+        if len(pieces) > HELD_PIECES:
+            pieces.clear()
+        pieces[""] = ()
+        split = [_head_and_tail(word) for word in words]
+        new = [piece for piece in dict.fromkeys(chain.from_iterable(split)) if piece not in pieces]
+        if new:
+            pieces.update(zip(new, encode_pieces(new)))
+        return [pieces[head] + pieces[tail] for head, tail in split]
 
     largest = max(tokenizer.get_vocab(with_added_tokens=True).values())
     return WordCache(bare_words, encode_words), int(largest).bit_length()
@@ -94,7 +123,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int | None
         end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            coded = (x for some in in_slices(texts) for x in cache.encode(some))
+            coded = (x for some in in_slices(texts, SLICE_TEXTS) for x in cache.encode(some))
             for doc_id, more in zip(batch.column(0).to_pylist(), coded):
                 ids.append(more + end)
                 held += len(ids[-1]) // 4

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keelson.llm import (
     components, encoding, exact_dedup, mixing, near_duplicates, packing, pii, quality, topk, toxicity, url_lists,
@@ -64,14 +65,19 @@ def test_byte_bpe(docs):
             assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
 
 
-def test_token_file(docs, tmp_path):
+def test_token_file(spark, tmp_path):
+    """Ids are those that the tokenizer library gives to whole texts."""
+    texts = [*TEXTS, "It's Don't WE'LL x's. 'tis (Word), e\u0301t\u00e9! \u212b. \u0130I; a.b,c a1b2. <|endoftext|> $$$ *** x\u0301,",
+             "\u1100\u1161. na\u00efve... \u00df?! 3.14 -- caf\u00e9's", "\ufb01x, \u01c5. \u2126!"]
+    library = Tokenizer.from_file(packing.vocabulary_path())
+    library.encode_special_tokens = True
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = packing.pack_and_read(docs, packing.vocabulary_path(), f"{tmp_path}/ids").orderBy("doc_id").collect()
     start = 0
-    for row, text in zip(found, TEXTS, strict=True):
-        cache, _ = packing._tokenizer(packing.vocabulary_path())
-        ids = cache.encode([text or ""])[0] + np.array([packing.END_ID], "<u4").tobytes()
-        assert tuple(row)[1:] == (start, len(ids) // 4, zlib.crc32(ids))
-        start += len(ids) // 4
+    for row, text in zip(found, texts, strict=True):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
+        assert tuple(row)[1:] == (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
 
 
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
