@@ -29,14 +29,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
+from keelson.llm.labelled import BROADCAST_ROWS
 from keelson.llm.rows import as_documents, keep_rows, with_row_keys
 from keelson.llm.staging import prepare, staged
 from keelson.llm.words import hashed_words, mix, shingles
 from keelson.sources.tables import read_table
 
 TILE_SHINGLES = 2_000_000  # of one side of a tile, 16 MB
-COUNT_BITS = 22  # shingles are counted in so many slots, 4 MB
-OFTEN = 4
+COUNT_BITS = 23  # shingles are counted in so many slots, 8 MB
+COUNT_BLOCK = 1 << 14
 
 
 def _slots(found: np.ndarray) -> np.ndarray:
@@ -68,21 +69,36 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def rough_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """About how often the shingles of each slot occur, as powers of two.
+    """About how often the shingles of each slot occur, on a logarithmic scale.
 
-    Tasks only tell of slots they met ``OFTEN``.  The counts order shingles and decide
-    nothing else, so they may be rough, also where many shingles share a slot.
+    The counts order shingles and decide nothing else, so they may be rough, also
+    where many shingles share a slot.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.uint16)
         for _, found in _sets(batches, width):
             np.add.at(counts, _slots(np.concatenate(found)), 1)
-        slots = np.flatnonzero(counts >= OFTEN)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
-
-    sums = docs.select("doc_id", "text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+        capped = np.minimum(counts, 255).astype(np.uint8).tobytes()
+        yield pa.RecordBatch.from_arrays([
+            pa.array(range(0, len(capped), COUNT_BLOCK), pa.int64()),
+            pa.array([capped[i:i + COUNT_BLOCK] for i in range(0, len(capped), COUNT_BLOCK)], pa.binary())],
+            names=["first", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for first, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                more = np.frombuffer(counts, np.uint8)
+                sums[first] = sums.get(first, np.zeros(COUNT_BLOCK, np.int64)) + more
+        weights = [np.minimum(8 * np.log2(x + 1), 255).astype(np.uint8).tobytes() for x in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array(weights, pa.binary())],
+                                         names=["first", "counts"])
+
+    schema = "first long, counts binary"
+    blocks = docs.select("doc_id", "text").mapInArrow(count, schema).repartition("first").mapInArrow(add_up, schema)
     often = np.zeros(1 << COUNT_BITS, np.uint8)
-    often[sums["slot"].to_numpy()] = np.log2(sums["n"].to_numpy())
+    for first, counts in blocks.collect():  # 8 MB in all
+        often[first:first + COUNT_BLOCK] = np.frombuffer(counts, np.uint8)
     return often
 
 
@@ -177,6 +193,12 @@ def tiles(members: DataFrame, percent: int) -> DataFrame:
         "doc_id", "component", "band", "low", "square.*")
 
 
+def _sent(rows: DataFrame) -> DataFrame:
+    """A stored table, to be sent to the texts while it is small: else the join moves
+    them all."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents (doc_id, text) under shingle similarity.
 
@@ -206,7 +228,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = chosen.select("doc_id", "n_shingles").join(
         families.withColumnRenamed("node", "doc_id"), "doc_id")
-    sets = shingle_sets(known.join(families, F.col("doc_id") == F.col("node"), "left_semi"), width)
+    placed = staged(tiles(members, percent), "tiles")
+    sets = shingle_sets(known.join(_sent(families), F.col("doc_id") == F.col("node"), "left_semi"), width)
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def link(rows: pa.Table) -> pa.Table:
@@ -219,7 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pa.table([ids[[a for a, _ in links]], ids[[b for _, b in links]]] if links else
                         [[], []], schema=schema)
 
-    links = tiles(members, percent).join(sets, "doc_id").groupBy("component", "band", "x", "y").applyInArrow(
+    links = sets.join(_sent(placed), "doc_id").groupBy("component", "band", "x", "y").applyInArrow(
         link, "a long, b long")
     again = found.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     repeated = again.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("b")).where("low != b")

@@ -121,7 +121,6 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, width, percent, t
     """Families of edited copies, some just below and some just above the threshold,
     compared whole and in many small tiles."""
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", tile)
-    monkeypatch.setattr(near_duplicates, "OFTEN", 2)
     random, texts = np.random.default_rng(3), [None, "", "a b", "A  B", "a"]
     for family in range(4):
         base = [f"f{family}x{i}" for i in range(20 + 60 * family)]
