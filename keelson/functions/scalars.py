@@ -114,3 +114,10 @@ def matches_prefix(c, pattern: str) -> Column:
     """True when the text starts with a match of the regular expression
     ``pattern`` (``rlike`` alone matches anywhere)."""
     return _col(c).rlike(f"^(?:{pattern})")
+
+
+def iso_time_text(col: str, zone: str = "") -> Column:
+    """A time as ISO-8601 text, with milliseconds or, where it has more digits,
+    microseconds.  ``zone`` is the pattern of the zone, if it is to be shown."""
+    text = F.date_format(col, f"yyyy-MM-dd'T'HH:mm:ss.SSSSSS{zone}")
+    return F.regexp_replace(text, r"(\.\d{3})000", "$1")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions import text_to_timestamp, whole_number
+from keelson.functions import iso_time_text, text_to_timestamp, whole_number
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -269,10 +269,7 @@ def publish_messages(df: DataFrame, key: str | None = None) -> DataFrame:
     Times are ISO-8601 local time, with milliseconds or, where they have more
     digits, microseconds."""
     def as_sent(name: str, kind: str) -> Column:
-        if not kind.startswith("timestamp"):
-            return F.col(name)
-        text = F.date_format(name, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        return F.regexp_replace(text, r"(\.\d{3})000$", "$1").alias(name)
+        return iso_time_text(name).alias(name) if kind.startswith("timestamp") else F.col(name)
 
     k = F.col(key).cast("string") if key else F.lit(None).cast("string")
     return df.select(k.alias("key"), F.to_json(F.struct(*[as_sent(*c) for c in df.dtypes])).alias("value"))

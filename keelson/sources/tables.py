@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelson.functions import iso_time_text
+
 
 # JSON writers keep milliseconds only, unless told otherwise.
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -81,7 +83,9 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append one JSON object per row, timestamps in ISO-8601, NULLs kept."""
-    (df.write.mode(mode).options(**JSON_TIMES)
+    zones = {"timestamp": "XXX", "timestamp_ntz": ""}
+    rows = df.select(*[iso_time_text(c, zones[kind]).alias(c) if kind in zones else F.col(c) for c, kind in df.dtypes])
+    (rows.write.mode(mode).options(**JSON_TIMES)
        .option("ignoreNullFields", "false")
        .json(path))
 
