@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.operators.merge import latest_per_key
 from keelson.sources.messages import ORDER_COLUMNS, PAYMENT_COLUMNS
 
 
@@ -112,3 +113,26 @@ def dead_letter_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count_if(F.col("_first").isNotNull() & (F.col("_k") > F.col("_first"))).alias("matched"),
         F.count_if(early).alias("dead_order_later"),
         F.count_if(F.col("_first").isNull()).alias("dead_no_order"))
+
+
+def payment_discrepancies(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose completed payments don't fit them, one row for each ``problem``:
+    ``no order``, ``unpaid`` (shipped or delivered), ``cancelled`` (but paid) and ``overpaid``.
+
+    The last message of an order or payment id counts, whichever came first.
+    """
+    last = ["ts", "partition", "offset"]
+    paid = (latest_per_key(payments.where(F.col("payment_id").isNotNull())
+                           .select("payment_id", "order_id", "payment_status", *last), ["payment_id"], last)
+            .where(F.col("payment_status") == "Completed")
+            .groupBy("order_id").agg(F.sort_array(F.collect_list("payment_id")).alias("payment_ids")))
+    current = order_latest_state(orders).select("order_id", "customer_id", "order_status", F.lit(True).alias("known"))
+    both = current.join(paid, "order_id", "full").withColumn(
+        "payment_ids", F.coalesce("payment_ids", F.array().cast("array<bigint>")))
+    times, status = F.size("payment_ids"), F.col("order_status")
+    problems = F.array_compact(F.array(
+        F.when(F.col("known").isNull(), "no order"),
+        F.when(status.isin("Shipped", "Delivered") & (times == 0), "unpaid"),
+        F.when((status == "Cancelled") & (times > 0), "cancelled"),
+        F.when(F.col("known") & (times > 1), "overpaid")))
+    return both.select("order_id", F.explode(problems).alias("problem"), "customer_id", "order_status", "payment_ids")

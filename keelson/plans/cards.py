@@ -279,6 +279,55 @@ def run_card_fastest_to_nth(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_fastest_to_nth(transactions(spark, data_dir))
 
 
+def card_spend_forecast(tx: DataFrame, test_months: int = 6) -> DataFrame:
+    """Expected spend of each card and expense type for the latest month, which is still
+    open, and for the ``test_months`` before it next to what was spent.
+
+    Candidates are the previous month, the same month a year before, and the mean spend a
+    day over the last 3, 6 or 12 months.  Each month takes the candidate with the smallest
+    error over all pairs in the months before it, so a forecast knows nothing of its own
+    month or later ones.  Rows are summed by month first; the rest works on those sums.
+    """
+    pair = ["card_type", "exp_type"]
+    spend = (tx.where(F.col("transaction_date").isNotNull())
+             .groupBy(*pair, F.trunc("transaction_date", "month").alias("month"))
+             .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("spend")))
+    calendar = spend.agg(F.sort_array(F.collect_set("month")).alias("months"))
+    grid = spend.select(*pair).distinct().crossJoin(F.broadcast(calendar)).select(
+        *pair, F.size("months").alias("n"), F.posexplode("months").alias("at", "month"))
+    full = _ns_join(grid, spend, [*pair, "month"], "left").withColumn("actual", F.coalesce("spend", F.lit(0)))
+
+    days = F.dayofmonth(F.last_day("month"))
+    history = Window.partitionBy(*pair).orderBy("month")
+
+    def daily_mean(months: int):
+        recent = history.rowsBetween(-months, -1)
+        return F.sum("actual").over(recent) / F.sum(days).over(recent) * days
+
+    previous = F.lag("actual").over(history).cast("double")
+    year_before = F.coalesce(F.lag("actual", 12).over(history).cast("double"), previous)
+    candidates = [daily_mean(12), daily_mean(6), daily_mean(3), previous, year_before]
+    tried = full.select(*pair, "month", "at", "n", "actual", F.array(*candidates).alias("candidates"))
+
+    errors = tried.groupBy("month").agg(*[
+        F.coalesce(F.sum(F.abs(F.col("candidates")[i] - F.col("actual"))), F.lit(0.0)).alias(f"e{i}")
+        for i in range(len(candidates))])
+    # One row a month.
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    totals = F.array(*[F.struct(F.coalesce(F.sum(f"e{i}").over(earlier), F.lit(0.0)).alias("error"), F.lit(i).alias("i"))
+                       for i in range(len(candidates))])
+    chosen = errors.select("month", F.array_min(totals).getField("i").alias("best"))
+    is_open = F.col("at") == F.col("n") - 1
+    tested = (F.col("at") > 0) & (F.col("at") >= F.col("n") - 1 - test_months)
+    return tried.where(is_open | tested).join(chosen, "month").select(
+        *pair, "month", F.coalesce(F.get("candidates", F.col("best")), F.lit(0.0)).alias("forecast"),
+        F.when(~is_open, F.col("actual")).alias("actual"))
+
+
+def run_card_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_spend_forecast(transactions(spark, data_dir))
+
+
 # DuckDB statements of what each report returns, over a view per table.
 # They are written the direct way (window over raw rows, lag over months),
 # so they check the scalable plans above rather than repeat them.

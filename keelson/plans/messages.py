@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keelson.functions import last_four
 from keelson.operators import reconcile
 from keelson.operators.history import first_crossing, slice_sums, version_history
+from keelson.operators.linking import linked_groups
 from keelson.session import prepare
 from keelson.sources.messages import (
     CALL_COLUMNS, CALL_FIELDS, ORDER_COLUMNS, PROFILE_COLUMNS, parse_ad_costs, parse_ads, parse_calls, parse_orders,
@@ -232,6 +233,11 @@ def run_payment_card_last_four(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_card_last_four(broker(spark, data_dir))
 
 
+def run_order_payment_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = broker(spark, data_dir)
+    return reconcile.payment_discrepancies(orders(m), payments(m))
+
+
 # ------------------------------------------------------------ user profiles
 
 def profiles(msgs: DataFrame) -> DataFrame:
@@ -256,6 +262,23 @@ def run_user_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(profiles(broker(spark, data_dir)))
 
 
+def profile_people(p: DataFrame) -> DataFrame:
+    """Which profiles belong to one person: those linked by an e-mail address or phone
+    number, over any number of profiles.  ``person_id`` is the smallest of their ids."""
+    ids = p.select("id", "email", "phone").distinct()
+    email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    contacts = F.array(F.when(email != "", F.concat(F.lit("email "), email)),
+                       F.when(digits != "", F.concat(F.lit("phone "), digits)))
+    people = linked_groups(ids.select("id", F.explode(contacts).alias("contact")), "id", "contact")
+    sizes = people.groupBy("group").agg(F.count(F.lit(1)).alias("profiles"))
+    return people.join(sizes, "group").select("id", F.col("group").alias("person_id"), "profiles")
+
+
+def run_user_profile_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_people(profiles(broker(spark, data_dir)))
+
+
 # --------------------------------------------------------------- quarantine
 
 def message_quarantine(msgs: DataFrame) -> DataFrame:
@@ -558,3 +581,33 @@ SELECT order_id, ROW_NUMBER() OVER w AS version, customer_id, item, quantity, pr
        creation_date, ts AS valid_from, LEAD(ts) OVER w AS valid_to
 FROM c WINDOW w AS (PARTITION BY order_id ORDER BY ts, p, o)
 """
+
+PAYMENT_DISCREPANCIES_SQL = _ORDERS_AND_PAYMENTS + """
+, paid AS (SELECT order_id, list(payment_id ORDER BY payment_id) AS ids FROM (
+             SELECT *, ROW_NUMBER() OVER (PARTITION BY payment_id
+                                          ORDER BY ts DESC, "partition" DESC, "offset" DESC) AS rn
+             FROM pays WHERE payment_id IS NOT NULL)
+           WHERE rn = 1 AND payment_status = 'Completed' GROUP BY order_id),
+b AS (SELECT COALESCE(o.order_id, p.order_id) AS order_id, o.order_id IS NOT NULL AS known, o.customer_id,
+             o.order_status, COALESCE(p.ids, []) AS payment_ids
+      FROM (SELECT * FROM ranked WHERE last_rn = 1) o FULL JOIN paid p ON p.order_id = o.order_id)
+SELECT order_id, problem, customer_id, order_status, payment_ids FROM (
+  SELECT *, 'no order' AS problem FROM b WHERE NOT known
+  UNION ALL SELECT *, 'unpaid' FROM b WHERE order_status IN ('Shipped', 'Delivered') AND len(payment_ids) = 0
+  UNION ALL SELECT *, 'cancelled' FROM b WHERE order_status = 'Cancelled' AND len(payment_ids) > 0
+  UNION ALL SELECT *, 'overpaid' FROM b WHERE known AND len(payment_ids) > 1)
+"""
+
+PROFILE_PEOPLE_SQL = r"""
+WITH RECURSIVE p AS (
+  SELECT DISTINCT sha256("value") AS id, json_extract_string("value", '$.results[0].email') AS email,
+         json_extract_string("value", '$.results[0].phone') AS phone
+  FROM broker_messages
+  WHERE topic = 'user_profiles' AND TRY(json_type("value", '$.results[0]')) = 'OBJECT'),
+k AS (SELECT id, 'e' || lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS contact FROM p
+      UNION SELECT id, 'p' || regexp_replace(phone, '[^0-9]', '', 'g') FROM p),
+links AS (SELECT DISTINCT a.id, b.id AS other FROM k a JOIN k b ON a.contact = b.contact AND length(a.contact) > 1),
+reach AS (SELECT id, id AS other FROM p
+          UNION SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other)
+SELECT id, MIN(other) AS person_id, COUNT(*) AS profiles FROM reach GROUP BY id
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.functions import whole_number
 from keelson.operators.quality import (
     between, failed_rows, is_complete, passing_rows, row_outcomes, rule_outcomes,
 )
@@ -96,6 +97,36 @@ def run_movie_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_rows(movies_raw(spark, data_dir), rating_rules())
 
 
+def movie_people_careers(movies: DataFrame) -> DataFrame:
+    """The films, years, ratings and gross of everyone who directed or starred, and the
+    ``partner`` who is named in most of their films (ties go to the smallest name).
+
+    Repeated rows are one film.  A film names five people at most, so the pairs of people
+    grow with the films alone and are counted before they are shuffled.
+    """
+    stars = [F.trim(c) for c in ("star1", "star2", "star3", "star4")]
+    year = F.when(F.col("released_year").rlike(r"\A[0-9]{4}\z"), F.col("released_year").cast("int"))
+    named = movies.distinct().select(
+        F.trim("director").alias("director"), F.array(*stars).alias("stars"), year.alias("year"),
+        "imdb_rating", F.coalesce(whole_number(F.replace("gross", F.lit(","), F.lit("")), "bigint"), F.lit(0)).alias("gross"))
+    people = F.filter(F.array_distinct(F.concat(F.array("director"), "stars")), lambda name: name != "")
+    roles = (named.withColumn("people", people).select("*", F.explode("people").alias("person")))
+    careers = roles.groupBy("person").agg(
+        F.count(F.lit(1)).alias("films"), F.count_if(F.col("director") == F.col("person")).alias("directed"),
+        F.count_if(F.exists("stars", lambda name: name.eqNullSafe(F.col("person")))).alias("starred"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.avg("imdb_rating").alias("avg_rating"),
+        F.sum("gross").alias("total_gross"))
+    pairs = (roles.select("person", F.explode("people").alias("partner")).where("person != partner")
+             .groupBy("person", "partner").agg(F.count(F.lit(1)).alias("together")))
+    closest = pairs.groupBy("person").agg(F.min(F.struct((-F.col("together")).alias("less"), "partner")).alias("best"))
+    return careers.join(closest, "person", "left").select(
+        *careers.columns, F.col("best.partner").alias("partner"), (-F.col("best.less")).alias("films_together"))
+
+
+def run_movie_people_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_people_careers(movies_raw(spark, data_dir))
+
+
 # DuckDB statements of what each query returns, over a view per table.
 _RULE1 = 'IsComplete "imdb_rating"'
 _RULE2 = 'ColumnValues "imdb_rating" between 8.5 and 10.3'
@@ -148,3 +179,25 @@ SELECT *, CASE WHEN len(DataQualityRulesFail) > 0 THEN 'Failed' ELSE 'Passed' EN
 FAILED_ROWS_SQL = _OUTCOMES + """
 SELECT *, 'Failed' AS DataQualityEvaluationResult FROM o WHERE len(DataQualityRulesFail) > 0
 """
+
+PEOPLE_CAREERS_SQL = r"""
+WITH f AS (SELECT *, row_number() OVER () AS film FROM (SELECT DISTINCT * FROM movies)),
+named AS (SELECT film, 'director' AS role, trim(director, ' ') AS person FROM f
+          UNION ALL SELECT film, 'star', trim(unnest([star1, star2, star3, star4]), ' ') FROM f),
+r AS (SELECT film, person, bool_or(role = 'director') AS directs, bool_or(role = 'star') AS stars
+      FROM named WHERE person <> '' GROUP BY film, person),
+pairs AS (SELECT a.person, b.person AS partner, COUNT(*) AS together
+          FROM r a JOIN r b ON a.film = b.film AND a.person <> b.person GROUP BY 1, 2),
+best AS (SELECT *, row_number() OVER (PARTITION BY person ORDER BY together DESC, partner) AS place FROM pairs),
+careers AS (
+  SELECT person, COUNT(*) AS films, COUNT(*) FILTER (WHERE directs) AS directed,
+         COUNT(*) FILTER (WHERE stars) AS starred,
+         MIN(CASE WHEN regexp_full_match(released_year, '[0-9]{4}') THEN released_year::INTEGER END) AS first_year,
+         MAX(CASE WHEN regexp_full_match(released_year, '[0-9]{4}') THEN released_year::INTEGER END) AS last_year,
+         AVG(imdb_rating) AS avg_rating,
+         SUM(CASE WHEN regexp_full_match(replace(gross, ',', ''), '[+-]?[0-9]+')
+                  THEN replace(gross, ',', '')::BIGINT ELSE 0 END) AS total_gross
+  FROM r JOIN f USING (film) GROUP BY person)
+SELECT careers.*, partner, together AS films_together
+FROM careers LEFT JOIN best ON best.person = careers.person AND place = 1
+"""

@@ -255,6 +255,29 @@ def run_music_albums_bought_together(spark: SparkSession, data_dir: str) -> Data
     return music_albums_bought_together(s.invoices, s.lines, s.tracks)
 
 
+def music_customer_retention(invoices: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month (``cohort``), how many bought again in
+    each later month, and for how much.  Invoices without value are no purchases.
+
+    Purchases are summed by customer and month first, so a busy customer is no burden.
+    """
+    bought = (invoices.where("total > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL")
+              .groupBy("customer_id", F.trunc("invoice_date", "month").alias("month"))
+              .agg(F.sum("total").alias("spent")))
+    first = bought.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("customers"))
+    later = F.months_between("month", "cohort").cast("int")
+    active = (bought.join(first, "customer_id").groupBy("cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("active"), F.sum("spent").cast("decimal(38,2)").alias("revenue")))
+    return active.join(sizes, "cohort").select(
+        "cohort", "months_later", "customers", "active", (F.col("active") / F.col("customers")).alias("retention"),
+        "revenue")
+
+
+def run_music_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return music_customer_retention(Store(spark, data_dir).invoices)
+
+
 # DuckDB statements of what each report returns, over a view per table.
 
 SENIOR_EMPLOYEE_SQL = """
@@ -381,3 +404,14 @@ SELECT album_id, companion_id, (SELECT MIN(album_title) FROM music_tracks t WHER
        shared, similarity, place
 FROM r WHERE place <= 10
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH p AS (SELECT customer_id, total, date_trunc('month', invoice_date) AS month,
+                  date_trunc('month', MIN(invoice_date) OVER (PARTITION BY customer_id)) AS cohort
+           FROM music_invoices WHERE total > 0),
+sizes AS (SELECT cohort, COUNT(DISTINCT customer_id) AS customers FROM p GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later,
+       ANY_VALUE(customers) AS customers, COUNT(DISTINCT customer_id) AS active,
+       COUNT(DISTINCT customer_id) / ANY_VALUE(customers) AS retention, SUM(total) AS revenue
+FROM p JOIN sizes USING (cohort) GROUP BY 1, 2
+"""

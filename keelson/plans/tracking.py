@@ -154,6 +154,46 @@ def run_tracking_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame
     return tracking_delivery_times(landing_lines(spark, data_dir))
 
 
+def tracking_backlog_by_day(lines: DataFrame, stuck_days: int = 7,
+                            finished: tuple[str, ...] = ("Delivered", "Returned")) -> DataFrame:
+    """Packages still under way at the end of each day that has updates, by status, and
+    how many of them had no update for more than ``stuck_days`` days.
+
+    A package stands as in its latest row of the day until its next row.  Each such stay
+    adds one to its status on its first day and takes it away on the day of the next row, so
+    only one change for each status and day is summed up, however many packages there are.
+    """
+    rows = valid_tracking(lines).select(
+        "tracking_num", "status", F.to_date("last_update_timestamp").alias("day"), *NEWER_ORDER)
+    standing = latest_per_key(rows, ["tracking_num", "day"], NEWER_ORDER)
+    stays = standing.select("day", "status", F.lead("day").over(
+        Window.partitionBy("tracking_num").orderBy("day")).alias("until"))
+    under_way = stays.where(F.col("status").isNull() | ~F.col("status").isin(*finished))
+
+    def change(day, packages: int, stuck: int):
+        return F.struct(day.alias("day"), F.lit(packages).alias("packages"), F.lit(stuck).alias("stuck"))
+
+    stuck_from = F.date_add("day", stuck_days + 1)
+    stays_stuck = F.coalesce(stuck_from < F.col("until"), F.lit(True))
+    changes = F.array(change(F.col("day"), 1, 0), change(F.col("until"), -1, 0),
+                      change(F.when(stays_stuck, stuck_from), 0, 1), change(F.when(stays_stuck, F.col("until")), 0, -1))
+    daily = (under_way.select("status", F.explode(changes).alias("c")).where("c.day IS NOT NULL")
+             .groupBy("status", "c.day").agg(F.sum("c.packages").alias("packages"), F.sum("c.stuck").alias("stuck")))
+    in_order = Window.partitionBy("status").orderBy("day")
+    levels = daily.select("status", "day", F.lead("day").over(in_order).alias("until"),
+                          F.sum("packages").over(in_order).alias("packages"), F.sum("stuck").over(in_order).alias("stuck"))
+    days = rows.select("day").distinct()
+    last = days.agg(F.max("day").alias("last"))
+    held = levels.where("packages > 0").crossJoin(F.broadcast(last)).withColumn(
+        "to", F.least(F.date_sub("until", 1), "last")).where("day <= to")
+    return held.select(F.explode(F.sequence("day", "to")).alias("day"), "status", "packages", "stuck").join(
+        days, "day", "left_semi")
+
+
+def run_tracking_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracking_backlog_by_day(landing_lines(spark, data_dir))
+
+
 # DuckDB statements of what the tracking reports return, over a view per
 # table (lines split as in the patient statements).
 _VALID_TRACKING = r"""
@@ -263,3 +303,13 @@ SELECT COALESCE(path, '') AS status_path,
        MAX(package_deliver_date - pck_recieved_date) AS max_days
 FROM r LEFT JOIN paths USING (tracking_num) WHERE rn = 1 GROUP BY 1, 2
 """
+
+BACKLOG_BY_DAY_SQL = _VALID_TRACKING + """
+, days AS (SELECT DISTINCT CAST(last_update_timestamp AS DATE) AS day FROM v),
+r AS (SELECT day, status, CAST(last_update_timestamp AS DATE) AS dated,
+             ROW_NUMBER() OVER (PARTITION BY day, tracking_num ORDER BY last_update_timestamp DESC,
+                  landed_at DESC, file_name DESC, line_number DESC) AS rn
+      FROM days JOIN v ON CAST(last_update_timestamp AS DATE) <= day)
+SELECT day, status, COUNT(*) AS packages, COUNT(*) FILTER (WHERE day - dated > 7) AS stuck
+FROM r WHERE rn = 1 AND (status IS NULL OR status NOT IN ('Delivered', 'Returned')) GROUP BY day, status
+"""
