@@ -4,9 +4,11 @@ Four patterns with checks (e-mail, IP address, payment card, phone) give the bas
 spans.  Generous generators then propose every run that could be a contact or a
 number; their spans overlap the base ones and each other.  Gradient-boosted trees
 judge a proposal by its format and its surroundings.  They learn from proposals
-that a base span confirms or not, and a threshold calibrated on proposals kept
-back picks what is redacted besides the base spans: a card number with a wrong
-digit, say, or a phone number without its plus sign.
+that a base span confirms, those with a plus sign also shown without it, and from ones
+that are something else: bare numbers, dates, card numbers with a wrong digit.  What is
+neither teaches nothing, as it may well be personal.
+A threshold calibrated on proposals kept back picks what is redacted besides the base
+spans: a phone number without its plus sign, say, or an address with an accent.
 
 Everything runs in Spark's own functions.  Patterns are written so that their
 cost is linear in the text: runs are taken whole and are not tried again from
@@ -41,6 +43,10 @@ GENERATORS = {
 # A text without these cannot match, which a plain search finds out faster.
 NEEDED = {"email": "@", "ip": ".", "phone": "+", "contact": "@"}
 IP_ADDRESS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}"
+# What is no personal data unless a base span confirms it: bare or dotted numbers, long
+# ones in groups, dates, and an @ without a domain.
+SOMETHING_ELSE = (r"^(?:[0-9.]++|[0-9](?:[ -]?[0-9]){12,}+|[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}(?![0-9]).*"
+                  r"|[^@]*@[^.]*)$")
 CONTEXT = 24
 TRAINING_SPANS = 20_000
 PRECISION = 0.98
@@ -109,12 +115,20 @@ def span_features(span: Column) -> Column:
     measures = [F.char_length(found), F.regexp_count(found, F.lit("[0-9]")), F.regexp_count(found, F.lit("[A-Za-z]")),
                 F.regexp_count(found, F.lit("[ ()-]")), F.regexp_count(found, F.lit(r"\.")),
                 F.contains(found, F.lit("@")), F.startswith(found, F.lit("+")),
+                F.call_function("luhn_check", _digits(found)),
                 F.regexp_count(before, F.lit("[0-9]")), F.regexp_count(after, F.lit("[0-9]")),
                 before.rlike(r"[.!?:]\s*$"), before.rlike(r"(?i)(mail|phone|call|tel|card|fax|contact)\W*$"),
                 after.rlike(r"^\s*$"), before.rlike(r"^\s*$")]
     return F.array(*(m.cast("double") for m in measures))
 
 
+def _with_disguises(spans: Column) -> Column:
+    """``spans``, and those that begin with a plus sign once more without it."""
+    plain = F.transform(F.filter(spans, lambda s: F.startswith(s["found"], F.lit("+"))),
+                        lambda s: s.withField("found", F.ltrim(s["found"], F.lit("+"))))
+    return F.concat(spans, plain)
+
+
 def _tree(node, features: Column) -> Column:
     """A fitted tree as nested conditions (leaves have no children)."""
     if node.subtreeDepth() == 0:
@@ -128,15 +142,18 @@ def train_chooser(docs: DataFrame) -> Callable[[Column], Column] | None:
     """A test for proposals, learned from ``docs``; None if there is nothing to
     learn from.
 
-    A fifth of all proposals, chosen by hash, is kept back.  The trees see at most
+    A fifth of all proposals, chosen by hash, is kept back, together with their disguises.  The trees see at most
     ``TRAINING_SPANS`` different ones of the others.  All that were kept back then
     give the lowest score from which on ``PRECISION`` of the proposals are confirmed
-    by a base span.
+    by a base span.  Only confirmed proposals and those that are ``SOMETHING_ELSE`` count.
     """
     spans = docs.select(proposed_spans(F.col("text")).alias("proposed"), base_spans(F.col("text")).alias("base"))
-    marked = staged(spans.where(F.size("proposed") > 0).select(F.explode(F.transform("proposed", lambda s: F.struct(
+    judged = F.transform(_with_disguises(F.col("proposed")), lambda s: F.struct(
         span_features(s).alias("measures"), _overlaps(s, F.col("base")).cast("double").alias("label"),
-        F.xxhash64(s["found"], s["before"], s["after"]).alias("order")))).alias("s")).select("s.*"), "proposals")
+        s["found"].rlike(SOMETHING_ELSE).alias("something_else"),
+        F.xxhash64(F.ltrim(s["found"], F.lit("+")), s["before"], s["after"]).alias("order")))
+    marked = staged(spans.where(F.size("proposed") > 0).select(F.explode(judged).alias("s")).select("s.*")
+                    .where("label = 1 OR something_else").drop("something_else"), "proposals")
     kept_back = F.pmod(F.col("order"), F.lit(5)) == 0
     sample = staged(marked.where(~kept_back).distinct().orderBy("order", "label").limit(TRAINING_SPANS),
                     "spans").withColumn("features", array_to_vector("measures"))

@@ -247,6 +247,28 @@ def test_personal_data(spark):
     assert report.count() == len(texts) and report.agg(F.sum("n_email")).first()[0] == 4
 
 
+def test_personal_data_in_other_forms(spark):
+    """Made-up numbers and addresses: the trees see the usual forms only, and are held
+    against phone numbers without a plus sign, accented addresses and other numbers."""
+    words = "the parcel went out early and came back late because nobody was at home".split()
+
+    def text(i: int, found: str) -> str:
+        return f"{' '.join(words[i % 7:i % 7 + 5])} {found} {' '.join(words[i % 5:i % 5 + 4])}"
+
+    usual = [f"+1 ({200 + i}) 555-{3000 + 7 * i}" for i in range(300)] + [f"w{i}@mail.example" for i in range(300)]
+    numbers = [f"{4000000000000000 + 97 * i * i}" for i in range(600)]
+    hidden = [f"1 ({600 + i}) 555-{6000 + 3 * i}" for i in range(60)] + [f"ren\u00e9@m{i}.example" for i in range(60)]
+    others = [f"{7000000000000000 + 89 * i * i}" for i in range(1, 120)]
+    found = usual + numbers + hidden + others
+    docs = spark.createDataFrame([(i, text(i, f)) for i, f in enumerate(found)], "doc_id long, text string")
+    rows = {r.doc_id: (len(r.base), [s.found for s in r.extra]) for r in pii.find_personal_data(docs).collect()}
+    first = len(usual) + len(numbers)
+    right = sum(rows[first + i] == (0, [f]) for i, f in enumerate(hidden))
+    wrong = sum(len(extra) for i, (_, extra) in rows.items() if not first <= i < first + len(hidden))
+    assert right >= 0.9 * len(hidden) and wrong <= 0.05 * right
+    assert all(rows[i] == (1, []) for i in range(len(usual)))
+
+
 def test_repeated_spans_leave_room_for_others(spark, monkeypatch):
     """Made-up addresses and numbers, each in 50 copies of a text."""
     monkeypatch.setattr(pii, "TRAINING_SPANS", 50)
