@@ -19,8 +19,8 @@ from keelson.operators.history import first_crossing, slice_sums, version_histor
 from keelson.operators.linking import linked_groups
 from keelson.session import prepare
 from keelson.sources.messages import (
-    CALL_COLUMNS, CALL_FIELDS, ORDER_COLUMNS, PROFILE_COLUMNS, parse_ad_costs, parse_ads, parse_calls, parse_orders,
-    parse_payments, parse_profiles, quarantine, topic_messages,
+    CALL_COLUMNS, CALL_FIELDS, ORDER_COLUMNS, PROFILE_COLUMNS, parse_ad_costs, parse_ad_figures, parse_ads,
+    parse_calls, parse_orders, parse_payments, parse_profiles, quarantine, topic_messages,
 )
 from keelson.sources.tables import read_table
 
@@ -81,6 +81,31 @@ def budget_report(costs: DataFrame, minutes: DataFrame, budget: int = 1000) -> D
         F.col("sum_after").alias("cost_after"))
 
 
+def ledger_entries(figures: DataFrame, grace: str = "10 minutes") -> DataFrame:
+    """Each ad's events by hour and the time ``booked_at`` which they are booked.
+
+    What arrives until ``grace`` after the hour is in its closing entry; later events
+    are in one correction for each clock hour of arrival.
+    """
+    hour = F.date_trunc("hour", "event_time")
+    closing = hour + F.expr(f"INTERVAL '1' HOUR + INTERVAL {grace}")
+    next_hour = F.date_trunc("hour", "ts") + F.expr("INTERVAL '1' HOUR")
+    booked = figures.select("ad_id", hour.alias("hour"), F.when(F.col("ts") <= closing, closing).otherwise(
+        next_hour).alias("booked_at"), F.lit(1).alias("events"), "clicks", "views", "cost")
+    return add_entries(booked)
+
+
+def add_entries(entries: DataFrame) -> DataFrame:
+    """Entries of the same ad, hour and booking time as one."""
+    return entries.groupBy("ad_id", "hour", "booked_at").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("events", "clicks", "views")],
+        F.sum("cost").cast("decimal(38,2)").alias("cost"))
+
+
+def run_ad_hourly_ledger_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger_entries(parse_ad_figures(topic_messages(broker(spark, data_dir), "ad_events")))
+
+
 def run_ad_budget_table(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = parse_ad_costs(topic_messages(broker(spark, data_dir), "ad_events"))
     return budget_report(costs, slice_sums(costs, "ad_id", "cost", "ts"))
@@ -611,3 +636,22 @@ reach AS (SELECT id, id AS other FROM p
           UNION SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other)
 SELECT id, MIN(other) AS person_id, COUNT(*) AS profiles FROM reach GROUP BY id
 """
+
+AD_HOURLY_LEDGER_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", ts, "key", "value"
+           FROM broker_messages WHERE topic = 'ad_events'),
+o AS (SELECT ts, "value" AS v FROM m WHERE TRY(json_type("value")) = 'OBJECT'),
+e AS (SELECT json_extract_string(v, '$.ad_id') AS ad_id, ts,
+             date_trunc('hour', TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP)) AS hour,
+             CASE WHEN json_type(v, '$.clicks') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract_string(v, '$.clicks') AS BIGINT) ELSE 0 END AS clicks,
+             CASE WHEN json_type(v, '$.views') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract_string(v, '$.views') AS BIGINT) ELSE 0 END AS views,
+             CASE WHEN json_type(v, '$.cost') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract_string(v, '$.cost') AS DECIMAL(38, 2)) ELSE 0 END AS cost
+      FROM o)
+SELECT ad_id, hour, CASE WHEN ts <= hour + INTERVAL 70 MINUTE THEN hour + INTERVAL 70 MINUTE
+                         ELSE date_trunc('hour', ts) + INTERVAL 1 HOUR END AS booked_at,
+       COUNT(*) AS events, SUM(clicks) AS clicks, SUM(views) AS views, SUM(cost) AS cost
+FROM e WHERE ad_id IS NOT NULL AND hour IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -130,6 +130,24 @@ def parse_ad_costs(msgs: DataFrame) -> DataFrame:
         F.col("event.ad_id").alias("ad_id"), "ts", "partition", "offset", "cost")
 
 
+def parse_ad_figures(msgs: DataFrame) -> DataFrame:
+    """The events of :func:`parse_ads` with the figures to bill: ``clicks`` and ``views``
+    where they are JSON integers, ``cost`` in cents where it is a JSON number, else 0."""
+    parsed = msgs.select(json_text_fields("value", ["ad_id", "timestamp"]).alias("event"), "ts", "partition", "offset",
+                         F.try_parse_json("value").alias("json"))
+
+    def figure(name: str, kinds: str, type_name: str):
+        value = F.try_variant_get("json", f"$.{name}", "variant")
+        sent = F.when(F.schema_of_variant(value).rlike(kinds), F.try_variant_get(value, "$", type_name))
+        return F.coalesce(sent, F.lit(0)).cast(type_name).alias(name)
+
+    return parsed.select(
+        F.col("event.ad_id").alias("ad_id"), F.col("event.timestamp").try_cast("timestamp").alias("event_time"),
+        "ts", "partition", "offset", figure("clicks", "^BIGINT", "bigint"), figure("views", "^BIGINT", "bigint"),
+        figure("cost", "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", "decimal(38,2)")).where(
+        "ad_id IS NOT NULL AND event_time IS NOT NULL")
+
+
 def parse_calls(msgs: DataFrame) -> DataFrame:
     """Call records: raw text fields plus the nine typed columns.
 

@@ -272,6 +272,28 @@ def test_budget_and_history_in_any_batches(spark, order):
     assert read_appended(spark, f"{work}/orders/quarantine").count() == 1
 
 
+def test_booked_hours_stay_as_they_are(spark):
+    """Made-up ad events over several batches and a restart; the last comes too late for
+    its hour's first correction, from a partition not seen before."""
+    work, day = scratch(), dt.datetime(2024, 3, 1)
+    arrivals = [(0, 5, 1), (0, 65, 2), (0, 75, 3), (0, 100, 4), (0, 130, 5), (0, 200, 6), (1, 90, 7), (1, 230, 8)]
+    rows = [("ad_events", p, i, day + dt.timedelta(minutes=m), None, json.dumps(
+        {"ad_id": "a", "timestamp": "2024-03-01T00:30:00Z", "clicks": c, "views": "9", "cost": 0.125}))
+        for i, (p, m, c) in enumerate(arrivals)]
+    ledger = []
+    for part in (rows[:3], rows[3:6], rows[6:]):
+        write_message_files(spark, f"{work}/in", part, 1)
+        got = message_jobs.ad_hourly_ledger(spark, message_stream(spark, f"{work}/in", max_files=1), f"{work}/ads")
+        booked = [tuple(r) for r in read_appended(spark, f"{work}/ads/ledger").orderBy("booked_at").collect()]
+        assert booked[:len(ledger)] == ledger
+        ledger = booked
+    assert [(r[2], r[3], r[4], r[5], str(r[6])) for r in ledger] == [
+        (day + dt.timedelta(minutes=70), 2, 3, 0, "0.26"), (day + dt.timedelta(hours=2), 2, 7, 0, "0.26"),
+        (day + dt.timedelta(hours=3), 1, 5, 0, "0.13")]
+    entries = got.orderBy("booked_at").collect()
+    assert len({r.booked_at for r in entries}) == len(entries) and sum(r.clicks for r in entries) == 36
+
+
 def test_product_feed_keeps_microseconds(spark):
     work = scratch()
     at = dt.datetime(2024, 3, 1, 12, 0, 0, 123456)
