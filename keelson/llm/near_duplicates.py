@@ -4,11 +4,12 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold, and a component is what links reach.  No link is lost:
 
 1. Equal sets are reduced to one.
-2. Shingles have a fixed order, the rarest first.  Of two linked sets, the first
-   shingles have one in common: as many of each set as a linked one may lack, and one
-   more.  Sets that share such a shingle, and whose sizes allow a link, fall into one
-   family.  Passages that many documents hold come late in the order, and so bring
-   only those together that have little else.
+2. Linked sets differ in a limited number of shingles.  Shingles are dealt by hash
+   into more parts than that, so two linked sets have the same shingles in one part at
+   least.  Sets that agree in a part fall into one family.  It takes several shingles
+   to agree by, so texts with a few phrases in common stay apart however large the
+   corpus is.  Passages that very many documents hold are left out where enough is
+   left without them.
 3. A family is cut into tiles by size, since linked sets are nearly as large as
    each other, and a large tile into squares.  Inside a tile each set has a
    hashed bitmap; the bits only one of two sets has bound their overlap from
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
@@ -38,19 +39,51 @@ from keelson.sources.tables import read_table
 TILE_SHINGLES = 2_000_000  # of one side of a tile, 16 MB
 COUNT_BITS = 23  # shingles are counted in so many slots, 8 MB
 COUNT_BLOCK = 1 << 14
+COMMON = 64  # occurrences from which shingles can count as common
+BUCKET_KEYS = 2_000_000  # compared in one task
+SENT_KEYS = 1_000_000  # gathered before they are sent to their buckets
+KEY_BYTES = 6
+_LOW_HALF = np.uint64((1 << 32) - 1)
 
 
 def _slots(found: np.ndarray) -> np.ndarray:
     return (mix(found) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def first_keys(found: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, one of which each linked set has among its own."""
-    count = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-    weight = often[_slots(found)]
-    least = np.partition(weight, count - 1)[count - 1] if count else 0
-    before = found[weight < least]
-    return np.append(before, found[weight == least][:count - len(before)])
+def size_bands(percent: int) -> np.ndarray:
+    """The smallest size of each band: linked sets are in the same band or in neighbours."""
+    lows = [1]
+    while lows[-1] < 1 << 40:
+        lows.append(100 * lows[-1] // percent + 1)
+    return np.array(lows)
+
+
+def part_keys(found: np.ndarray, common: np.ndarray, lows: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a set, one of which it shares with each other set it links to.
+
+    Two sets are compared by the band of the smaller one, which limits the shingles
+    that only one of them has to ``most``.  A set with more than ``most`` parts that
+    are not empty has one that the other set holds too.  Else it also gets keys of its
+    parts with the ``common`` shingles, and at last of its single shingles.
+    """
+    band = int(np.searchsorted(lows, len(found), "right")) - 1
+    keys, mixed = [np.empty(0, np.uint64)], mix(found)
+    rare = mixed[~common[_slots(found)]]
+    for smaller in range(max(band - 1, 0), band + 1):
+        most = int((100 - percent) * (lows[smaller + 1] - 1) // percent)
+        if not most:
+            continue  # only equal sets link
+        parts = most + most // 8 + 4
+        for level, some in enumerate((rare, mixed)):
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, ((some & _LOW_HALF) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), mix(some))
+            filled = np.flatnonzero(sums)
+            keys.append(mix(sums[filled] + mix((filled + (2 * smaller + level << 42)).astype(np.uint64))))
+            if len(filled) > most:
+                break
+        else:
+            keys.append(mix(mixed + np.uint64(smaller + 1)))
+    return np.concatenate(keys)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -68,11 +101,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
                                     pa.array(np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)))
 
 
-def rough_counts(docs: DataFrame, width: int) -> np.ndarray:
-    """About how often the shingles of each slot occur, on a logarithmic scale.
+def common_slots(docs: DataFrame, width: int) -> np.ndarray:
+    """Which slots hold shingles that are far more frequent than others.
 
-    The counts order shingles and decide nothing else, so they may be rough, also
-    where many shingles share a slot.
+    Keys may leave out any fixed choice of shingles, so counts may be rough, also where
+    many shingles share a slot.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.uint16)
@@ -99,24 +132,76 @@ def rough_counts(docs: DataFrame, width: int) -> np.ndarray:
     often = np.zeros(1 << COUNT_BITS, np.uint8)
     for first, counts in blocks.collect():  # 8 MB in all
         often[first:first + COUNT_BLOCK] = np.frombuffer(counts, np.uint8)
-    return often
-
+    return often > max(8 * math.log2(COMMON), np.median(often) + 24)  # 24: eight times as often
 
-def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: its number of shingles, two fingerprints of the whole set
-    and its first shingles."""
-    often = docs.sparkSession.sparkContext.broadcast(rough_counts(docs, width))
 
+def described(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: its number of shingles and two fingerprints of the whole set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, found in _sets(batches, width):
             whole = np.array([[mix(x).sum(), np.bitwise_xor.reduce(x)] for x in found], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                ids, pa.array([len(x) for x in found], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1]),
-                _lists([first_keys(x, often.value, percent) for x in found])],
-                names=["doc_id", "n_shingles", "f1", "f2", "keys"])
+                ids, pa.array([len(x) for x in found], pa.int64()), pa.array(whole[:, 0]), pa.array(whole[:, 1])],
+                names=["doc_id", "n_shingles", "f1", "f2"])
+
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, f1 long, f2 long")
+
+
+def agreements(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """Pairs (a, b) that connect all documents with a key in common.
+
+    Keys travel in blocks, each document's id once for its keys of a bucket, which takes
+    a third of the room of a row for each key.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(common_slots(docs, width))
+    lows = size_bands(percent)
+
+    def blocks(ids: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        owner = np.repeat(np.concatenate(ids), [len(x) for x in keys])
+        every = np.concatenate(keys)
+        bucket = ((every >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        owner, every, bucket = owner[order], every[order], bucket[order]
+        heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])))
+        counts = np.diff(np.append(heads, len(every))).astype(np.uint32)
+        names, ends = np.unique(bucket, return_index=True)
+        ends = np.append(ends, len(every))
+        places = np.searchsorted(heads, ends)
+        short = every.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+        return pa.RecordBatch.from_arrays([
+            pa.array(names), pa.array([owner[heads[a:b]].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
+            pa.array([counts[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
+            pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+            names=["bucket", "ids", "counts", "keys"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, keys, held = [], [], 0
+        for some, found in _sets(batches, width):
+            ids.append(some.to_numpy())
+            keys += [part_keys(x, common.value, lows, percent) if len(x) else x for x in found]
+            held += sum(map(len, keys[-len(found):]))
+            if held >= SENT_KEYS:
+                yield blocks(ids, keys)
+                ids, keys, held = [], [], 0
+        if held:
+            yield blocks(ids, keys)
+
+    def agree(rows: pa.Table) -> pa.Table:
+        ids, counts, short = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (
+            ("ids", np.int64), ("counts", np.uint32), ("keys", np.uint8)))
+        keys = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
+        keys[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
+        keys = keys.view(np.uint64).ravel()
+        order = np.argsort(keys)
+        keys, owner = keys[order], np.repeat(ids, counts)[order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        lowest = np.repeat(np.minimum.reduceat(owner, heads), np.diff(np.append(heads, len(keys))))
+        apart = owner != lowest
+        return pa.table([lowest[apart], owner[apart]], names=["a", "b"]).group_by(["a", "b"]).aggregate([])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, f1 long, f2 long, keys array<long>")
+        send, "bucket long, ids binary, counts binary, keys binary").repartition(buckets, "bucket").groupBy(
+        "bucket").applyInArrow(agree, "a long, b long")
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -211,25 +296,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     graph, linked through it.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    found = staged(described(known, width, percent), "shingles")
+    found = staged(described(known, width), "shingles")
     same = ["n_shingles", "f1", "f2"]
-    first = staged(found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "sets")
-    chosen = found.join(first, [found[c] == first[c] for c in same] + [found["doc_id"] == first["first_id"]],
-                        "left_semi")
-
-    # Neighbours by size among the sets that share a first shingle.
-    by_size = Window.partitionBy("key").orderBy("n_shingles", "doc_id")
-    near = chosen.select("doc_id", "n_shingles", F.explode("keys").alias("key")).select(
-        "doc_id", "n_shingles", F.lag("doc_id").over(by_size).alias("other"),
-        F.lag("n_shingles").over(by_size).alias("fewer"))
-    edges = near.where(100 * F.col("fewer") >= percent * F.col("n_shingles")).select(
-        F.col("other").alias("a"), F.col("doc_id").alias("b"))
-    families = staged(components(edges), "families")
-
-    members = chosen.select("doc_id", "n_shingles").join(
+    first = found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+    found = staged(found.join(first, same, "left"), "sets")
+    total = found.agg(F.sum("n_shingles")).first()[0] or 0
+    buckets = 1 + total * 3 * (100 - percent) // (100 * BUCKET_KEYS)
+    families = staged(components(agreements(known, width, percent, buckets)), "families")
+
+    members = found.where("doc_id = first_id").select("doc_id", "n_shingles").distinct().join(
         families.withColumnRenamed("node", "doc_id"), "doc_id")
     placed = staged(tiles(members, percent), "tiles")
-    sets = shingle_sets(known.join(_sent(families), F.col("doc_id") == F.col("node"), "left_semi"), width)
+    compared = staged(placed.select(F.col("doc_id").alias("node")).distinct(), "compared")
+    sets = shingle_sets(known.join(_sent(compared), F.col("doc_id") == F.col("node"), "left_semi"), width)
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def link(rows: pa.Table) -> pa.Table:
@@ -244,11 +323,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = sets.join(_sent(placed), "doc_id").groupBy("component", "band", "x", "y").applyInArrow(
         link, "a long, b long")
-    again = found.join(first, same).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    repeated = again.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("b")).where("low != b")
-    linked = components(links.union(repeated.select("low", "b")))
-    return found.drop("keys").join(first, same, "left").join(
-        linked, F.col("first_id") == F.col("node"), "left").select(
+    again = found.where("first_id is not null").groupBy("doc_id").agg(
+        F.min("first_id").alias("low"), F.max("first_id").alias("b")).where("low != b")
+    linked = components(links.union(again.select("low", "b")))
+    return found.join(linked, F.col("first_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
 
 

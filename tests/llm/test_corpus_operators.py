@@ -145,6 +145,40 @@ def test_near_duplicates_against_all_pairs(spark, monkeypatch, width, percent, t
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_with_some_phrases_in_common_are_not_compared(spark, monkeypatch):
+    """Each text shares rare phrases with the next one, but none is a near duplicate."""
+    seen = []
+    tiles = near_duplicates.tiles
+    monkeypatch.setattr(near_duplicates, "tiles", lambda members, percent: seen.append(members) or tiles(members, percent))
+    phrases = [[f"p{i}a{j}" for j in range(12)] for i in range(101)]
+    texts = [" ".join(phrases[i] + [f"t{i}w{j}" for j in range(100)] + phrases[i + 1]) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for width, percent in ((3, 90), (5, 80)):
+        found = near_duplicates.near_duplicates(docs, width, percent)
+        assert found.where("doc_id = component_id").count() == 100
+        assert seen.pop().count() < 20  # two may agree in a part with a single shingle
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_have_a_key_in_common(percent):
+    """Also small sets, and those that consist of common shingles for the most part."""
+    random, lows = np.random.default_rng(5), near_duplicates.size_bands(percent)
+    for size in [*range(2, 40), 100, 300, 1000]:
+        for share in (0.0, 0.5, 0.97, 1.0):
+            common = random.random(1 << near_duplicates.COUNT_BITS) < share if size % 5 == 0 else np.zeros(
+                1 << near_duplicates.COUNT_BITS, bool)
+            whole = np.unique(random.integers(1, 1 << 63, size).astype(np.uint64))
+            left_out = size * (100 - percent) // 100
+            for both in (0, 1):  # a part of the other set, or as large with others instead
+                less = np.append(whole[left_out // (1 + both):], random.integers(
+                    1, 1 << 63, both * (left_out // 2)).astype(np.uint64))
+                shared = len(np.intersect1d(whole, less))
+                if len(less) == shared == size or 100 * shared < percent * (size + len(less) - shared):
+                    continue
+                a, b = (near_duplicates.part_keys(np.sort(x), common, lows, percent) for x in (whole, less))
+                assert len(np.intersect1d(a, b))
+
+
 def test_shingles_of_hashed_words_are_those_of_the_text():
     (words, begins), = hashed_words(pa.array(["A b\nc", None, "a B", "c", "bc"]))
     assert begins.tolist() == [0, 3, 3, 5, 6, 7]
