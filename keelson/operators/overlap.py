@@ -7,19 +7,34 @@ from pyspark.sql import functions as F
 
 from keelson.operators.ranking import rank_filter
 
+TASK_PAIRS = 1_000_000  # that one task brings together or counts
 
-def shared_owners(owned: DataFrame, owner: str, item: str, most: int = 500) -> DataFrame:
+
+def shared_owners(owned: DataFrame, owner: str, item: str, most: int = 500, both_ways: bool = False) -> DataFrame:
     """``a``, ``b`` (a < b) and how many owners have ``both``, for all pairs that share one.
 
-    ``owned`` has one row for each owner and item.  An owner of more than ``most`` items
-    is cut into parts: each part's items meet all of the owner's items in a task of their
-    own, so a large owner's pairs are spread over many.
+    ``owned`` has one row for each owner and item; ``owners_a`` and ``owners_b`` count
+    those of each item.  An owner of more than ``most`` items is cut into parts: each
+    part's items meet all of the owner's items in a task of their own, so a large owner's
+    pairs are spread over many.  Tasks grow in number with the pairs, not in size.  All
+    pairs of an ``a`` are in one partition.  With ``both_ways`` each pair also comes as
+    (b, a).
     """
-    cuts = owned.groupBy(owner).agg(F.ceil(F.count(F.lit(1)) / most).alias("cuts")).where("cuts > 1")
-    cut = owned.join(cuts, owner, "left").select(owner, item, F.coalesce("cuts", F.lit(1)).alias("cuts"))
-    left = cut.select(owner, F.col(item).alias("a"), F.pmod(F.xxhash64(item), F.col("cuts")).alias("part"))
-    right = cut.select(owner, F.col(item).alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)).alias("part"))
-    return left.join(right, [owner, "part"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+    counts = owned.groupBy(owner).agg(F.count(F.lit(1)).alias("items"))
+    pairs = counts.agg(F.sum(F.col("items") * F.col("items"))).first()[0] or 0
+    tasks = max(int(owned.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // TASK_PAIRS))
+    cuts = counts.select(owner, F.ceil(F.col("items") / most).alias("cuts")).where("cuts > 1")
+    sizes = owned.groupBy(item).agg(F.count(F.lit(1)).alias("owners"))
+    cut = owned.join(sizes, item).join(cuts, owner, "left").select(
+        owner, item, "owners", F.coalesce("cuts", F.lit(1)).alias("cuts"))
+    left = cut.select(owner, F.col(item).alias("a"), F.col("owners").alias("owners_a"),
+                      F.pmod(F.xxhash64(item), F.col("cuts")).alias("part"))
+    right = cut.select(owner, F.col(item).alias("b"), F.col("owners").alias("owners_b"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)).alias("part"))
+    met = left.repartition(tasks, owner, "part").join(right.repartition(tasks, owner, "part"), [owner, "part"])
+    return met.where("a != b" if both_ways else "a < b").select("a", "b", "owners_a", "owners_b").repartition(
+        tasks, "a").groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"), F.min("owners_a").alias("owners_a"),
+                                          F.min("owners_b").alias("owners_b"))
 
 
 def most_alike(owned: DataFrame, owner: str, item: str, k: int) -> DataFrame:
@@ -28,12 +43,7 @@ def most_alike(owned: DataFrame, owner: str, item: str, k: int) -> DataFrame:
     ``similarity`` is the share of owners of either that own both (``shared``); equal
     shares go to the smaller item, and ``place`` counts from 1.
     """
-    sizes = owned.groupBy(item).agg(F.count(F.lit(1)).alias("owners"))
-    pairs = shared_owners(owned, owner, item)
-    for name in ("a", "b"):
-        pairs = pairs.join(sizes.select(F.col(item).alias(name), F.col("owners").alias(f"owners_{name}")), name)
-    alike = pairs.withColumn("similarity", F.col("both") / (F.col("owners_a") + F.col("owners_b") - F.col("both")))
-    either = alike.select(F.explode(F.array(F.struct(F.col("a").alias(item), F.col("b").alias("other")),
-                                            F.struct(F.col("b").alias(item), F.col("a").alias("other")))).alias("pair"),
-                          F.col("both").alias("shared"), "similarity").select("pair.*", "shared", "similarity")
-    return rank_filter(either, [F.desc("similarity"), F.asc("other")], k, [item], "row_number", "place")
+    alike = shared_owners(owned, owner, item, both_ways=True).select(
+        F.col("a").alias(item), F.col("b").alias("other"), F.col("both").alias("shared"),
+        (F.col("both") / (F.col("owners_a") + F.col("owners_b") - F.col("both"))).alias("similarity"))
+    return rank_filter(alike, [F.desc("similarity"), F.asc("other")], k, [item], "row_number", "place")

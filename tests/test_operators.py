@@ -12,8 +12,9 @@ from keelson.functions import (
     csv_field_count, csv_fields, last_four, month_name, ratio_percent_half_up, text_to_date,
     text_to_timestamp, whole_number,
 )
+from keelson.operators import overlap
 from keelson.operators.merge import latest_per_key, merge_upsert, next_mark, update_matched
-from keelson.operators.overlap import shared_owners
+from keelson.operators.overlap import most_alike, shared_owners
 from keelson.operators.quality import (
     between, failed_rows, is_complete, null_profile, route_rows, row_outcomes, rule_outcomes,
 )
@@ -215,3 +216,13 @@ def test_shared_owners_of_a_large_owner(spark):
     for most in (5, 500):
         pairs = {(r["a"], r["b"]): r["both"] for r in shared_owners(owned, "owner", "item", most).collect()}
         assert pairs == {(a, b): 1 + (a % 7 == b % 7 == 0) for b in range(40) for a in range(b)}
+
+
+def test_pairs_of_items_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    """No task counts or ranks more than a limited share of the pairs."""
+    monkeypatch.setattr(overlap, "TASK_PAIRS", 500)
+    owned = spark.range(400).selectExpr("id div 20 as owner", "id % 20 + 20 * (id div 100) as item")
+    pairs = most_alike(owned, "owner", "item", 100)
+    assert pairs.count() == 4 * 20 * 19
+    held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) > 8 and max(held) <= 500
