@@ -175,7 +175,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     """
     keyed = with_row_keys(docs)
     found = exact_duplicates(*in_two_loads(as_documents(keyed)))
-    return keep_rows(keyed, found.where("kept").select("doc_id")).select(docs.columns)
+    return keep_rows(keyed, found.select("doc_id", "kept")).select(docs.columns)
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm.rows import sent
 from keelson.llm.staging import prepare, staged
 from keelson.sources.tables import read_table
 
@@ -138,10 +139,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it."""
-    mix = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    return (docs.join(mix.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies"))))
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it.
+
+    The texts are only told of documents that are not taken once.
+    """
+    mix = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    others = staged(mix.where("_copies != 1"), "copies")
+    return (docs.join(sent(others), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)))))
             .select(docs.columns))
 
 

@@ -30,8 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.components import components
-from keelson.llm.labelled import BROADCAST_ROWS
-from keelson.llm.rows import as_documents, keep_rows, with_row_keys
+from keelson.llm.rows import as_documents, keep_rows, sent, with_row_keys
 from keelson.llm.staging import prepare, staged
 from keelson.llm.words import hashed_words, mix, shingles
 from keelson.sources.tables import read_table
@@ -42,7 +41,7 @@ COUNT_BLOCK = 1 << 14
 COMMON = 64  # occurrences from which shingles can count as common
 BUCKET_KEYS = 2_000_000  # compared in one task
 SENT_KEYS = 1_000_000  # gathered before they are sent to their buckets
-KEY_BYTES = 6
+KEY_BYTES = 5  # keys that agree by chance, about two in a bucket, only cost a comparison
 _LOW_HALF = np.uint64((1 << 32) - 1)
 
 
@@ -147,33 +146,46 @@ def described(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, f1 long, f2 long")
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The steps between numbers: all their lowest bytes first, all their highest last.
+    Most bytes are zero when numbers rise slowly, which compression makes small."""
+    return np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+
+
+def key_blocks(ids: np.ndarray, keys: list[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """One row for each bucket: the documents with keys in it, where the keys of each
+    end, and the keys."""
+    order = np.argsort(ids, kind="stable")
+    owner, every = np.repeat(ids[order], [len(keys[i]) for i in order]), np.concatenate([keys[i] for i in order])
+    bucket = ((every >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    owner, every, bucket = owner[order], every[order], bucket[order]
+    heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])))
+    lasts = np.append(heads[1:], len(every))
+    names, begins = np.unique(bucket, return_index=True)
+    begins = np.append(begins, len(every))
+    places = np.searchsorted(heads, begins)
+    short = every.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+    return pa.RecordBatch.from_arrays([
+        pa.array(names), pa.array([packed(owner[heads[a:b]]) for a, b in zip(places, places[1:])], pa.binary()),
+        pa.array([packed(lasts[a:b] - begins[i]) for i, (a, b) in enumerate(zip(places, places[1:]))], pa.binary()),
+        pa.array([short[a:b].tobytes() for a, b in zip(begins, begins[1:])], pa.binary())],
+        names=["bucket", "ids", "ends", "keys"])
+
+
 def agreements(docs: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
     """Pairs (a, b) that connect all documents with a key in common.
 
-    Keys travel in blocks, each document's id once for its keys of a bucket, which takes
-    a third of the room of a row for each key.
+    Keys travel in blocks, each document's id once for its keys of a bucket.  The more
+    buckets there are, the fewer keys share an id, so ids are packed to take little room.
     """
     common = docs.sparkSession.sparkContext.broadcast(common_slots(docs, width))
     lows = size_bands(percent)
 
-    def blocks(ids: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
-        owner = np.repeat(np.concatenate(ids), [len(x) for x in keys])
-        every = np.concatenate(keys)
-        bucket = ((every >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        owner, every, bucket = owner[order], every[order], bucket[order]
-        heads = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1])))
-        counts = np.diff(np.append(heads, len(every))).astype(np.uint32)
-        names, ends = np.unique(bucket, return_index=True)
-        ends = np.append(ends, len(every))
-        places = np.searchsorted(heads, ends)
-        short = every.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-        return pa.RecordBatch.from_arrays([
-            pa.array(names), pa.array([owner[heads[a:b]].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
-            pa.array([counts[a:b].tobytes() for a, b in zip(places, places[1:])], pa.binary()),
-            pa.array([short[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
-            names=["bucket", "ids", "counts", "keys"])
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys, held = [], [], 0
         for some, found in _sets(batches, width):
@@ -181,14 +193,15 @@ def agreements(docs: DataFrame, width: int, percent: int, buckets: int) -> DataF
             keys += [part_keys(x, common.value, lows, percent) if len(x) else x for x in found]
             held += sum(map(len, keys[-len(found):]))
             if held >= SENT_KEYS:
-                yield blocks(ids, keys)
+                yield key_blocks(np.concatenate(ids), keys, buckets)
                 ids, keys, held = [], [], 0
         if held:
-            yield blocks(ids, keys)
+            yield key_blocks(np.concatenate(ids), keys, buckets)
 
     def agree(rows: pa.Table) -> pa.Table:
-        ids, counts, short = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (
-            ("ids", np.int64), ("counts", np.uint32), ("keys", np.uint8)))
+        ids = np.concatenate([unpacked(x) for x in rows["ids"].to_pylist()])
+        counts = np.concatenate([np.diff(unpacked(x), prepend=0) for x in rows["ends"].to_pylist()])
+        short = np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint8)
         keys = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
         keys[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
         keys = keys.view(np.uint64).ravel()
@@ -200,7 +213,7 @@ def agreements(docs: DataFrame, width: int, percent: int, buckets: int) -> DataF
         return pa.table([lowest[apart], owner[apart]], names=["a", "b"]).group_by(["a", "b"]).aggregate([])
 
     return docs.select("doc_id", "text").mapInArrow(
-        send, "bucket long, ids binary, counts binary, keys binary").repartition(buckets, "bucket").groupBy(
+        send, "bucket long, ids binary, ends binary, keys binary").repartition(buckets, "bucket").groupBy(
         "bucket").applyInArrow(agree, "a long, b long")
 
 
@@ -278,12 +291,6 @@ def tiles(members: DataFrame, percent: int) -> DataFrame:
         "doc_id", "component", "band", "low", "square.*")
 
 
-def _sent(rows: DataFrame) -> DataFrame:
-    """A stored table, to be sent to the texts while it is small: else the join moves
-    them all."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents (doc_id, text) under shingle similarity.
 
@@ -308,7 +315,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         families.withColumnRenamed("node", "doc_id"), "doc_id")
     placed = staged(tiles(members, percent), "tiles")
     compared = staged(placed.select(F.col("doc_id").alias("node")).distinct(), "compared")
-    sets = shingle_sets(known.join(_sent(compared), F.col("doc_id") == F.col("node"), "left_semi"), width)
+    sets = shingle_sets(known.join(sent(compared), F.col("doc_id") == F.col("node"), "left_semi"), width)
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def link(rows: pa.Table) -> pa.Table:
@@ -321,7 +328,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return pa.table([ids[[a for a, _ in links]], ids[[b for _, b in links]]] if links else
                         [[], []], schema=schema)
 
-    links = sets.join(_sent(placed), "doc_id").groupBy("component", "band", "x", "y").applyInArrow(
+    links = sets.join(sent(placed), "doc_id").groupBy("component", "band", "x", "y").applyInArrow(
         link, "a long, b long")
     again = found.where("first_id is not null").groupBy("doc_id").agg(
         F.min("first_id").alias("low"), F.max("first_id").alias("b")).where("low != b")
@@ -337,7 +344,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     keyed = with_row_keys(docs)
     found = near_duplicates(as_documents(keyed), width, percent)
-    return keep_rows(keyed, found.where(F.col("doc_id") == F.col("component_id")).select("doc_id")).select(docs.columns)
+    kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
+    return keep_rows(keyed, found.select("doc_id", kept)).select(docs.columns)
 
 
 def run_shingle_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.llm.labelled import BROADCAST_ROWS
 from keelson.llm.staging import staged
 
 ROW_KEY = "_row_key"
 
 
+def sent(rows: DataFrame) -> DataFrame:
+    """A stored table, to be sent to the texts while it is small: else the join moves
+    them all."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with a key for each row: its ``doc_id``, or a hash of id and text if
     others have the same id.  Rows that are equal in both share a key, and rows without
@@ -23,8 +30,8 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     own = F.col("doc_id").cast("long")
     if repeated.isEmpty():
         return docs.withColumn(ROW_KEY, own)
-    several = docs.join(repeated, "doc_id", "left_semi").withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
-    return several.unionByName(docs.join(repeated, "doc_id", "left_anti").withColumn(ROW_KEY, own))
+    several = docs.join(sent(repeated), "doc_id", "left_semi").withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    return several.unionByName(docs.join(sent(repeated), "doc_id", "left_anti").withColumn(ROW_KEY, own))
 
 
 def as_documents(keyed: DataFrame) -> DataFrame:
@@ -32,14 +39,19 @@ def as_documents(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
-def keep_rows(keyed: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose key is a ``doc_id`` of ``ids``, one for each, without the keys.
+def keep_rows(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows whose key is ``kept`` in ``verdicts`` (doc_id, kept), one for each,
+    without the keys.
 
-    Rows without a key stay, since nothing was decided about them.  Only keys listed
-    more than once, which a sound corpus lacks, need their rows compared.
+    Rows without a key stay, since nothing was decided about them.  Most rows of a
+    corpus stay, so the texts are only told which ones go.  Keys listed more than once,
+    which a sound corpus lacks, need their rows compared.
     """
-    counted = ids.groupBy(F.col("doc_id").alias(ROW_KEY)).agg(F.count(F.lit(1)).alias("rows"))
-    once, often = (counted.where(x).select(ROW_KEY) for x in ("rows = 1", "rows > 1"))
-    return (keyed.join(once, ROW_KEY, "left_semi")
-            .unionByName(keyed.join(often, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]))
-            .unionByName(keyed.where(F.col(ROW_KEY).isNull())).drop(ROW_KEY))
+    counted = verdicts.groupBy(F.col("doc_id").alias(ROW_KEY)).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    marked = staged(counted.where("not kept or rows > 1"), "verdicts")
+    left = keyed.join(sent(marked.select(ROW_KEY)), ROW_KEY, "left_anti")
+    several = marked.where("kept").select(ROW_KEY)
+    if not several.isEmpty():
+        left = left.unionByName(keyed.join(sent(several), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]))
+    return left.drop(ROW_KEY)

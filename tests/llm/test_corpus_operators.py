@@ -159,6 +159,27 @@ def test_texts_with_some_phrases_in_common_are_not_compared(spark, monkeypatch):
         assert seen.pop().count() < 20  # two may agree in a part with a single shingle
 
 
+@pytest.mark.parametrize("buckets", [1, 40, 2000])
+def test_keys_take_as_little_room_in_many_buckets(buckets):
+    random = np.random.default_rng(7)
+    ids = random.permutation(np.cumsum(random.integers(1, 20, 2000)))
+    keys = [random.integers(0, 1 << 63, 275).astype(np.uint64) * np.uint64(2) for _ in ids]
+    rows = near_duplicates.key_blocks(ids, keys, buckets).to_pylist()
+    sent = b"".join(r["ids"] + r["ends"] + r["keys"] for r in rows)
+    assert len(pa.compress(sent, "lz4", asbytes=True)) < 7 * 275 * len(ids)
+    owners = np.concatenate([np.repeat(near_duplicates.unpacked(r["ids"]), np.diff(
+        near_duplicates.unpacked(r["ends"]), prepend=0)) for r in rows])
+    assert (np.sort(owners) == np.repeat(np.sort(ids), 275)).all()
+
+
+def test_texts_stay_where_they_are_when_few_rows_go(spark, capsys):
+    rows = [(i, f"text {i % 90} " * (1 + i % 7), f"s{i % 3}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for operator in (exact_dedup.drop_duplicates, near_duplicates.drop_near_duplicates, mixing.take_mix):
+        operator(docs).explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_have_a_key_in_common(percent):
     """Also small sets, and those that consist of common shingles for the most part."""
