@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,24 +87,31 @@ def encode(docs: DataFrame, path: str, text: str = "text", ids: str = "ids") ->
     return docs.withColumn(ids, token_ids(F.col(text)))
 
 
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> pa.Array:
+    """The bytes of each id, in order."""
+    with open(path, "rb") as lines:
+        tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+    return pa.array([tokens[i] for i in range(len(tokens))], pa.binary())
+
+
 def decode(tokens: DataFrame, path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the bytes that an array column of token ids stands for (NULL: none)."""
+    """Add the bytes that an array column of token ids stands for (NULL: none).
+
+    Ids that ``encode`` has just made are decoded by the same Python worker.  They come
+    back with their bytes, since another use of the column would encode the texts again.
+    """
     others = tokens.drop(decoded)
-    place = others.columns.index(ids)
-
-    # Not a column function: Spark would run the encoder a second time for it.
-    def add_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode_bytes = _encoding(path).decode_bytes
-        for batch in batches:
-            lists = batch.column(place)
-            ends = np.asarray(lists.offsets)
-            values = lists.values.to_numpy(zero_copy_only=False)
-            texts = [decode_bytes(values[a:b].tolist()) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, decoded])
-
-    return others.mapInArrow(add_bytes, T.StructType([*others.schema.fields,
-                                                      T.StructField(decoded, T.BinaryType())]))
+    both = T.StructType([T.StructField("ids", others.schema[ids].dataType), T.StructField("decoded", T.BinaryType())])
+
+    @F.arrow_udf(both)
+    def with_bytes(lists: pa.Array) -> pa.Array:
+        spelled = pa.ListArray.from_arrays(lists.offsets, _tokens(path).take(lists.values))
+        return pa.StructArray.from_arrays([lists, pc.binary_join(spelled, b"")], names=["ids", "decoded"])
+
+    found = others.withColumn("_both", with_bytes(F.col(ids)))
+    return found.select(*[F.col("_both.ids").alias(ids) if c == ids else c for c in others.columns],
+                        F.col("_both.decoded").alias(decoded))
 
 
 def round_trip(docs: DataFrame, path: str) -> DataFrame:

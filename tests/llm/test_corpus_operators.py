@@ -65,6 +65,17 @@ def test_byte_bpe(docs):
             assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
 
 
+def test_ids_are_decoded_where_they_were_made(spark, docs, capsys):
+    """One Python worker for each task, not two."""
+    path = encoding.rank_path()
+    encoding.decode(encoding.encode(docs, path), path).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == plan.count("token_ids(") == 1 and "InArrow" not in plan
+    lists = spark.createDataFrame([(0, None), (1, []), (2, [5, 6])], "a int, ids array<int>")
+    found = [bytes(r.decoded) for r in encoding.decode(lists, path).orderBy("a").collect()]
+    assert found == [b"", b"", encoding._encoding(path).decode_bytes([5, 6])]
+
+
 def test_token_file(spark, tmp_path):
     """Ids are those that the tokenizer library gives to whole texts."""
     texts = [*TEXTS, "It's Don't WE'LL x's. 'tis (Word), e\u0301t\u00e9! \u212b. \u0130I; a.b,c a1b2. <|endoftext|> $$$ *** x\u0301,",
