@@ -292,8 +292,8 @@ def card_spend_forecast(tx: DataFrame, test_months: int = 6) -> DataFrame:
     spend = (tx.where(F.col("transaction_date").isNotNull())
              .groupBy(*pair, F.trunc("transaction_date", "month").alias("month"))
              .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("spend")))
-    calendar = spend.agg(F.sort_array(F.collect_set("month")).alias("months"))
-    grid = spend.select(*pair).distinct().crossJoin(F.broadcast(calendar)).select(
+    calendar = spend.agg(F.sort_array(F.collect_set("month"))).scalar()
+    grid = spend.select(*pair).distinct().withColumn("months", calendar).select(
         *pair, F.size("months").alias("n"), F.posexplode("months").alias("at", "month"))
     full = _ns_join(grid, spend, [*pair, "month"], "left").withColumn("actual", F.coalesce("spend", F.lit(0)))
 

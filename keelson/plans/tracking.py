@@ -183,9 +183,8 @@ def tracking_backlog_by_day(lines: DataFrame, stuck_days: int = 7,
     levels = daily.select("status", "day", F.lead("day").over(in_order).alias("until"),
                           F.sum("packages").over(in_order).alias("packages"), F.sum("stuck").over(in_order).alias("stuck"))
     days = rows.select("day").distinct()
-    last = days.agg(F.max("day").alias("last"))
-    held = levels.where("packages > 0").crossJoin(F.broadcast(last)).withColumn(
-        "to", F.least(F.date_sub("until", 1), "last")).where("day <= to")
+    last = days.agg(F.max("day")).scalar()
+    held = levels.where("packages > 0").withColumn("to", F.least(F.date_sub("until", 1), last)).where("day <= to")
     return held.select(F.explode(F.sequence("day", "to")).alias("day"), "status", "packages", "stuck").join(
         days, "day", "left_semi")
 
