@@ -11,9 +11,9 @@ document order.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,17 @@ from pyspark.sql import Window
 from tokenizers import Tokenizer
 
 from keelson.llm.staging import prepare
-from keelson.llm.word_cache import WordCache, bare_words, in_slices
+from keelson.llm.word_cache import WHITE_SPACE, WordCache, bare_words, in_slices
 from keelson.session import new_work_dir
 from keelson.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 2
-# Marks that never join the letters before them in one token.
-MARKS = ".,;:!?()[]{}<>\"#$%&*+-/=@\\^_`|~"
-HELD_PIECES = 500_000
+# Marks between letters, digits and white space make tokens of their own.  Beside other
+# signs they may share one, also after a dotted capital I, whose small form ends in a dot.
+MARKS = re.escape(".,;:!?()[]{}<>\"#$%&*+-/=@\\^_`|~")
+_LONE_MARKS = re.compile(f"[{MARKS}](?<![^{WHITE_SPACE}\\w].|[_\u0130].)[{MARKS}]*+(?![^{WHITE_SPACE}\\w])")
+_ACCENTS = re.compile("[\u0300-\u036f]")
 SLICE_TEXTS = 500
 BLOCK_IDS = 1 << 18
 BLOCKS = ("part int, first_id long, width int, doc_ids array<long>, doc_ends array<long>, "
@@ -44,13 +46,15 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
-def _head_and_tail(word: str) -> tuple[str, str]:
-    """Letters and the marks after them, which the tokenizer encodes one by one; any
-    other word whole.  ASCII letters are lower-cased, as the tokenizer would."""
-    if word.isascii():
-        word = word.lower()
-    head = word.rstrip(MARKS)
-    return (head, word[len(head):]) if head.isalpha() else (word, "")
+def pieces(text: str) -> list[str]:
+    """The words of ``text``, with marks apart from letters and digits around them, as
+    the tokenizer takes them.  ASCII letters are lower-cased, as it would, unless an
+    accent may join them."""
+    if text.isascii():
+        text = text.lower()
+    elif not _ACCENTS.search(text):
+        text = text.encode().lower().decode()
+    return bare_words(_LONE_MARKS.sub(r" \g<0> ", text))
 
 
 @lru_cache(maxsize=2)
@@ -59,27 +63,16 @@ def _tokenizer(path: str) -> tuple[WordCache, int]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    pieces: dict[str, tuple[int, ...]] = {}
 
-    def encode_pieces(new: list[str]) -> Iterator[tuple[int, ...]]:
+    def encode_pieces(new: list[str]) -> Iterator[list[int]]:
         """One call for all of them: a space between pieces keeps them apart."""
         coded = tokenizer.encode(" ".join(new), add_special_tokens=False)
         ids, places = coded.ids, [start for start, _ in coded.offsets]
         ends = np.searchsorted(places, np.cumsum([len(piece) + 1 for piece in new])).tolist()
-        return (tuple(ids[a:b]) for a, b in zip([0, *ends], ends))
-
-    def encode_words(words: list[str]) -> list[tuple[int, ...]]:
-        if len(pieces) > HELD_PIECES:
-            pieces.clear()
-        pieces[""] = ()
-        split = [_head_and_tail(word) for word in words]
-        new = [piece for piece in dict.fromkeys(chain.from_iterable(split)) if piece not in pieces]
-        if new:
-            pieces.update(zip(new, encode_pieces(new)))
-        return [pieces[head] + pieces[tail] for head, tail in split]
+        return (ids[a:b] for a, b in zip([0, *ends], ends))
 
     largest = max(tokenizer.get_vocab(with_added_tokens=True).values())
-    return WordCache(bare_words, encode_words), int(largest).bit_length()
+    return WordCache(pieces, encode_pieces), int(largest).bit_length()
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:

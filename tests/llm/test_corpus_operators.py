@@ -79,7 +79,8 @@ def test_ids_are_decoded_where_they_were_made(spark, docs, capsys):
 def test_token_file(spark, tmp_path):
     """Ids are those that the tokenizer library gives to whole texts."""
     texts = [*TEXTS, "It's Don't WE'LL x's. 'tis (Word), e\u0301t\u00e9! \u212b. \u0130I; a.b,c a1b2. <|endoftext|> $$$ *** x\u0301,",
-             "\u1100\u1161. na\u00efve... \u00df?! 3.14 -- caf\u00e9's", "\ufb01x, \u01c5. \u2126!"]
+             "\u1100\u1161. na\u00efve... \u00df?! 3.14 -- caf\u00e9's", "\ufb01x, \u01c5. \u2126!",
+             "\u0130. J\u030c, a.'s b_., (C)x;' \x1c. d\u0301!"]
     library = Tokenizer.from_file(packing.vocabulary_path())
     library.encode_special_tokens = True
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -91,6 +92,10 @@ def test_token_file(spark, tmp_path):
         start += len(ids)
 
 
+def test_a_word_is_encoded_once_whatever_marks_it_has():
+    assert packing.pieces("Word, (word) WORD... word!") == ["word", ",", "(", "word", ")", "word", "...", "word", "!"]
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
 def test_packing_gives_any_slice_back(width):
     ids = np.random.default_rng(1).integers(0, 1 << width, 500).astype(np.uint32)
