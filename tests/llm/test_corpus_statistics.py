@@ -92,7 +92,7 @@ def plain_collocations(rows: list, least: int, most: int) -> list[tuple]:
 
 @pytest.mark.parametrize("summary_keys", [20, 1 << 20])
 def test_collocations_against_all_phrases(spark, monkeypatch, summary_keys):
-    """With small summaries, most phrases are dropped before they are counted."""
+    """With small summaries, tasks send their counts in many parts."""
     monkeypatch.setattr(collocations, "SUMMARY_KEYS", summary_keys)
     pick = random.Random(2)
     rows = [("en", None), (None, "a\x0bb"), ("en", ""), ("fr", "Z" * 30_000), ("en", "\x1c \x1c")]
@@ -108,6 +108,25 @@ def test_collocations_against_all_phrases(spark, monkeypatch, summary_keys):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_are_spelled_once(spark, monkeypatch):
+    """However many tasks find a phrase, its text is made once."""
+    docs = spark.createDataFrame([("en", "we sat on the old bench, on the hill")] * 40, "lang string, text string").repartition(8)
+    plain, spelled = type(docs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def watched(self, func, schema):
+        def watch(batches):
+            for batch in func(batches):
+                if "phrase" in batch.schema.names:
+                    spelled.add(sum(" " in phrase for phrase in batch.column("phrase").to_pylist()))
+                yield batch
+        return plain(self, watch, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    found = {(r.phrase, r.a) for r in collocations.collocations(docs, least=20).collect()}
+    assert found == {("we sat on the old", 40), ("sat on the old bench", 40), ("on the", 80), ("on the hill", 40)}
+    assert spelled.value == 5 + 4 + 3 + 2 + 2  # distinct phrases of two to five words
+
+
 def test_tree_gives_every_context_a_distribution():
     text = b"\n" * 3 + b"the cat sat on the mat and the cat ate\n" * 3
     every = np.arange(256, dtype=np.uint64)
