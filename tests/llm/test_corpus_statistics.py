@@ -127,6 +127,47 @@ def test_phrases_are_spelled_once(spark, monkeypatch):
     assert spelled.value == 5 + 4 + 3 + 2 + 2  # distinct phrases of two to five words
 
 
+def test_phrases_send_no_more_rows_than_words(spark, monkeypatch):
+    """All phrases that begin at a word are counted by one row, also when all are frequent."""
+    pick = random.Random(5)
+    docs = spark.createDataFrame([("en", " ".join(pick.choices("abcdef", k=500))) for _ in range(20)], "lang string, text string")
+    plain, sent = type(docs).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def watched(self, func, schema):
+        def watch(batches):
+            for batch in func(batches):
+                sent.add(len(batch))
+                yield batch
+        return plain(self, watch if self.columns == ["text", "lang"] else func, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    monkeypatch.setattr(collocations, "SUMMARY_KEYS", 0)  # tasks add up single texts only
+    assert collocations.collocations(docs, least=4).count() > 100
+    assert sent.value <= 20 * (500 + 7)  # and the six words with their total
+
+
+@pytest.mark.parametrize(("common", "highest"), [(0, 5), (2, 5), (64, 5), (2, 1 << 21)])
+def test_beginnings_are_counted_across_batches(spark, monkeypatch, common, highest):
+    """Common words deal their phrases to several tasks; many words need a third part."""
+    monkeypatch.setattr(collocations, "COMMON", common)
+    pick, packing = random.Random(6), collocations.Packing(highest)
+    rows = []
+    for _ in range(600):
+        size = pick.randrange(2, 6)
+        rows.append([pick.choice([1, 1, 2, 3, highest]) for _ in range(size)] + [0] * (5 - size))
+    want = Counter(tuple(row[:n] + [0] * (5 - n)) for row in rows for n in range(2, 6) if row[n - 1])
+    parts = packing.pack(list(np.array(rows).T))
+    phrases = spark.createDataFrame([(*map(int, row), 1) for row in zip(*parts)], [*packing.parts, "f"])
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "7")
+    try:
+        found = collocations.count_beginnings(phrases, packing, 3).collect()
+    finally:
+        spark.conf.set(batch_rows, before)
+    assert sorted(map(tuple, found)) == sorted((*phrase, f) for phrase, f in want.items() if f >= 3)
+
+
 def test_tree_gives_every_context_a_distribution():
     text = b"\n" * 3 + b"the cat sat on the mat and the cat ate\n" * 3
     every = np.arange(256, dtype=np.uint64)
