@@ -4,6 +4,8 @@ cases that matter: ties, NULL keys, refunds, quoted commas, bad numbers."""
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -218,6 +220,30 @@ def test_shared_owners_of_a_large_owner(spark):
         assert pairs == {(a, b): 1 + (a % 7 == b % 7 == 0) for b in range(40) for a in range(b)}
 
 
+def test_pairs_of_a_popular_item_are_spread(spark):
+    """No task counts all pairs of an item that every owner has."""
+    owned = spark.range(2000).selectExpr("id div 2 as owner", "if(id % 2 = 0, 0, id) as item")
+    shared = shared_owners(owned, "owner", "item")
+    held = [r["count"] for r in shared.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 1000 and max(held) < 700
+
+
+def test_most_alike_ranks_pairs_from_both_sides(spark):
+    """Rows without an owner or item have no pairs, a row that comes twice counts twice."""
+    rows = [(o, i) for o in range(30) for i in range(12) if (o * i + o) % 5 < 2] + [(None, 1), (3, None), (None, None), (4, 3)]
+    pairs, sizes = Counter(), Counter(i for _, i in rows)
+    for (o, a), (p, b) in itertools.product(rows, rows):
+        if None not in (o, a, b) and o == p and a != b:
+            pairs[a, b] += 1
+    found = {}
+    for a in range(12):
+        alike = sorted((-n / (sizes[a] + sizes[b] - n), b, n) for (x, b), n in pairs.items() if x == a)
+        found |= {(a, place): (b, n, -s) for place, (s, b, n) in enumerate(alike[:3], 1)}
+    result = most_alike(spark.createDataFrame(rows, "owner int, item int"), "owner", "item", 3).collect()
+    assert len(result) == len(found)
+    assert {(r["item"], r["place"]): (r["other"], r["shared"], r["similarity"]) for r in result} == found
+
+
 def test_pairs_of_items_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
     """No task counts or ranks more than a limited share of the pairs."""
     monkeypatch.setattr(overlap, "TASK_PAIRS", 500)
