card_unusual_transactions: rows are joined with their group's limits once

Symptom: the query shuffled 246 MB for 0.02 GB of input.
Evidence: almost every amount of a group is different, and all of them moved twice, and twice more as narrow ranges, to find the quartiles (158 MB); then all rows moved to meet the limits (86 MB).
Fix: amounts are counted by ranges that grow in width, which tells where the quartiles are and what the limit is at least. All rows then move once; only the few in those ranges or above the least limit go on to be ranked.
Effect: at 1 GB of input CPU 343 -> 245 s, shuffle 2.02 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 103 MB; at 6 GB of input CPU 1079 -> 578 s, shuffle 11.31 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 340 -> 214 s, shuffle 1.89 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 103 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.functions import month_name, ratio_percent_half_up
@@ -212,31 +212,42 @@ def card_unusual_transactions(tx: DataFrame, factor: int = 3) -> DataFrame:
     """Transactions far above what is usual for their city and expense type.
 
     The limit of a group is its third quartile plus ``factor`` times the
-    distance between its quartiles; quartiles are amounts that occur.  Equal
-    amounts are counted first.  Each quartile is then looked for only in the
-    range of amounts that must hold it, so no task sorts a whole busy group.
+    distance between its quartiles; quartiles are amounts that occur.  First,
+    amounts are counted by ranges, each about a tenth wider than the one before.
+    That tells which ranges hold the quartiles, and what the limit is at least.
+    Only rows in those ranges or above that are ranked, so rows move once, and
+    the bulk of a busy group is never ranked in one task.
     """
     group = ["city", "exp_type"]
     spend = tx.where(F.col("amount") > 0)
-    counts = (spend.groupBy(*group, "amount").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("range", F.expr("amount div 1000")))
     whole = Window.partitionBy(*group)
-    ranges = (counts.groupBy(*group, "range").agg(F.sum("n").alias("n"))
+    ranges = (spend.groupBy(*group, F.floor(F.log2("amount") * 8).alias("range"))
+              .agg(F.count(F.lit(1)).alias("n"), F.min("amount").alias("low"), F.max("amount").alias("high"))
               .withColumn("upto", F.sum("n").over(whole.orderBy("range")))
               .withColumn("total", F.sum("n").over(whole)))
-    # A range may hold both quartiles.
-    holding = (ranges.withColumn("quarters", F.explode(F.array(F.lit(1), F.lit(3))))
-               .withColumn("before", F.col("upto") - F.col("n")).drop("n")
-               .where((4 * F.col("before") < F.col("quarters") * F.col("total"))
-                      & (4 * F.col("upto") >= F.col("quarters") * F.col("total"))))
-    inside = _ns_join(holding, counts, [*group, "range"])
-    upto = F.col("before") + F.sum("n").over(
-        Window.partitionBy(*group, "quarters").orderBy("amount"))
-    reached = inside.withColumn("reached", 4 * upto >= F.col("quarters") * F.col("total"))
-    q1, q3 = [F.min(F.when(F.col("reached") & (F.col("quarters") == q), F.col("amount"))) for q in (1, 3)]
-    limits = reached.groupBy(*group).agg((q3 + factor * (q3 - q1)).alias("upper_limit"))
-    return (_ns_join(spend, limits, group).where(F.col("amount") > F.col("upper_limit"))
-            .select(*TX_COLUMNS, "upper_limit"))
+
+    def holding(quarters: int, value: str) -> Column:
+        before = F.col("upto") - F.col("n")
+        held = (4 * before < quarters * F.col("total")) & (4 * F.col("upto") >= quarters * F.col("total"))
+        return F.min(F.when(held, before if value == "before" else F.col(value))).alias(f"{value}_{quarters}")
+
+    bounds = ranges.groupBy(*group).agg(
+        F.min("total").alias("total"), *[holding(q, value) for q in (1, 3) for value in ("low", "high", "before")])
+
+    def inside(quarters: int) -> Column:
+        return F.col("amount").between(F.col(f"low_{quarters}"), F.col(f"high_{quarters}"))
+
+    def quartile(quarters: int) -> Column:
+        return F.min(F.when(inside(quarters) & (4 * F.col(f"upto_{quarters}") >= quarters * F.col("total")),
+                            F.col("amount"))).over(whole)
+
+    distance = F.col("low_3") - F.col("high_1") if factor >= 0 else F.col("high_3") - F.col("low_1")
+    least_limit = F.col("low_3") + factor * distance
+    near = _ns_join(spend, bounds, group).where(inside(1) | inside(3) | (F.col("amount") > least_limit))
+    counted = near.withColumns({f"upto_{q}": F.col(f"before_{q}") + F.count_if(inside(q)).over(whole.orderBy("amount"))
+                                for q in (1, 3)})
+    return (counted.withColumn("upper_limit", quartile(3) + factor * (quartile(3) - quartile(1)))
+            .where(F.col("amount") > F.col("upper_limit")).select(*TX_COLUMNS, "upper_limit"))
 
 
 def run_card_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions import (
@@ -252,3 +254,33 @@ def test_pairs_of_items_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
     assert pairs.count() == 4 * 20 * 19
     held = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert len(held) > 8 and max(held) <= 500
+
+
+@pytest.mark.parametrize("factor", [3, 0, -1])
+def test_unusual_transactions_against_sorted_groups(spark, factor):
+    """Also with NULL keys, rows that come twice, equal, single, huge and non-positive amounts."""
+    pick, groups = random.Random(3), [("Oslo", "Food"), ("Oslo", None), (None, None), ("Oslo ", "Food"), ("Rome", "Fuel")]
+    rows = [(*pick.choice(groups), pick.choice([7, 7, 8, 9, 60, 1023, 1024, pick.randrange(1, 4000), 2 ** 55 + 1, 0, -5, None]))
+            for _ in range(600)] + [("Bonn", "Food", 5)] + [("Bern", None, 64)] * 3
+    amounts, want = {}, []
+    for city, kind, amount in rows:
+        if amount is not None and amount > 0:
+            amounts.setdefault((city, kind), []).append(amount)
+    for key, found in amounts.items():
+        found.sort()
+        q1, q3 = (found[-(-q * len(found) // 4) - 1] for q in (1, 3))
+        want += [(*key, a, limit) for a in found if a > (limit := q3 + factor * (q3 - q1))]
+    tx = spark.createDataFrame([(i, c, None, "Gold", k, "F", a) for i, (c, k, a) in enumerate(rows)],
+                               "transaction_id long, city string, transaction_date date, card_type string, "
+                               "exp_type string, gender string, amount long")
+    result = cards.card_unusual_transactions(tx, factor)
+    assert Counter((r["city"], r["exp_type"], r["amount"], r["upper_limit"]) for r in result.collect()) == Counter(want)
+    assert len(want) > 50 and cards.card_unusual_transactions(tx.limit(0)).count() == 0
+
+
+def test_unusual_transactions_join_rows_once(spark):
+    """Rows need one join with what is known of their group."""
+    tx = spark.createDataFrame([], "transaction_id long, city string, transaction_date date, card_type string, "
+                                   "exp_type string, gender string, amount long")
+    plan = cards.card_unusual_transactions(tx)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join Inner") == 1
